@@ -6,7 +6,7 @@ code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,3 +44,17 @@ def file_name(path: Column) -> Column:
 def last_suffix(name: Column) -> Column:
     """The text after the last dot of a file name, lower-cased ('' when there is none)."""
     return F.lower(F.regexp_extract(name, r"\.([^.]*)$", 1))
+
+
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrived in fewer splits than the cluster has cores.
+
+    A small table stored as one file with one row group is read by one task,
+    which then does all the work alone (JSON parsing, for instance).  Such an
+    input is dealt round-robin over the default parallelism; an input with at
+    least that many splits, as every large one has, passes through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

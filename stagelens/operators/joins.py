@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stagelens.functions.columns import spread_thin_input
+
 log = logging.getLogger(__name__)
 
 DEFAULT_PARTITIONS = 32
@@ -68,15 +70,13 @@ def adaptive_join(fact: DataFrame, dim: DataFrame, on: str = "key") -> DataFrame
 
 
 def spread_single_split(df: DataFrame) -> DataFrame:
-    """Give a single-split input several map tasks.
+    """Give a thinly split input several map tasks.
 
     Adaptive execution splits a skewed partition along map-output boundaries,
     so an input read as one split (a small single file) can never be split.
     Large inputs already have many splits and pass through unchanged.
     """
-    if df.rdd.getNumPartitions() > 1:
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return spread_thin_input(df)
 
 
 def fair_share_bytes(rows: int, columns: int, partitions: int) -> int:

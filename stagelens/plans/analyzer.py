@@ -36,19 +36,27 @@ def analyze_event_logs(
     log_lines: DataFrame,
     out_dir: str,
     thresholds: Thresholds = Thresholds(),
+    staged: EventLogAnalysis | None = None,
 ) -> DataFrame:
     """Run the analyzer and return one row per chosen stage of every accepted log.
 
-    Writes ``parsed_events``, ``quarantine``, ``tasks``, ``stage_attempts``,
+    ``staged`` is an analysis of the same logs whose parsed events are already
+    stored (see ``EventLogAnalysis.materialized``); without it the parsed
+    events are written to ``out_dir/parsed_events`` first.
+
+    Writes ``quarantine``, ``tasks``, ``stage_attempts``,
     ``stages`` (the chosen attempts) and ``findings`` (with rank, position,
     explanation and evidence) under ``out_dir``.  Returns ``event_log``,
     ``stage_id``, ``stage_attempt_id``, ``name``, ``status``, ``task_count``
     and ``codes`` (fired codes in report order; empty when none fire).
     """
     spark = log_files.sparkSession
-    analysis = EventLogAnalysis(log_files, log_lines, thresholds).materialized(
-        f"{out_dir}/parsed_events"
-    )
+    if staged is None:
+        analysis = EventLogAnalysis(log_files, log_lines, thresholds).materialized(
+            f"{out_dir}/parsed_events"
+        )
+    else:
+        analysis = staged.with_thresholds(thresholds)
     write_table(analysis.quarantine, f"{out_dir}/quarantine")
 
     write_table(analysis.latest_tasks, f"{out_dir}/tasks")

@@ -151,7 +151,7 @@ def summarize_experiment_runs(spark: SparkSession, tables_dir: str) -> DataFrame
     summaries = runs.summarize_experiment_runs(read_runs(spark, tables_dir), open_logs(spark, tables_dir))
     path = output_path(spark, "run-summaries")
     write_json_lines(summaries, path)
-    return summaries
+    return spark.read.schema(summaries.schema).json(path)
 
 
 def compare_runs_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stagelens.operators import attempts, events, profile, rules
 from stagelens.operators.rules import Thresholds
 from stagelens.plans.analysis import EventLogAnalysis, read_log_tables
-from stagelens.session import output_path, scratch_path
+from stagelens.session import output_path
 from stagelens.sources import logs
 
 TASK_COLUMNS = (
@@ -28,13 +28,43 @@ TASK_COLUMNS = (
 )
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A hash of the listing (path, size, modification time) of every file under ``paths``.
+
+    Only file metadata is read; the hash changes whenever a file is added,
+    removed, rewritten or grows.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+    )
+    row = listing.agg(F.sum(F.col("h") % F.lit(1 << 40)).alias("s"), F.count("*").alias("n")).first()
+    return f"{row.n}-{row.s}"
+
+
 def open_logs(
     spark: SparkSession, tables_dir: str, thresholds: Thresholds = Thresholds()
 ) -> EventLogAnalysis:
-    """The analysis of the logs in ``tables_dir``, with parsed events staged once."""
+    """The analysis of the logs in ``tables_dir``, with parsed events staged once per input.
+
+    The parsed events are written under the shared folder at a path named by
+    the input's fingerprint, so later jobs on the same, unchanged tables reuse
+    them instead of decoding the JSON again.  A staged table counts only once
+    its write has committed (``_SUCCESS`` present).
+    """
     log_files, log_lines = read_log_tables(spark, tables_dir)
     analysis = EventLogAnalysis(log_files, log_lines, thresholds)
-    return analysis.materialized(scratch_path(spark, "parsed-events"))
+    tables = [f"{tables_dir}/log_files.parquet", f"{tables_dir}/log_lines.parquet"]
+    staged = output_path(spark, "staged-events", input_fingerprint(spark, tables))
+    try:
+        spark.read.text(f"{staged}/_SUCCESS").collect()
+    except Exception:
+        return analysis.materialized(staged)
+    return EventLogAnalysis(
+        log_files, log_lines, thresholds, spark.read.parquet(staged).drop("part")
+    )
 
 
 # -- layout and reading ----------------------------------------------------------------------
@@ -241,8 +271,8 @@ def analyze_event_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole analyzer at default thresholds; leaves its tables under the shared folder."""
     from stagelens.plans.analyzer import analyze_event_logs as run
 
-    log_files, log_lines = read_log_tables(spark, tables_dir)
-    return run(log_files, log_lines, output_path(spark, "analysis"))
+    staged = open_logs(spark, tables_dir)
+    return run(staged.log_files, staged.log_lines, output_path(spark, "analysis"), staged=staged)
 
 
 def analyze_one_stage(

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stagelens.functions.columns import file_name, last_suffix
+from stagelens.functions.columns import file_name, last_suffix, spread_thin_input
 
 # A file directly inside a rolling-log directory; group 1 is the directory.
 ROLLING_MEMBER = r"^(.*/eventlog_v2_[^/]*)/[^/]+$"
@@ -168,7 +168,7 @@ def read_event_logs(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     one row per file, so the join is broadcast at run time whenever it is small.
     """
     offsets = segment_offsets(file_catalog(log_files), log_lines)
-    return log_lines.join(offsets.select("path", "event_log", "offset"), "path").select(
+    return spread_thin_input(log_lines).join(offsets.select("path", "event_log", "offset"), "path").select(
         "event_log",
         (F.col("offset") + F.col("line_number")).alias("line_number"),
         "path",
