@@ -301,3 +301,36 @@ def fleet_log_tasks_export(spark: SparkSession, tables_dir: str) -> DataFrame:
         "shuffle_read_bytes",
         "shuffle_read_records",
     )
+
+
+# -- incremental and streaming ------------------------------------------------------------------
+def ingest_event_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the durable tasks store up to date with the tables and return its tasks."""
+    from stagelens.plans.ingest import ingest_event_logs as run
+
+    log_files, log_lines = read_log_tables(spark, tables_dir)
+    return run(log_files, log_lines, output_path(spark, "ingest"))
+
+
+def _log_stream(spark: SparkSession, tables_dir: str):
+    from stagelens.streaming.logs import run_log_stream
+
+    log_files, _ = read_log_tables(spark, tables_dir)
+    state = output_path(spark, "stream", input_fingerprint(spark, [f"{tables_dir}/log_lines.parquet"]))
+    # A glob, so the stream source accepts a table stored as one file as well as a folder.
+    return run_log_stream(spark, log_files, f"{tables_dir}/log_lines.parquet*", state)
+
+
+def stream_ingest_task_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest successful task per task key, kept by a streaming job over the log lines."""
+    return _log_stream(spark, tables_dir).tasks(spark)
+
+
+def stream_log_integrity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad-line alerts kept by a streaming job over the log lines."""
+    return _log_stream(spark, tables_dir).alerts(spark)
+
+
+def stream_stage_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stage's chosen attempt, status, task count and codes, kept by a streaming job."""
+    return _log_stream(spark, tables_dir).stages(spark)
