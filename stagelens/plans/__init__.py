@@ -1 +1,16 @@
-"""Plans: whole jobs assembled from the operators (analyzer, reports, join experiment)."""
+"""Plans: whole jobs assembled from the operators (analyzer, reports, join experiment).
+
+Some jobs have reference SQL beside them (``<job>.sql``, DuckDB dialect over
+the input tables registered as views) that states their result independently;
+:func:`reference_sql` returns it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+
+def reference_sql() -> dict[str, str]:
+    """Reference SQL of the jobs that have it, by job name."""
+    folder = Path(__file__).parent
+    return {p.stem: p.read_text() for p in sorted(folder.glob("*.sql"))}
