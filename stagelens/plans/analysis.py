@@ -42,13 +42,16 @@ class EventLogAnalysis:
         return EventLogAnalysis(self.log_files, self.log_lines, thresholds, self.parsed)
 
     def materialized(self, path: str) -> EventLogAnalysis:
-        """Write the parsed events to ``path`` (partitioned by kind) and continue from there."""
-        self.parsed.withColumn("part", F.coalesce(F.col("kind"), F.lit("none"))).write.mode(
-            "overwrite"
-        ).partitionBy("part").parquet(path)
-        spark = self.log_files.sparkSession
-        stored = spark.read.parquet(path).drop("part")
-        return EventLogAnalysis(self.log_files, self.log_lines, self.thresholds, stored)
+        """Write the parsed events to ``path`` and continue from there.
+
+        The table is partitioned by event kind, so task and stage projections
+        read only their own partitions, and nested-column pruning reads only
+        the event fields a projection uses.
+        """
+        self.parsed.write.mode("overwrite").partitionBy("kind").parquet(path)
+        return EventLogAnalysis(
+            self.log_files, self.log_lines, self.thresholds, read_parsed(self.log_files.sparkSession, path)
+        )
 
     # -- layout -----------------------------------------------------------------------------
     @cached_property
@@ -309,6 +312,11 @@ class EventLogAnalysis:
         return counts.select(F.inline(F.array(*grid)))
 
 
+def read_parsed(spark: SparkSession, path: str) -> DataFrame:
+    """Parsed events stored by :meth:`EventLogAnalysis.materialized`."""
+    return spark.read.parquet(path).select("event_log", "line_number", "bad", "kind", "event")
+
+
 def read_log_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """``log_files`` and ``log_lines`` stored as Parquet tables in one folder."""
     return (

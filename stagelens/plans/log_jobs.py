@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stagelens.operators import attempts, events, profile, rules
 from stagelens.operators.rules import Thresholds
-from stagelens.plans.analysis import EventLogAnalysis, read_log_tables
+from stagelens.plans.analysis import EventLogAnalysis, read_log_tables, read_parsed
 from stagelens.session import output_path
 from stagelens.sources import logs
 
@@ -57,14 +57,12 @@ def open_logs(
     log_files, log_lines = read_log_tables(spark, tables_dir)
     analysis = EventLogAnalysis(log_files, log_lines, thresholds)
     tables = [f"{tables_dir}/log_files.parquet", f"{tables_dir}/log_lines.parquet"]
-    staged = output_path(spark, "staged-events", input_fingerprint(spark, tables))
+    staged = output_path(spark, "staged-events-v2", input_fingerprint(spark, tables))
     try:
         spark.read.text(f"{staged}/_SUCCESS").collect()
     except Exception:
         return analysis.materialized(staged)
-    return EventLogAnalysis(
-        log_files, log_lines, thresholds, spark.read.parquet(staged).drop("part")
-    )
+    return EventLogAnalysis(log_files, log_lines, thresholds, read_parsed(spark, staged))
 
 
 # -- layout and reading ----------------------------------------------------------------------
