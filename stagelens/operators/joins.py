@@ -21,7 +21,7 @@ DEFAULT_PARTITIONS = 32
 DEFAULT_BUCKETS = 16
 # A hot-key list longer than this is joined with a shuffle instead of being broadcast.
 MAX_BROADCAST_HOT_KEYS = 100_000
-# Skew threshold of the adaptive join, as in the reference experiment (1 MB).
+# Skew threshold of the adaptive join for large tables (1 MB).
 SKEW_THRESHOLD_BYTES = 1024 * 1024
 SKEW_FACTOR = 2.0
 

@@ -55,8 +55,8 @@ def adaptive_settings_for(fact: DataFrame, partitions: int) -> dict[str, str]:
     """Adaptive skew settings sized to the fact table.
 
     The advisory size is the fact's fair share per partition, and the skew
-    threshold is that share capped at the 1 MB of the reference experiment, so
-    large tables behave as there while small ones still show the split.
+    threshold is that share capped at 1 MB, so large tables are judged by
+    the usual 1 MB rule while small ones still show the split.
     """
     share = joins.fair_share_bytes(fact.count(), len(fact.columns), partitions)
     return joins.adaptive_skew_settings(
