@@ -15,6 +15,7 @@ from tests.test_logs import stage_event, task_end
 
 
 def lines_of_app():
+    # A made-up application log: one stage of 25 tasks, task 3 slow and heavy.
     return [stage_event("Submitted", 0, name="load")] + [
         task_end(0, i, launch=0, finish=100 + (5000 if i == 3 else i), remote=10 + (900 if i == 3 else 0))
         for i in range(25)
