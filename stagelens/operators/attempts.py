@@ -137,3 +137,26 @@ def stage_retry_summary(
             "superseded_task_events"
         ),
     )
+
+
+def stage_summaries(chosen: DataFrame, tasks: DataFrame) -> DataFrame:
+    """One row per chosen stage with its tasks nested in task-id order (an empty list when none).
+
+    The nested list holds one stage's tasks, so its size is bounded by the
+    stage's task count; use the flat ``tasks`` table for fleet-wide work.
+    """
+    nested = tasks.groupBy(*STAGE_KEY).agg(
+        F.sort_array(F.collect_list(F.struct("task_id", "task_index", "attempt", *METRICS))).alias("tasks")
+    )
+    empty = F.array().cast(nested.schema["tasks"].dataType)
+    return (
+        chosen.join(nested, list(STAGE_KEY), "left")
+        .select(
+            *STAGE_KEY,
+            "stage_attempt_id",
+            "name",
+            "status",
+            F.coalesce("tasks", empty).alias("tasks"),
+        )
+        .orderBy(*STAGE_KEY)
+    )

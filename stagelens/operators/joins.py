@@ -184,3 +184,29 @@ def stage_task_counts(spark: SparkSession, job_group: str) -> list[int]:
                 counts.append(stage.numTasks)
     return counts
 
+
+
+def skewed_tables(
+    spark: SparkSession,
+    rows: int = 1_000_000,
+    hot_rows: int = 800_000,
+    dim_rows: int = 100_000,
+    value_mod: int = 17,
+) -> tuple[DataFrame, DataFrame]:
+    """A fact and a dimension with one hot key, generated in parallel by ``spark.range``.
+
+    Fact: ``id`` in ``[0, rows)``, ``key`` 0 for the first ``hot_rows`` ids and
+    ``id mod dim_rows`` after (so ids that are multiples of ``dim_rows`` add to
+    key 0 as well), ``value = id mod value_mod``.  Dimension: one row per key
+    in ``[0, dim_rows)`` with ``dim_value = key``.  Useful to reproduce a
+    skewed join at any size, for instance before and after a mitigation.
+    """
+    fact = spark.range(rows).select(
+        F.col("id"),
+        F.when(F.col("id") < hot_rows, F.lit(0).cast("bigint"))
+        .otherwise(F.col("id") % dim_rows)
+        .alias("key"),
+        (F.col("id") % value_mod).alias("value"),
+    )
+    dim = spark.range(dim_rows).select(F.col("id").alias("key"), F.col("id").alias("dim_value"))
+    return fact, dim

@@ -152,6 +152,11 @@ class EventLogAnalysis:
     def chosen_tasks(self) -> DataFrame:
         return attempts.chosen_attempt_tasks(self.latest_tasks, self.chosen)
 
+    @cached_property
+    def stage_summaries(self) -> DataFrame:
+        """Chosen stages with their tasks nested in task-id order."""
+        return attempts.stage_summaries(self.chosen, self.chosen_tasks)
+
     # -- profile and findings ---------------------------------------------------------------
     @cached_property
     def profile(self) -> DataFrame:

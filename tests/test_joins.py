@@ -170,3 +170,13 @@ def test_distinct_estimate_within_five_percent(spark, data_dir):
     exact = fact.filter("key is not null").select("key").distinct().count()
     assert abs(row.approx_keys - exact) <= 0.05 * exact
     assert row.exact_rows == fact.count()
+
+
+def test_generated_tables_have_the_documented_shape(spark):
+    fact, dim = joins.skewed_tables(spark, rows=100_000, hot_rows=80_000, dim_rows=10_000)
+    counts = {r.key: r["count"] for r in fact.groupBy("key").count().collect()}
+    # Ids 80,000 and 90,000 also map to key 0.
+    assert counts[0] == 80_002 and counts[1] == 2 and len(counts) == 10_000
+    hot = spark.createDataFrame([(0, 16)], "key bigint, buckets int")
+    assert joins.replicate_dim(dim, joins.hot_key_buckets(hot)).count() == 10_015
+    assert joins.salted_join(fact, dim, joins.hot_key_buckets(hot)).count() == 100_000

@@ -215,3 +215,15 @@ def test_outcome_counts_add_up(spark, odd):
     assert total == a.events.filter(F.col("kind") == events.TASK_END).count()
     app5 = [r for r in counts if r.event_log == "/logs/b/app-5.inprogress"][0]
     assert (app5.failed, app5.killed) == (2, 1)
+
+
+def test_stage_summaries_nest_tasks_in_id_order(spark, odd):
+    a = EventLogAnalysis(odd[0], odd[1])
+    rows = a.stage_summaries.collect()
+    assert [(r.event_log, r.stage_id) for r in rows] == sorted((r.event_log, r.stage_id) for r in rows)
+    for r in rows:
+        ids = [t.task_id for t in r.tasks]
+        assert ids == sorted(ids)
+    counts = {(r.event_log, r.stage_id): len(r.tasks) for r in rows}
+    chosen = {(r.event_log, r.stage_id): r.task_count for r in a.chosen.collect()}
+    assert counts == chosen
