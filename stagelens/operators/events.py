@@ -79,18 +79,19 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"(?U)^\s*$")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every non-blank line of ``read_event_logs`` output once.
 
-    Returns ``event_log``, ``line_number``, ``bad`` and ``kind`` (the event
-    type for the three used kinds of good lines, else null) and ``event``
-    (the decoded fields, kept only for those kinds).  Blank lines are dropped:
-    they are never bad and carry nothing.
+    Returns ``event_log``, ``line_number``, the ``keep`` columns, ``bad`` and
+    ``kind`` (the event type for the three used kinds of good lines, else
+    null) and ``event`` (the decoded fields, kept only for those kinds).
+    Blank lines are dropped: they are never bad and carry nothing.
     """
     line = F.col("line")
     parsed = lines.filter(~is_blank(line)).select(
         "event_log",
         "line_number",
+        *keep,
         F.from_json(line, EVENT_SCHEMA, JSON_OPTIONS).alias("event"),
         line.rlike(r"^\s*\{").alias("opens"),
         line.rlike(r"\}\s*$").alias("closes"),
@@ -101,6 +102,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(
         "event_log",
         "line_number",
+        *keep,
         (~good).alias("bad"),
         kind.alias("kind"),
         F.when(kind.isNotNull(), event.dropFields(CORRUPT_FIELD)).alias("event"),

@@ -314,7 +314,7 @@ def _log_stream(spark: SparkSession, tables_dir: str):
     from stagelens.streaming.logs import run_log_stream
 
     log_files, _ = read_log_tables(spark, tables_dir)
-    state = output_path(spark, "stream", input_fingerprint(spark, [f"{tables_dir}/log_lines.parquet"]))
+    state = output_path(spark, "stream-v2", input_fingerprint(spark, [f"{tables_dir}/log_lines.parquet"]))
     # A glob, so the stream source accepts a table stored as one file as well as a folder.
     return run_log_stream(spark, log_files, f"{tables_dir}/log_lines.parquet*", state)
 

@@ -3,12 +3,15 @@
 The stream is ``log_lines`` rows (``path``, ``line_number``, ``line``).  Each
 micro-batch is handled in ``foreachBatch``:
 
-1. its rows are staged in a Parquet table partitioned by log and by epoch;
-   a replayed epoch overwrites its own partition, so a restart from the
-   checkpoint never duplicates a line;
-2. the logs it touched are recomputed from all their staged lines with the
-   batch operators (global line numbers, audit, latest attempts, chosen
-   stages, findings), which makes every result independent of arrival order;
+1. its lines are parsed once and staged as narrow rows, together with each
+   file's highest line number seen in the batch, in tables partitioned by log
+   and epoch; a replayed epoch overwrites its own partitions, so a restart
+   from the checkpoint never duplicates a line;
+2. the logs it touched are recomputed from their staged rows: global line
+   numbers come from the staged line counts in segment order, then the batch
+   operators (audit, latest attempts, chosen stages, findings) run on the
+   narrow rows, so every result is independent of arrival order and no line
+   is decoded twice;
 3. those logs' partitions are replaced in the output stores: ``tasks``,
    ``alerts`` (bad lines with a provisional or final verdict) and ``stages``
    (chosen attempt, status, task count and codes).
@@ -20,10 +23,11 @@ can be withdrawn when a later event changes its chosen attempt.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stagelens.operators import events
 from stagelens.operators.rules import Thresholds
 from stagelens.plans.analysis import EventLogAnalysis
 from stagelens.sources import logs
@@ -44,13 +48,9 @@ class LogStream:
         self.log_files = log_files
         self.state_dir = state_dir.rstrip("/")
         self.thresholds = thresholds
-        self.catalog = logs.file_catalog(log_files).select("path", "event_log")
+        self.catalog = logs.file_catalog(log_files)
 
     # -- paths ----------------------------------------------------------------------------
-    @property
-    def staged_path(self) -> str:
-        return f"{self.state_dir}/staged_lines"
-
     @property
     def checkpoint_path(self) -> str:
         return f"{self.state_dir}/checkpoint"
@@ -58,43 +58,71 @@ class LogStream:
     def output(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
+    def _stage(self, df: DataFrame, name: str) -> None:
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION, "epoch")
+            .parquet(self.output(name))
+        )
+
     # -- the micro-batch ------------------------------------------------------------------
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        staged_rows = batch.join(self.catalog, "path").select(
-            "path",
-            "line_number",
-            "line",
-            log_key(F.col("event_log")).alias(PARTITION),
-            F.lit(epoch_id).cast("bigint").alias("epoch"),
+        placed = batch.join(self.catalog.select("path", "event_log"), "path").withColumns(
+            {PARTITION: log_key(F.col("event_log")), "epoch": F.lit(epoch_id).cast("bigint")}
         )
-        (
-            staged_rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION, "epoch")
-            .parquet(self.staged_path)
+        self._stage(
+            events.parse_lines(placed, keep=("path", PARTITION, "epoch")), "staged_events"
+        )
+        self._stage(
+            placed.groupBy(PARTITION, "epoch", "path").agg(F.max("line_number").alias("lines")),
+            "staged_counts",
         )
-        touched = (
-            spark.read.parquet(self.staged_path)
+        touched = [
+            r[PARTITION]
+            for r in spark.read.parquet(self.output("staged_counts"))
             .filter(F.col("epoch") == epoch_id)
             .select(PARTITION)
             .distinct()
+            .collect()
+        ]
+        if not touched:
+            return
+        counts = (
+            spark.read.parquet(self.output("staged_counts"))
+            .filter(F.col(PARTITION).isin(touched))
+            .groupBy("path")
+            .agg(F.max("lines").alias("lines"))
         )
-        affected = self.catalog.withColumn(PARTITION, log_key(F.col("event_log"))).join(
-            touched, PARTITION, "left_semi"
+        segments = self.catalog.filter("is_segment").withColumn(PARTITION, log_key(F.col("event_log")))
+        segments = segments.filter(F.col(PARTITION).isin(touched))
+        before = (
+            Window.partitionBy("event_log")
+            .orderBy("segment_order")
+            .rowsBetween(Window.unboundedPreceding, -1)
         )
-        if affected.isEmpty():
-            return
-        keys = [r[PARTITION] for r in affected.select(PARTITION).distinct().collect()]
-        lines = (
-            spark.read.parquet(self.staged_path)
-            .filter(F.col(PARTITION).isin(keys))
-            .select("path", "line_number", "line")
+        offsets = segments.join(counts, "path", "left").select(
+            "path",
+            F.coalesce(F.sum(F.coalesce("lines", F.lit(0))).over(before), F.lit(0)).alias("offset"),
+        )
+        parsed = (
+            spark.read.parquet(self.output("staged_events"))
+            .filter(F.col(PARTITION).isin(touched))
             .dropDuplicates(["path", "line_number"])
+            .join(offsets, "path")
+            .select(
+                "event_log",
+                (F.col("offset") + F.col("line_number")).alias("line_number"),
+                "bad",
+                "kind",
+                "event",
+            )
         )
-        files = self.log_files.join(affected.select("path"), "path", "left_semi")
-        analysis = EventLogAnalysis(files, lines, self.thresholds)
-        logs_touched = affected.select("event_log").distinct()
+        files = self.log_files.join(segments.select("path"), "path", "left_semi")
+        empty_lines = spark.createDataFrame([], LINES_SCHEMA)
+        analysis = EventLogAnalysis(files, empty_lines, self.thresholds, parsed)
+        logs_touched = segments.select("event_log").distinct()
         replace_logs(analysis.latest_tasks.select(*TASK_COLUMNS), logs_touched, self.output("tasks"))
         replace_logs(analysis.audit, logs_touched, self.output("alerts"))
         verdicts = analysis.stage_verdicts().select(
