@@ -1,21 +1,34 @@
 """Incremental loading of event logs into a durable tasks table.
 
 Each run compares the current listing and line counts with the manifest of
-what was loaded before, recomputes only the logs that are new, grew, changed
-or disappeared, and replaces exactly those logs in the stored ``tasks`` and
-``stage_attempts`` tables.  The manifest is written last, so a run stopped at
-any point is simply redone by the next run; rewriting a log is idempotent.
+what was loaded before and decides per file:
+
+* new file: parse every line;
+* grown file (more lines, not smaller): parse only from the last line seen
+  before, which may have been a cut line that is now complete;
+* otherwise changed file: start a new generation and parse it whole;
+* vanished file: its log is recomputed without it.
+
+Parsed lines are appended as narrow rows partitioned by log and run, so no
+line is decoded twice.  The logs touched in a run are then recomputed from
+their stored rows (current generation, newest copy of each line) and replaced
+in the stored ``tasks`` and ``stage_attempts`` tables.  The manifest is
+written last: a run stopped at any point is simply redone by the next one,
+and copies appended by a stopped run are absorbed by keeping the newest copy.
 Logs rejected as unreadable or corrupt are stored empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stagelens.operators import events
 from stagelens.plans.analysis import EventLogAnalysis
 from stagelens.sources import logs
-from stagelens.sources.log_store import read_logs_store, replace_logs
+from stagelens.sources.log_store import PARTITION, log_key, read_logs_store, replace_logs
 from stagelens.sources.tables import write_table
 
 TASK_COLUMNS = (
@@ -24,6 +37,7 @@ TASK_COLUMNS = (
     "shuffle_read_records", "shuffle_write_bytes", "spill_memory_bytes", "spill_disk_bytes",
     "input_bytes", "input_records",
 )
+STATE_COLUMNS = ("event_log", "path", "size_bytes", "modified_at", "lines", "rows")
 
 
 def file_states(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
@@ -44,48 +58,115 @@ def file_states(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     )
 
 
-def changed_logs(current: DataFrame, loaded: DataFrame | None) -> DataFrame:
-    """Logs with any file added, removed or different since the manifest ``loaded``."""
+def load_plan(current: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    """Per file that needs work: ``event_log``, ``path``, ``gen`` and ``parse_from`` (null when vanished)."""
+    now = current.select(*STATE_COLUMNS)
     if loaded is None:
-        return current.select("event_log").distinct()
-    cols = ["event_log", "path", "size_bytes", "modified_at", "lines", "rows"]
-    differs = current.select(*cols).exceptAll(loaded.select(*cols)).unionByName(
-        loaded.select(*cols).exceptAll(current.select(*cols))
+        return now.select("event_log", "path", F.lit(0).cast("bigint").alias("gen"),
+                          F.lit(1).cast("bigint").alias("parse_from"))
+    before = loaded.select(*[F.col(c).alias(f"old_{c}") for c in (*STATE_COLUMNS, "gen")])
+    both = now.join(before, now.path == before.old_path, "full_outer")
+    same = F.lit(True)
+    for c in ("size_bytes", "modified_at", "lines", "rows", "event_log"):
+        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    grown = (F.col("lines") > F.col("old_lines")) & (F.col("size_bytes") >= F.col("old_size_bytes"))
+    return both.filter(F.col("path").isNull() | F.col("old_path").isNull() | ~same).select(
+        F.coalesce("event_log", "old_event_log").alias("event_log"),
+        F.coalesce("path", "old_path").alias("path"),
+        F.when(F.col("old_path").isNull(), F.lit(0))
+        .when(grown, F.col("old_gen"))
+        .otherwise(F.col("old_gen") + 1)
+        .cast("bigint")
+        .alias("gen"),
+        F.when(F.col("path").isNull(), F.lit(None))
+        .when(F.col("old_path").isNull(), F.lit(1))
+        .when(grown, F.greatest(F.col("old_lines"), F.lit(1)))
+        .otherwise(F.lit(1))
+        .cast("bigint")
+        .alias("parse_from"),
     )
-    return differs.select("event_log").distinct()
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
 
 
 def ingest_event_logs(log_files: DataFrame, log_lines: DataFrame, store: str) -> DataFrame:
     """Bring the store at ``store`` up to date with the current tables; return the stored tasks."""
     spark = log_files.sparkSession
     current = file_states(log_files, log_lines)
-    try:
-        loaded = spark.read.parquet(f"{store}/manifest")
-    except Exception:
-        loaded = None
-    changed = changed_logs(current, loaded)
-    write_table(changed, f"{store}/pending")
-    changed = spark.read.parquet(f"{store}/pending")
-    if not changed.isEmpty():
-        paths = logs.file_catalog(log_files).join(changed, "event_log", "left_semi").select("path")
-        files = log_files.join(paths, "path", "left_semi")
-        lines = log_lines.join(files.select("path"), "path", "left_semi")
-        analysis = EventLogAnalysis(files, lines)
-        replace_logs(analysis.latest_tasks.select(*TASK_COLUMNS), changed, f"{store}/tasks")
-        replace_logs(analysis.universe, changed, f"{store}/stage_attempts")
-    write_table(current, f"{store}/manifest_next")
-    write_table(spark.read.parquet(f"{store}/manifest_next"), f"{store}/manifest")
+    loaded = _read_or_none(spark, f"{store}/manifest")
+    write_table(load_plan(current, loaded), f"{store}/plan")
+    plan = spark.read.parquet(f"{store}/plan")
+    if not plan.isEmpty():
+        run = time.time_ns()
+        todo = plan.filter(F.col("parse_from").isNotNull())
+        fresh = log_lines.join(todo.select("path", "gen", "parse_from"), "path").filter(
+            F.col("line_number") >= F.col("parse_from")
+        ).join(logs.file_catalog(log_files).select("path", "event_log"), "path")
+        parsed = events.parse_lines(fresh, keep=("path", "gen")).select(
+            "path", "gen", "line_number", "bad", "kind", "event",
+            log_key(F.col("event_log")).alias(PARTITION), F.lit(run).cast("bigint").alias("run"),
+        )
+        parsed.write.mode("append").partitionBy(PARTITION, "run").parquet(f"{store}/parsed")
+
+        generations = plan.select("path", "gen").unionByName(
+            loaded.join(plan, "path", "left_anti").select("path", "gen")
+            if loaded is not None else plan.select("path", "gen").limit(0)
+        )
+        _recompute(spark, log_files, current, generations, plan.select("event_log").distinct(), store)
+        manifest = current.join(generations, "path", "left").select(
+            *STATE_COLUMNS, F.coalesce("gen", F.lit(0)).cast("bigint").alias("gen")
+        )
+        write_table(manifest, f"{store}/manifest_next")
+        write_table(spark.read.parquet(f"{store}/manifest_next"), f"{store}/manifest")
     return read_ingested_tasks(spark, store)
 
 
+def _recompute(spark, log_files, current, generations, changed, store) -> None:
+    """Rebuild the changed logs' tasks and stage attempts from their stored parsed rows."""
+    keys = changed.select(log_key(F.col("event_log")).alias(PARTITION))
+    stored = spark.read.parquet(f"{store}/parsed").join(keys, PARTITION, "left_semi")
+    newest = Window.partitionBy("path", "line_number").orderBy(F.desc("run"))
+    rows = (
+        stored.join(generations, ["path", "gen"])
+        .withColumn("_copy", F.row_number().over(newest))
+        .filter(F.col("_copy") == 1)
+    )
+    catalog = logs.file_catalog(log_files).join(changed, "event_log", "left_semi")
+    before = (
+        Window.partitionBy("event_log").orderBy("segment_order").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = (
+        catalog.filter("is_segment")
+        .join(current.select("path", "lines"), "path", "left")
+        .select(
+            "path", "event_log",
+            F.coalesce(F.sum(F.coalesce("lines", F.lit(0))).over(before), F.lit(0)).alias("offset"),
+        )
+    )
+    parsed = rows.join(offsets, "path").select(
+        "event_log", (F.col("offset") + F.col("line_number")).alias("line_number"), "bad", "kind", "event"
+    )
+    files = log_files.join(catalog.select("path"), "path", "left_semi")
+    analysis = EventLogAnalysis(files, spark.createDataFrame([], "path string, line_number bigint, line string"),
+                                parsed=parsed)
+    replace_logs(analysis.latest_tasks.select(*TASK_COLUMNS), changed, f"{store}/tasks")
+    replace_logs(analysis.universe, changed, f"{store}/stage_attempts")
+
+
 def read_ingested_tasks(spark: SparkSession, store: str) -> DataFrame:
-    try:
-        return read_logs_store(spark, f"{store}/tasks").select(*TASK_COLUMNS)
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
+    """The stored tasks: one row per surviving task attempt of every accepted log."""
+    stored = _read_or_none(spark, f"{store}/tasks")
+    if stored is None:
         schema = ", ".join(f"{c} {'string' if c == 'event_log' else 'bigint'}" for c in TASK_COLUMNS)
         return spark.createDataFrame([], schema)
+    return read_logs_store(spark, f"{store}/tasks").select(*TASK_COLUMNS)
 
 
 def read_ingested_stage_attempts(spark: SparkSession, store: str) -> DataFrame:

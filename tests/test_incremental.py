@@ -71,3 +71,23 @@ def test_ingest_handles_growth_corruption_and_reruns(spark):
     again = ingest_event_logs(log_files, spark.createDataFrame(lines, LINES_SCHEMA), store)
     assert as_set(again, cols) == want
     assert again.count() == len(want)
+
+
+def test_ingest_parses_only_new_lines_of_grown_files(spark):
+    files, lines = odd_logs()
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log_files = spark.createDataFrame(files, FILES_SCHEMA)
+    ingest_event_logs(log_files, spark.createDataFrame([r for r in lines if r[1] <= 20], LINES_SCHEMA), store)
+    first = spark.read.parquet(f"{store}/parsed").count()
+    ingest_event_logs(log_files, spark.createDataFrame(lines, LINES_SCHEMA), store)
+    second = spark.read.parquet(f"{store}/parsed").count() - first
+    longer = [r for r in lines if r[1] >= 20]
+    # Only lines from the last one seen before (it may have been cut) are parsed again.
+    assert second <= sum(1 for r in longer if r[2].strip())
+    # A rewritten file (same line count, new content) is parsed whole in a new generation.
+    rewritten = [(p, n, t.replace('"Executor Run Time": 900', '"Executor Run Time": 901')) for p, n, t in lines]
+    files2 = [(p, s + 1, m) for p, s, m in files]
+    got = ingest_event_logs(spark.createDataFrame(files2, FILES_SCHEMA), spark.createDataFrame(rewritten, LINES_SCHEMA), store)
+    want = batch_answer(spark, files2, rewritten).latest_tasks
+    cols = TASK_KEY + ("executor_run_time_ms", "attempt")
+    assert as_set(got, cols) == as_set(want, cols)
