@@ -10,7 +10,21 @@ from __future__ import annotations
 from pathlib import Path
 
 
+INCLUDE = "-- include: "
+
+
 def reference_sql() -> dict[str, str]:
-    """Reference SQL of the jobs that have it, by job name."""
+    """Reference SQL of the jobs that have it, by job name.
+
+    A file that starts with ``-- include: NAME`` continues the common table
+    expressions of ``NAME.sqlpart`` (the event-log analysis written once).
+    """
     folder = Path(__file__).parent
-    return {p.stem: p.read_text() for p in sorted(folder.glob("*.sql"))}
+    found = {}
+    for path in sorted(folder.glob("*.sql")):
+        text = path.read_text()
+        if text.startswith(INCLUDE):
+            first, rest = text.split("\n", 1)
+            text = (folder / f"{first[len(INCLUDE):].strip()}.sqlpart").read_text() + rest
+        found[path.stem] = text
+    return found

@@ -15,6 +15,8 @@ TABLES = ("join_facts", "join_dims", "salt_keys", "app_runs", "log_files", "log_
 def normal(value):
     if isinstance(value, float):
         return "inf" if math.isinf(value) else round(value, 9)
+    if isinstance(value, (list, tuple)):
+        return tuple(normal(v) for v in value)
     return value
 
 
