@@ -23,10 +23,8 @@ USED_KINDS = (TASK_END, STAGE_SUBMITTED, STAGE_COMPLETED)
 CORRUPT_FIELD = "_corrupt_record"
 
 
-def _text_struct(*names: str, **nested: T.StructType) -> T.StructType:
-    fields = [T.StructField(n, T.StringType()) for n in names]
-    fields += [T.StructField(n.replace("_", " "), s) for n, s in nested.items()]
-    return T.StructType(fields)
+def _text_struct(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
 # The fields of a listener event that the analysis reads; all others are skipped by the parser.

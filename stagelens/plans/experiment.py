@@ -11,7 +11,6 @@ import logging
 import time
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from stagelens.operators import joins
 from stagelens.operators.verify import MismatchError, difference_counts
@@ -30,7 +29,7 @@ PLAIN_SETTINGS = {
 }
 
 
-class job_group:
+class JobGroup:
     """Tag the jobs of a block with a job group and description, restoring the old ones after."""
 
     def __init__(self, spark: SparkSession, group: str, description: str):
@@ -87,7 +86,7 @@ def run_mode(
     else:
         raise ValueError(f"unknown mode {mode!r}")
     started = time.perf_counter()
-    with scoped_settings(spark, settings), job_group(spark, group, f"hot-key join, {mode}"):
+    with scoped_settings(spark, settings), JobGroup(spark, group, f"hot-key join, {mode}"):
         write_table(joined.select(*RESULT_COLUMNS), path)
     seconds = time.perf_counter() - started
     tasks = joins.stage_task_counts(spark, group)
@@ -172,7 +171,3 @@ def adaptive_join_written(
     run = run_mode("aqe", fact, dim, empty_hot, path, partitions)
     return read_table(fact.sparkSession, path, RESULT_COLUMNS), run["split"]
 
-
-def mode_name(mode):
-    """A registered mode as written carelessly (case, spaces), normalised."""
-    return F.lower(F.trim(mode))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelens.operators import profile as prof
 from stagelens.operators import rules
 from stagelens.plans.analysis import EventLogAnalysis
-from stagelens.plans.experiment import mode_name
+
+
+def mode_name(mode: Column) -> Column:
+    """A registered mode as written carelessly (case, surrounding spaces), normalised."""
+    return F.lower(F.trim(mode))
 
 
 def distinct_runs(app_runs: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -71,7 +70,3 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     """A stable path under the shared folder, for outputs that later runs overwrite."""
     return "/".join([shared_folder(spark), "stagelens", *parts])
 
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the shared folder, unique to this call."""
-    return output_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
