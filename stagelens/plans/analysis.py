@@ -297,22 +297,30 @@ class EventLogAnalysis:
         counts = p.agg(
             *[c.alias(n) for n, c in {**skew_cols, **spill_cols, **gc_cols}.items()]
         )
-        grid = [
-            F.struct(
-                F.lit(float(m)).alias("max_to_median"),
-                F.lit(float(v)).alias("vs_uniform"),
-                F.lit(float(s)).alias("spill_share"),
-                F.lit(float(g)).alias("gc_share"),
-                F.col(f"skew_{i}_{j}").alias("data_skew"),
-                F.col(f"spill_{k}").alias("spill_pressure"),
-                F.col(f"gc_{l}").alias("gc_pressure"),
-            )
-            for i, m in enumerate(max_to_median)
-            for j, v in enumerate(vs_uniform)
+        # Lay the grid out with three small explodes rather than one struct per combination,
+        # so the generated code stays small whatever the grid size.
+        skew = F.array(*[
+            F.struct(F.lit(float(m)).alias("max_to_median"), F.lit(float(v)).alias("vs_uniform"),
+                     F.col(f"skew_{i}_{j}").alias("data_skew"))
+            for i, m in enumerate(max_to_median) for j, v in enumerate(vs_uniform)
+        ])
+        spill = F.array(*[
+            F.struct(F.lit(float(s)).alias("spill_share"), F.col(f"spill_{k}").alias("spill_pressure"))
             for k, s in enumerate(spill_share)
+        ])
+        gc = F.array(*[
+            F.struct(F.lit(float(g)).alias("gc_share"), F.col(f"gc_{l}").alias("gc_pressure"))
             for l, g in enumerate(gc_share)
-        ]
-        return counts.select(F.inline(F.array(*grid)))
+        ])
+        laid = (
+            counts.select(F.explode(skew).alias("a"), spill.alias("spill"), gc.alias("gc"))
+            .select("a", F.explode("spill").alias("b"), "gc")
+            .select("a", "b", F.explode("gc").alias("c"))
+        )
+        return laid.select(
+            "a.max_to_median", "a.vs_uniform", "b.spill_share", "c.gc_share",
+            "a.data_skew", "b.spill_pressure", "c.gc_pressure",
+        )
 
 
 def read_parsed(spark: SparkSession, path: str) -> DataFrame:
