@@ -332,3 +332,8 @@ def stream_log_integrity_alerts(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_stage_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stage's chosen attempt, status, task count and codes, kept by a streaming job."""
     return _log_stream(spark, tables_dir).stages(spark)
+
+
+def stage_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each chosen stage with its surviving tasks nested in task-id order."""
+    return open_logs(spark, tables_dir).stage_summaries

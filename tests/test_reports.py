@@ -1,5 +1,7 @@
 """Reports over the analysed logs and the run registry."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,19 @@ def test_run_summaries_and_comparison(spark, data_dir):
             assert r.ratio is None
         else:
             assert r.ratio == pytest.approx(r.run_value / r.baseline_value)
+
+
+def test_approximate_quantiles_keep_their_rank_bound(analysis):
+    from stagelens.operators.profile import approx_task_duration_quantiles
+
+    durations = {}
+    for r in analysis.chosen_tasks.select("event_log", "stage_id", "duration_ms").collect():
+        durations.setdefault((r.event_log, r.stage_id), []).append(r.duration_ms)
+    for r in approx_task_duration_quantiles(analysis.chosen_tasks).collect():
+        xs = sorted(durations[(r.event_log, r.stage_id)])
+        n = len(xs)
+        assert r.task_count == n
+        for q, got in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            lo = xs[max(1, int(math.floor((q - 0.01) * n))) - 1]
+            hi = xs[min(n, int(math.ceil((q + 0.01) * n))) - 1]
+            assert got in xs and lo <= got <= hi, (q, got, lo, hi)
