@@ -4,8 +4,9 @@ Each run compares the current listing and line counts with the manifest of
 what was loaded before and decides per file:
 
 * new file: parse every line;
-* grown file (more lines, not smaller): parse only from the last line seen
-  before, which may have been a cut line that is now complete;
+* grown file (more lines, not smaller, and its earlier lines hash the same as
+  when they were loaded): parse only from the last line seen before, which
+  may have been a cut line that is now complete;
 * otherwise changed file: start a new generation and parse it whole;
 * vanished file: its log is recomputed without it.
 
@@ -58,32 +59,59 @@ def file_states(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     )
 
 
-def load_plan(current: DataFrame, loaded: DataFrame | None) -> DataFrame:
-    """Per file that needs work: ``event_log``, ``path``, ``gen`` and ``parse_from`` (null when vanished)."""
+def prefix_hashes(log_lines: DataFrame, limits: DataFrame) -> DataFrame:
+    """Per file in ``limits`` (``path``, ``upto``): a hash of its lines numbered below ``upto``.
+
+    Reads the text but decodes no JSON; equal hashes mean the earlier lines are
+    unchanged, so a longer file was only appended to.
+    """
+    rows = log_lines.join(limits, "path").filter(F.col("line_number") < F.col("upto"))
+    return rows.groupBy("path").agg(
+        F.sum(F.xxhash64("line_number", "line") % F.lit(1 << 40)).alias("prefix_hash")
+    )
+
+
+def load_plan(current: DataFrame, loaded: DataFrame | None, log_lines: DataFrame) -> DataFrame:
+    """Per file that needs work: ``event_log``, ``path``, ``gen``, ``parse_from`` (null when vanished)
+    and ``prefix_hash`` (of its lines before the last, for the next run's append check)."""
     now = current.select(*STATE_COLUMNS)
     if loaded is None:
-        return now.select("event_log", "path", F.lit(0).cast("bigint").alias("gen"),
+        todo = now.select("event_log", "path", "lines", F.lit(0).cast("bigint").alias("gen"),
                           F.lit(1).cast("bigint").alias("parse_from"))
-    before = loaded.select(*[F.col(c).alias(f"old_{c}") for c in (*STATE_COLUMNS, "gen")])
-    both = now.join(before, now.path == before.old_path, "full_outer")
-    same = F.lit(True)
-    for c in ("size_bytes", "modified_at", "lines", "rows", "event_log"):
-        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
-    grown = (F.col("lines") > F.col("old_lines")) & (F.col("size_bytes") >= F.col("old_size_bytes"))
-    return both.filter(F.col("path").isNull() | F.col("old_path").isNull() | ~same).select(
-        F.coalesce("event_log", "old_event_log").alias("event_log"),
-        F.coalesce("path", "old_path").alias("path"),
-        F.when(F.col("old_path").isNull(), F.lit(0))
-        .when(grown, F.col("old_gen"))
-        .otherwise(F.col("old_gen") + 1)
-        .cast("bigint")
-        .alias("gen"),
-        F.when(F.col("path").isNull(), F.lit(None))
-        .when(F.col("old_path").isNull(), F.lit(1))
-        .when(grown, F.greatest(F.col("old_lines"), F.lit(1)))
-        .otherwise(F.lit(1))
-        .cast("bigint")
-        .alias("parse_from"),
+    else:
+        before = loaded.select(*[F.col(c).alias(f"old_{c}") for c in (*STATE_COLUMNS, "gen", "prefix_hash")])
+        both = now.join(before, now.path == before.old_path, "full_outer")
+        same = F.lit(True)
+        for c in ("size_bytes", "modified_at", "lines", "rows", "event_log"):
+            same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+        longer = (F.col("lines") > F.col("old_lines")) & (F.col("size_bytes") >= F.col("old_size_bytes"))
+        changed = both.filter(F.col("path").isNull() | F.col("old_path").isNull() | ~same)
+        # A longer file counts as grown only if its earlier lines are exactly those loaded before.
+        candidates = changed.filter(longer).select("path", F.col("old_lines").alias("upto"))
+        still = prefix_hashes(log_lines, candidates).withColumnRenamed("prefix_hash", "now_hash")
+        changed = changed.join(still, "path", "left")
+        grown = longer & F.col("now_hash").eqNullSafe(F.col("old_prefix_hash"))
+        todo = changed.select(
+            F.coalesce("event_log", "old_event_log").alias("event_log"),
+            F.coalesce("path", "old_path").alias("path"),
+            "lines",
+            F.when(F.col("old_path").isNull(), F.lit(0))
+            .when(grown, F.col("old_gen"))
+            .otherwise(F.col("old_gen") + 1)
+            .cast("bigint")
+            .alias("gen"),
+            F.when(F.col("path").isNull(), F.lit(None))
+            .when(F.col("old_path").isNull(), F.lit(1))
+            .when(grown, F.greatest(F.col("old_lines"), F.lit(1)))
+            .otherwise(F.lit(1))
+            .cast("bigint")
+            .alias("parse_from"),
+        )
+    hashes = prefix_hashes(
+        log_lines, todo.filter(F.col("parse_from").isNotNull()).select("path", F.col("lines").alias("upto"))
+    )
+    return todo.join(hashes, "path", "left").select(
+        "event_log", "path", "gen", "parse_from", F.coalesce("prefix_hash", F.lit(0)).alias("prefix_hash")
     )
 
 
@@ -101,7 +129,7 @@ def ingest_event_logs(log_files: DataFrame, log_lines: DataFrame, store: str) ->
     spark = log_files.sparkSession
     current = file_states(log_files, log_lines)
     loaded = _read_or_none(spark, f"{store}/manifest")
-    write_table(load_plan(current, loaded), f"{store}/plan")
+    write_table(load_plan(current, loaded, log_lines), f"{store}/plan")
     plan = spark.read.parquet(f"{store}/plan")
     if not plan.isEmpty():
         run = time.time_ns()
@@ -115,13 +143,18 @@ def ingest_event_logs(log_files: DataFrame, log_lines: DataFrame, store: str) ->
         )
         parsed.write.mode("append").partitionBy(PARTITION, "run").parquet(f"{store}/parsed")
 
-        generations = plan.select("path", "gen").unionByName(
-            loaded.join(plan, "path", "left_anti").select("path", "gen")
-            if loaded is not None else plan.select("path", "gen").limit(0)
+        generations = plan.select("path", "gen", "prefix_hash").unionByName(
+            loaded.join(plan, "path", "left_anti").select("path", "gen", "prefix_hash")
+            if loaded is not None else plan.select("path", "gen", "prefix_hash").limit(0)
+        )
+        _recompute(
+            spark, log_files, current, generations.select("path", "gen"),
+            plan.select("event_log").distinct(), store,
         )
-        _recompute(spark, log_files, current, generations, plan.select("event_log").distinct(), store)
         manifest = current.join(generations, "path", "left").select(
-            *STATE_COLUMNS, F.coalesce("gen", F.lit(0)).cast("bigint").alias("gen")
+            *STATE_COLUMNS,
+            F.coalesce("gen", F.lit(0)).cast("bigint").alias("gen"),
+            F.coalesce("prefix_hash", F.lit(0)).cast("bigint").alias("prefix_hash"),
         )
         write_table(manifest, f"{store}/manifest_next")
         write_table(spark.read.parquet(f"{store}/manifest_next"), f"{store}/manifest")

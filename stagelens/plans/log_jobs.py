@@ -307,7 +307,7 @@ def ingest_event_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stagelens.plans.ingest import ingest_event_logs as run
 
     log_files, log_lines = read_log_tables(spark, tables_dir)
-    return run(log_files, log_lines, output_path(spark, "ingest"))
+    return run(log_files, log_lines, output_path(spark, "ingest-v2"))
 
 
 def _log_stream(spark: SparkSession, tables_dir: str):

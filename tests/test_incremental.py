@@ -91,3 +91,16 @@ def test_ingest_parses_only_new_lines_of_grown_files(spark):
     want = batch_answer(spark, files2, rewritten).latest_tasks
     cols = TASK_KEY + ("executor_run_time_ms", "attempt")
     assert as_set(got, cols) == as_set(want, cols)
+
+
+def test_ingest_follows_tables_replaced_under_the_same_paths(spark, data_dir):
+    from stagelens.plans.analysis import read_log_tables
+
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cols = TASK_KEY + ("task_id", "attempt", "duration_ms", "shuffle_read_bytes", "input_records")
+    for folder in ("sf0.01", "sf0.001", "sf0.01"):
+        log_files, log_lines = read_log_tables(spark, str(data_dir / folder))
+        got = ingest_event_logs(log_files, log_lines, store)
+        want = EventLogAnalysis(log_files, log_lines).latest_tasks
+        assert as_set(got, cols) == as_set(want, cols)
+        assert got.count() == want.count()
