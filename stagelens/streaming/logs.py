@@ -106,10 +106,14 @@ class LogStream:
             "path",
             F.coalesce(F.sum(F.coalesce("lines", F.lit(0))).over(before), F.lit(0)).alias("offset"),
         )
+        # A line seen in several epochs (a replay, or a cut line written again in full) counts once,
+        # as its newest copy.
+        newest = Window.partitionBy("path", "line_number").orderBy(F.desc("epoch"))
         parsed = (
             spark.read.parquet(self.output("staged_events"))
             .filter(F.col(PARTITION).isin(touched))
-            .dropDuplicates(["path", "line_number"])
+            .withColumn("_copy", F.row_number().over(newest))
+            .filter(F.col("_copy") == 1)
             .join(offsets, "path")
             .select(
                 "event_log",
