@@ -142,4 +142,6 @@ def export_fleet_tasks(chosen_tasks: DataFrame, path: str) -> DataFrame:
         "event_log", "stage_id", "task_index"
     )
     write_partitions(ordered, path, ["event_log"])
-    return chosen_tasks.sparkSession.read.schema(FLEET_TASK_SCHEMA).parquet(path)
+    stored = chosen_tasks.sparkSession.read.schema(FLEET_TASK_SCHEMA).parquet(path)
+    # Other logs' partitions stay as earlier runs left them; return the logs this run covered.
+    return stored.join(chosen_tasks.select("event_log").distinct(), "event_log", "left_semi")

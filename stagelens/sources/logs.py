@@ -114,7 +114,8 @@ def log_layouts(catalog: DataFrame) -> DataFrame:
         F.count_if(segment).alias("segments"),
         F.count_distinct(F.when(segment, F.col("codec"))).alias("codecs"),
         F.max(F.when(segment, F.col("codec"))).alias("any_codec"),
-        F.bool_or("in_progress").alias("in_progress"),
+        # A single file is in progress by its own name, a rolling log by its status files.
+        F.bool_or(F.col("in_progress") & ((F.col("layout") == "single") | ~segment)).alias("in_progress"),
         F.bool_or(segment & ~F.col("supported")).alias("unsupported"),
     )
     return logs.select(

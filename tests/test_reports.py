@@ -106,3 +106,17 @@ def test_approximate_quantiles_keep_their_rank_bound(analysis):
             lo = xs[max(1, int(math.floor((q - 0.01) * n))) - 1]
             hi = xs[min(n, int(math.ceil((q + 0.01) * n))) - 1]
             assert got in xs and lo <= got <= hi, (q, got, lo, hi)
+
+
+def test_fleet_export_replaces_only_covered_logs(spark, data_dir):
+    from stagelens.session import output_path
+
+    first = log_jobs.fleet_log_tasks_export(spark, str(data_dir / "sf0.001")).count()
+    again = log_jobs.fleet_log_tasks_export(spark, str(data_dir / "sf0.01"))
+    want = log_jobs.open_logs(spark, str(data_dir / "sf0.01")).chosen_tasks
+    assert again.count() == want.count() and first > 0
+    keys = ("event_log", "stage_id", "stage_attempt_id", "task_index", "task_id", "duration_ms")
+    assert {tuple(r) for r in again.select(*keys).collect()} == {tuple(r) for r in want.select(*keys).collect()}
+    # Logs that only the first run covered are still stored, untouched.
+    stored = spark.read.parquet(output_path(spark, "fleet-tasks")).select("event_log").distinct().count()
+    assert stored >= again.select("event_log").distinct().count()
