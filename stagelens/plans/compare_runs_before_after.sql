@@ -14,13 +14,13 @@
   FROM runs r LEFT JOIN best b ON b.event_log = r.event_log
   LEFT JOIN profile p ON p.event_log = b.event_log AND p.stage_id = b.stage_id
 ), wide AS (
-  SELECT f.run_id, f.baseline_run_id, f.mode, m.metric,
-         CASE m.metric WHEN 'wall_time_s' THEN f.wall_time_s WHEN 'max_task_ms' THEN f.max_task_ms
+  SELECT f.run_id, f.baseline_run_id, f.mode, f.metric,
+         CASE f.metric WHEN 'wall_time_s' THEN f.wall_time_s WHEN 'max_task_ms' THEN f.max_task_ms
            WHEN 'median_task_ms' THEN f.median_task_ms WHEN 'max_to_median' THEN f.max_to_median
            WHEN 'shuffle_read_bytes' THEN f.shuffle_read_bytes WHEN 'spill_bytes' THEN f.spill_bytes
            ELSE f.gc_share END AS value
-  FROM figures f, (SELECT unnest(['wall_time_s', 'max_task_ms', 'median_task_ms', 'max_to_median',
-                                  'shuffle_read_bytes', 'spill_bytes', 'gc_share']) AS metric) m
+  FROM (SELECT *, unnest(['wall_time_s', 'max_task_ms', 'median_task_ms', 'max_to_median',
+                           'shuffle_read_bytes', 'spill_bytes', 'gc_share']) AS metric FROM figures) f
 )
 SELECT r.run_id, r.baseline_run_id, r.mode, r.metric, r.value AS run_value, b.value AS baseline_value,
        CASE WHEN r.value IS NOT NULL AND b.value IS NOT NULL AND b.value <> 0 THEN r.value / b.value END AS ratio

@@ -1,4 +1,4 @@
 -- include: salted_join_tables
 -- Rows by which the plain and the salted join differ, repeated by the difference.
 SELECT CASE WHEN n > 0 THEN 'left' ELSE 'right' END AS side, id, key, value, dim_value
-FROM balance, range(abs(n)) WHERE n <> 0
+FROM (SELECT *, unnest(range(abs(n))) AS copy FROM balance WHERE n <> 0)

@@ -4,12 +4,12 @@ WITH lim AS (
 ), declared AS (
   SELECT key, first(buckets ORDER BY buckets NULLS LAST) AS declared
   FROM salt_keys WHERE key IS NOT NULL GROUP BY key
-), choices AS (
-  SELECT (2 ** i)::BIGINT AS b FROM range(11) t(i)
+), tried AS (
+  SELECT f.key, f.id, unnest([1, 2, 4, 8, 16, 32, 64, 128, 256, 512, 1024])::BIGINT AS b
+  FROM join_facts f JOIN declared d ON f.key = d.key
 ), slices AS (
-  SELECT f.key, c.b, ((f.id % c.b) + c.b) % c.b AS salt, count(*) AS rows
-  FROM join_facts f JOIN declared d ON f.key = d.key CROSS JOIN choices c
-  GROUP BY 1, 2, 3
+  SELECT key, b, ((id % b) + b) % b AS salt, count(*) AS rows
+  FROM tried GROUP BY 1, 2, 3
 ), fits AS (
   SELECT key, min(b) AS needed FROM (
     SELECT key, b, max(rows) AS largest FROM slices GROUP BY key, b
