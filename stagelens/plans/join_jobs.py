@@ -107,42 +107,50 @@ def join_mitigation_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_key_frequencies(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k most frequent fact keys with rows, share, dimension rows and joined rows."""
     fact, dim, _ = read_join_tables(spark, tables_dir)
     return keys.join_key_frequencies(fact, dim, k)
 
 
 def dimension_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension keys breaking one-row-per-key, orphan fact keys and stale hot keys."""
     fact, dim, salt_keys = read_join_tables(spark, tables_dir)
     return keys.dimension_key_audit(fact, dim, salt_keys)
 
 
 def salt_bucket_search(spark: SparkSession, tables_dir: str, partitions: int = 32) -> DataFrame:
+    """The smallest power-of-two salt bucket count per declared hot key."""
     fact, _, salt_keys = read_join_tables(spark, tables_dir)
     return keys.salt_bucket_search(fact, salt_keys, partitions)
 
 
 def salted_key_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per hot key and salt after salting, with each slice's share of its key."""
     fact, _, salt_keys = read_join_tables(spark, tables_dir)
     hot = joins.hot_key_buckets(salt_keys)
     return keys.salted_key_distribution(joins.salt_fact(fact, hot), hot)
 
 
 def approx_join_key_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact keys holding at least 1% of rows, found in one bounded-memory pass."""
     fact, _, _ = read_join_tables(spark, tables_dir)
     return keys.approx_heavy_hitters(fact, phi=0.01, eps=0.001)
 
 
 def approx_distinct_join_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct non-null keys and exact row counts of facts and dimensions."""
     fact, dim, _ = read_join_tables(spark, tables_dir)
     return keys.approx_distinct_keys({"join_facts": fact, "join_dims": dim})
 
 
 # -- experiment registry ---------------------------------------------------------------------
 def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry of experiment runs."""
     return spark.read.parquet(f"{tables_dir}/app_runs.parquet")
 
 
 def run_wall_time_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per normalised mode: runs, timed runs, mean and maximum wall time."""
     return runs.run_wall_time_by_mode(read_runs(spark, tables_dir))
 
 
@@ -155,4 +163,5 @@ def summarize_experiment_runs(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def compare_runs_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each mitigated run's figures beside its baseline's, one row per figure."""
     return runs.compare_runs_before_after(read_runs(spark, tables_dir), open_logs(spark, tables_dir))

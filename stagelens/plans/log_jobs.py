@@ -60,7 +60,9 @@ def open_logs(
     staged = output_path(spark, "staged-events-v2", input_fingerprint(spark, tables))
     try:
         spark.read.text(f"{staged}/_SUCCESS").collect()
-    except Exception:
+    except Exception as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
         return analysis.materialized(staged)
     return EventLogAnalysis(log_files, log_lines, thresholds, read_parsed(spark, staged))
 
@@ -176,43 +178,53 @@ def stage_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task count and exact 64-bit sums of shuffle, input, run time, GC and spill per chosen stage."""
     return profile.stage_totals(open_logs(spark, tables_dir).profile)
 
 
 def task_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, p95 (20 tasks or more), maximum and max-to-median task duration per chosen stage."""
     return profile.task_duration_stats(open_logs(spark, tables_dir).profile)
 
 
 def shuffle_byte_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest task's share of shuffle-read bytes per chosen stage, and against an even split."""
     return profile.shuffle_byte_imbalance(open_logs(spark, tables_dir).profile)
 
 
 def shuffle_record_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest task's share of shuffle-read records per chosen stage, and against an even split."""
     return profile.shuffle_record_imbalance(open_logs(spark, tables_dir).profile)
 
 
 def spill_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spilled bytes over input plus shuffle-read bytes per chosen stage."""
     return profile.spill_share(open_logs(spark, tables_dir).profile)
 
 
 def gc_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GC time over run time for each chosen stage, its slowest task and its worst task."""
     return profile.gc_shares(open_logs(spark, tables_dir).profile)
 
 
 def slowest_task_per_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest task of each chosen stage, the lowest task id winning ties."""
     return profile.slowest_task_per_stage(open_logs(spark, tables_dir).profile)
 
 
 def straggler_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each stage's slowest task also holds its most shuffle bytes and records."""
     return profile.straggler_alignment(open_logs(spark, tables_dir).profile)
 
 
 def heaviest_shuffle_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log, the stage of two or more tasks that read the most shuffle bytes."""
     a = open_logs(spark, tables_dir)
     return profile.heaviest_shuffle_stage(a.profile, a.chosen)
 
 
 def approx_task_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 task durations per chosen stage, in bounded memory."""
     a = open_logs(spark, tables_dir)
     return profile.approx_task_duration_quantiles(a.chosen_tasks).select(
         "event_log", "stage_id", "task_count", "p50_ms", "p95_ms", "p99_ms"
@@ -221,38 +233,47 @@ def approx_task_duration_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 # -- rules and reports ---------------------------------------------------------------------------
 def data_skew_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stages firing DATA_SKEW at default thresholds, with the signals that crossed."""
     return rules.data_skew_findings(open_logs(spark, tables_dir).profile)
 
 
 def spill_pressure_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stages firing SPILL_PRESSURE at default thresholds."""
     return rules.spill_pressure_findings(open_logs(spark, tables_dir).profile)
 
 
 def gc_pressure_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stages firing GC_PRESSURE at default thresholds."""
     return rules.gc_pressure_findings(open_logs(spark, tables_dir).profile)
 
 
 def ranked_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every finding at default thresholds, numbered within its stage by rank then code."""
     return open_logs(spark, tables_dir).ranked
 
 
 def findings_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every finding with its evidence map of rounded figures and thresholds."""
     return rules.findings_evidence(open_logs(spark, tables_dir).profile)
 
 
 def stage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every chosen stage with its findings and explanations, stages without findings included."""
     return open_logs(spark, tables_dir).stage_report()
 
 
 def log_findings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log: chosen and diagnosable stages, and stages firing each rule."""
     return open_logs(spark, tables_dir).log_findings_summary()
 
 
 def fleet_skew_leaderboard(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k most imbalanced stages firing DATA_SKEW across all logs."""
     return open_logs(spark, tables_dir).fleet_skew_leaderboard(k)
 
 
 def threshold_sensitivity_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stages flagged by each rule over a grid of threshold settings."""
     return open_logs(spark, tables_dir).threshold_sweep()
 
 
