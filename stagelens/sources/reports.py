@@ -1,7 +1,7 @@
 """JSON-lines reports: findings with evidence, and run summaries.
 
-Evidence maps are built with their keys in ascending order and ``to_json``
-keeps null values, so a report line can be diffed and parsed back exactly.
+Evidence maps are built with their keys in ascending order and null values
+are written as ``null`` (fields and map entries alike), so a report line can be diffed and parsed back exactly.
 Infinite ratios are written as the string ``"Infinity"``.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON object per row of ``df`` to the folder ``path``, replacing earlier output."""
-    df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode("overwrite").text(path)
+    as_json = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    df.select(as_json.alias("value")).write.mode("overwrite").text(path)
 
 
 def export_findings(found: DataFrame, path: str) -> DataFrame:

@@ -120,3 +120,16 @@ def test_fleet_export_replaces_only_covered_logs(spark, data_dir):
     # Logs that only the first run covered are still stored, untouched.
     stored = spark.read.parquet(output_path(spark, "fleet-tasks")).select("event_log").distinct().count()
     assert stored >= again.select("event_log").distinct().count()
+
+
+def test_json_report_keeps_null_fields(spark, tmp_path):
+    import json
+
+    from stagelens.sources.reports import write_json_lines
+
+    df = spark.createDataFrame(
+        [(1, None, {"a": None, "b": 1.5})], "run_id bigint, stage_id bigint, evidence map<string,double>"
+    )
+    write_json_lines(df, str(tmp_path / "r"))
+    line = spark.read.text(str(tmp_path / "r")).first().value
+    assert json.loads(line) == {"run_id": 1, "stage_id": None, "evidence": {"a": None, "b": 1.5}}
