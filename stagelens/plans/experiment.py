@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import time
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -85,6 +86,7 @@ def run_mode(
         settings, joined = PLAIN_SETTINGS, joins.salted_join(fact, dim, hot, "key", "id", partitions)
     else:
         raise ValueError(f"unknown mode {mode!r}")
+    started_at = datetime.now(timezone.utc)
     started = time.perf_counter()
     with scoped_settings(spark, settings), JobGroup(spark, group, f"hot-key join, {mode}"):
         write_table(joined.select(*RESULT_COLUMNS), path)
@@ -93,7 +95,63 @@ def run_mode(
     split = mode == "aqe" and any(n > partitions for n in tasks)
     if mode == "aqe" and not split:
         log.warning("adaptive join ran no stage with more than %d tasks: no partition was split", partitions)
-    return {"mode": mode, "seconds": seconds, "stage_tasks": tasks, "split": split, "group": group}
+    return {
+        "mode": mode,
+        "seconds": seconds,
+        "stage_tasks": tasks,
+        "split": split,
+        "group": group,
+        "started_at": started_at,
+    }
+
+
+def event_log_location(spark: SparkSession) -> str | None:
+    """Where this application's event log is written, or None when event logging is off.
+
+    The path follows Spark's naming: ``eventlog_v2_<app id>`` for rolling logs,
+    else ``<app id>`` with the codec suffix when the log is compressed.
+    """
+    conf = spark.sparkContext.getConf()
+    if conf.get("spark.eventLog.enabled", "false").lower() != "true":
+        return None
+    base = conf.get("spark.eventLog.dir", "file:/tmp/spark-events").rstrip("/")
+    app = spark.sparkContext.applicationId
+    if conf.get("spark.eventLog.rolling.enabled", "false").lower() == "true":
+        return f"{base}/eventlog_v2_{app}"
+    if conf.get("spark.eventLog.compress", "false").lower() == "true":
+        return f"{base}/{app}.{conf.get('spark.eventLog.compression.codec', 'zstd')}"
+    return f"{base}/{app}"
+
+
+RUNS_SCHEMA = (
+    "run_id bigint, experiment string, mode string, event_log string, started_at timestamp, "
+    "write_wall_time_seconds double, baseline_run_id bigint, job_group string"
+)
+
+
+def run_registry(spark: SparkSession, experiment: str, runs: list[dict]) -> DataFrame:
+    """The runs of one experiment shaped like ``app_runs`` (plus the job group of each mode).
+
+    Mitigated runs point at the baseline run; all modes share the
+    application's event log and are told apart in it by their job group.
+    """
+    log_path = event_log_location(spark)
+    first = time.time_ns()
+    ids = {r["mode"]: first + i for i, r in enumerate(runs)}
+    rows = [
+        Row(
+            run_id=ids[r["mode"]],
+            experiment=experiment,
+            mode=r["mode"],
+            event_log=log_path,
+            started_at=r["started_at"],
+            write_wall_time_seconds=float(r["seconds"]),
+            baseline_run_id=None if r["mode"] == "baseline" else ids.get("baseline"),
+            job_group=r["group"],
+        )
+        for r in runs
+    ]
+    return spark.createDataFrame(rows, RUNS_SCHEMA)
 
 
 def hot_key_join_experiment(
@@ -105,13 +163,14 @@ def hot_key_join_experiment(
 ) -> DataFrame:
     """Run all three modes, write each result under ``out_dir/<mode>``, and verify equal multisets.
 
-    Returns ``mode``, ``rows_written``, ``equal_to_baseline``; raises
-    :class:`MismatchError` after reporting when a mitigated result differs.
+    Also writes ``out_dir/runs``, a registry of the three runs shaped like
+    ``app_runs``.  Returns ``mode``, ``rows_written``, ``equal_to_baseline``;
+    raises :class:`MismatchError` after reporting when a mitigated result differs.
     """
     spark = fact.sparkSession
     hot = joins.hot_key_buckets(salt_keys)
-    for mode in MODES:
-        run_mode(mode, fact, dim, hot, f"{out_dir}/{mode}", partitions)
+    runs = [run_mode(mode, fact, dim, hot, f"{out_dir}/{mode}", partitions) for mode in MODES]
+    write_table(run_registry(spark, "hot-key-join", runs), f"{out_dir}/runs")
     baseline = read_table(spark, f"{out_dir}/baseline", RESULT_COLUMNS)
     rows = []
     for mode in MODES:

@@ -180,3 +180,14 @@ def test_generated_tables_have_the_documented_shape(spark):
     hot = spark.createDataFrame([(0, 16)], "key bigint, buckets int")
     assert joins.replicate_dim(dim, joins.hot_key_buckets(hot)).count() == 10_015
     assert joins.salted_join(fact, dim, joins.hot_key_buckets(hot)).count() == 100_000
+
+
+def test_experiment_registers_its_runs(spark, tables, tmp_path):
+    fact, dim, salt, *_ = tables
+    report = experiment.hot_key_join_experiment(fact, dim, salt, str(tmp_path / "exp"))
+    assert {r.mode: r.equal_to_baseline for r in report.collect()} == {"baseline": True, "aqe": True, "salted": True}
+    runs = {r.mode: r for r in spark.read.parquet(str(tmp_path / "exp" / "runs")).collect()}
+    assert set(runs) == {"baseline", "aqe", "salted"}
+    assert runs["aqe"].baseline_run_id == runs["baseline"].run_id
+    assert runs["salted"].baseline_run_id == runs["baseline"].run_id
+    assert runs["baseline"].baseline_run_id is None and runs["baseline"].write_wall_time_seconds > 0
