@@ -58,7 +58,14 @@ def shared_folder(spark: SparkSession) -> str:
     Tables written there survive the loss of any executor, which is why the
     package stages intermediate results and outputs under it.
     """
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The configured root stays the same across applications, so stores and stream checkpoints
+    # written under it are found again by the next run; the context's own checkpoint folder
+    # (a fresh subfolder per application) is only the fallback.
+    folder = (
+        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
