@@ -1,6 +1,7 @@
 """Reading real log files: plain, gzip and zstd files and rolling directories give the same analysis."""
 
 import gzip
+import json
 import tempfile
 from pathlib import Path
 
@@ -57,3 +58,21 @@ def test_table_roundtrip_overwrites(spark):
     back = read_table(spark, path, ["id", "k"])
     assert back.columns == ["id", "k"] and back.count() == 2
     assert "ReadSchema: struct<id:bigint,k:string>" in plan_text(back)
+
+
+def test_line_numbers_survive_files_split_across_tasks(spark):
+    from stagelens.session import scoped_settings
+
+    root = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # A made-up plain log long enough to be read in many splits.
+    lines = [json.dumps({"Event": "Filler", "n": i, "pad": "x" * (i % 50)}) for i in range(5000)]
+    (root / "big-app").write_text("\n".join(lines) + "\n")
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "0"}):
+        assert spark.read.text(str(root / "big-app")).rdd.getNumPartitions() > 4
+        _, log_lines = logs.read_log_folder(spark, str(root))
+        rows = log_lines.collect()
+    assert len(rows) == len(lines)
+    by_number = {r.line_number: r.line for r in rows}
+    assert sorted(by_number) == list(range(1, len(lines) + 1))
+    assert all(json.loads(by_number[i + 1])["n"] == i for i in range(len(lines)))
+
