@@ -165,11 +165,12 @@ def _recompute(spark, log_files, current, generations, changed, store) -> None:
     """Rebuild the changed logs' tasks and stage attempts from their stored parsed rows."""
     keys = changed.select(log_key(F.col("event_log")).alias(PARTITION))
     stored = spark.read.parquet(f"{store}/parsed").join(keys, PARTITION, "left_semi")
-    newest = Window.partitionBy("path", "line_number").orderBy(F.desc("run"))
+    # The newest copy of each line; max_by collapses copies before the shuffle.
     rows = (
         stored.join(generations, ["path", "gen"])
-        .withColumn("_copy", F.row_number().over(newest))
-        .filter(F.col("_copy") == 1)
+        .groupBy("path", "line_number")
+        .agg(F.max_by(F.struct("bad", "kind", "event"), "run").alias("newest"))
+        .select("path", "line_number", "newest.*")
     )
     catalog = logs.file_catalog(log_files).join(changed, "event_log", "left_semi")
     before = (

@@ -107,13 +107,14 @@ class LogStream:
             F.coalesce(F.sum(F.coalesce("lines", F.lit(0))).over(before), F.lit(0)).alias("offset"),
         )
         # A line seen in several epochs (a replay, or a cut line written again in full) counts once,
-        # as its newest copy.
-        newest = Window.partitionBy("path", "line_number").orderBy(F.desc("epoch"))
+        # as its newest copy; max_by collapses copies before the shuffle, however many there are.
+        newest = F.max_by(F.struct("bad", "kind", "event"), "epoch").alias("newest")
         parsed = (
             spark.read.parquet(self.output("staged_events"))
             .filter(F.col(PARTITION).isin(touched))
-            .withColumn("_copy", F.row_number().over(newest))
-            .filter(F.col("_copy") == 1)
+            .groupBy("event_log", "path", "line_number")
+            .agg(newest)
+            .select("event_log", "path", "line_number", "newest.*")
             .join(offsets, "path")
             .select(
                 "event_log",
