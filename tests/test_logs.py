@@ -227,3 +227,17 @@ def test_stage_summaries_nest_tasks_in_id_order(spark, odd):
     counts = {(r.event_log, r.stage_id): len(r.tasks) for r in rows}
     chosen = {(r.event_log, r.stage_id): r.task_count for r in a.chosen.collect()}
     assert counts == chosen
+
+
+def test_log_catalog_flags(spark, odd):
+    a = EventLogAnalysis(odd[0], odd[1])
+    rows = {r.event_log: r for r in a.log_catalog().collect()}
+    rolling = rows["/logs/a/eventlog_v2_app-1"]
+    assert (rolling.layout, rolling.segments, rolling.codec, rolling.in_progress, rolling.accepted) == (
+        "rolling", 2, "plain", False, True)
+    assert rolling.lines == 33 + 3
+    assert rows["/logs/b/app-5.inprogress"].in_progress and rows["/logs/b/app-5.inprogress"].accepted
+    assert not rows["/logs/c/app-6"].accepted
+    empty = rows["/logs/a/eventlog_v2_app-2"]
+    assert (empty.segments, empty.codec, empty.accepted) == (0, None, False)
+    assert rows["/logs/a/eventlog_v2_app-4"].codec == "snappy"
