@@ -191,3 +191,16 @@ def test_experiment_registers_its_runs(spark, tables, tmp_path):
     assert runs["aqe"].baseline_run_id == runs["baseline"].run_id
     assert runs["salted"].baseline_run_id == runs["baseline"].run_id
     assert runs["baseline"].baseline_run_id is None and runs["baseline"].write_wall_time_seconds > 0
+
+
+def test_mitigation_timing_reports_each_mode(spark, data_dir, tmp_path):
+    base = data_dir / "sf0.01"
+    fact = spark.read.parquet(str(base / "join_facts.parquet"))
+    dim = spark.read.parquet(str(base / "join_dims.parquet"))
+    salt = spark.read.parquet(str(base / "salt_keys.parquet"))
+    rows = {r.mode: r for r in experiment.join_mitigation_timing(fact, dim, salt, str(tmp_path / "t")).collect()}
+    assert set(rows) == {"baseline", "aqe", "salted"}
+    assert all(r.wall_seconds > 0 and r.speedup_vs_baseline > 0 for r in rows.values())
+    assert rows["baseline"].speedup_vs_baseline == pytest.approx(1.0)
+    # The adaptive join split the hot partition, so one of its stages ran more than 32 tasks.
+    assert rows["aqe"].max_stage_tasks > 32
