@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -56,7 +58,9 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Tables written there survive the loss of any executor, which is why the
-    package stages intermediate results and outputs under it.
+    package stages intermediate results and outputs under it.  A session that
+    runs in one process and names no folder gets a temporary one; on a cluster
+    the setting is required.
     """
     # The configured root stays the same across applications, so stores and stream checkpoints
     # written under it are found again by the next run; the context's own checkpoint folder
@@ -67,9 +71,12 @@ def shared_folder(spark: SparkSession) -> str:
         or spark.sparkContext.getCheckpointDir()
     )
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        folder = tempfile.mkdtemp(prefix="stagelens-")
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
