@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagelens.llm.staging import lookup, staged
+from stagelens.llm.staging import lookup, staged, without_ids
 
 # Runs of ASCII white space, but for single spaces, which stay as they are.
 WHITE_SPACE = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
@@ -67,5 +67,5 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without the rows that equal a row with a smaller id; all columns are kept."""
-    dropped = mark_copies(docs, id_column, text_column).where("not kept").select(F.col(id_column).alias("_dropped"))
-    return docs.join(dropped.distinct(), F.col(id_column).eqNullSafe(F.col("_dropped")), "left_anti")
+    marked = mark_copies(docs, id_column, text_column)
+    return without_ids(docs, marked.where("not kept").select(id_column), id_column)

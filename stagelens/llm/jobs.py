@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagelens.llm import exact_dedup, simhash
+from stagelens.llm import exact_dedup, language_id, sentence_pieces, simhash, source_mix
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,3 +26,50 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal and the smallest document it is linked to."""
     groups = simhash.near_copy_groups(read_table(spark, tables_dir, "documents"), shingle_words=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _remainder(count: int) -> Column:
+    """The group of a document when ids are dealt into ``count`` groups by their checksum."""
+    return F.crc32(F.col("doc_id").cast("string")) % count
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's predicted language and score; a fifth of the documents is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
+    model = spark.sparkContext.broadcast(language_id.learn_languages(docs.where(~held_out)))
+    found = docs.select(
+        "doc_id", held_out.alias("held_out"), language_id.language_of(F.col("text"), model).alias("found")
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def read_model(spark: SparkSession, path: str | None = None) -> Broadcast[bytes]:
+    """Broadcast a SentencePiece model file; ``TOKENIZER_DIR`` names the default one's folder."""
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return spark.sparkContext.broadcast(file.read_bytes())
+
+
+def encoded_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
+    model = read_model(spark, model_path)
+    docs = read_table(spark, tables_dir, "documents")
+    encoded = docs.select("doc_id", sentence_pieces.encode(F.col("text"), model).alias("ids"))
+    decoded = encoded.withColumn("decoded", sentence_pieces.decode(F.col("ids"), model))
+    return piece_digests(decoded)
+
+
+def piece_digests(decoded: DataFrame) -> DataFrame:
+    """Replace ``ids`` and ``decoded`` by the number of ids and SHA-256 digests of both."""
+    return decoded.select(
+        *(c for c in decoded.columns if c not in ("ids", "decoded")),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's words, its source's words and target, and the words that the mix takes of it."""
+    documents, mix = source_mix.mix_sources(read_table(spark, tables_dir, "documents"))
+    return source_mix.words_taken(documents, mix).select("doc_id", "size", "source_size", "target", "taken", "source")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelens.llm.components import connected_components
-from stagelens.llm.staging import lookup, staged
+from stagelens.llm.staging import lookup, staged, without_ids
 
 HASH_SEED = 42
 MAX_DISTANCE = 2
@@ -120,3 +120,12 @@ def near_copy_groups(
     named = lookup(labelled, smallest, "label", "fingerprints", distinct.count())
     found = lookup(rows, named.select("fingerprint", "component_id", "documents"), "fingerprint", "documents", rows.count())
     return found.select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """``docs`` with only the smallest id of each group of near copies; all columns are kept."""
+    groups = near_copy_groups(docs, shingle_words, id_column, text_column)
+    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
+    return without_ids(docs, dropped, id_column)

@@ -46,3 +46,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, size: str, total: int) -
         .join(rest, [key, "_slot"], "left")
         .select(*rows.columns, *(found[c].alias(c) for c in values))
     )
+
+
+def without_ids(rows: DataFrame, dropped: DataFrame, id_column: str) -> DataFrame:
+    """``rows`` but for those whose id, null included, is in the only column of ``dropped``."""
+    ids = dropped.toDF("_dropped").distinct()
+    return rows.join(ids, F.col(id_column).eqNullSafe(F.col("_dropped")), "left_anti")
