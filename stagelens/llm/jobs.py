@@ -9,11 +9,24 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagelens.llm import exact_dedup, language_id, sentence_pieces, simhash, source_mix
+from stagelens.llm import (
+    exact_dedup,
+    language_id,
+    licence_scan,
+    main_text,
+    personal_data,
+    sentence_pieces,
+    simhash,
+    source_mix,
+    top_products,
+    toxicity,
+)
+from stagelens.llm.staging import use_text_batches
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of the folder."""
+    """The table ``name`` of the folder, for jobs on texts."""
+    use_text_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -73,3 +86,55 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's words, its source's words and target, and the words that the mix takes of it."""
     documents, mix = source_mix.mix_sources(read_table(spark, tables_dir, "documents"))
     return source_mix.words_taken(documents, mix).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def toxic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score; a quarter of the documents is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    model = spark.sparkContext.broadcast(toxicity.learn_toxicity(docs, labels))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
+
+
+def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    pages = read_table(spark, tables_dir, "pages")
+    texts = pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others, in steps of 1/1024."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", top_products.quantised(F.col("embedding"), 1024).alias("vector")
+    )
+    return top_products.top_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def _written(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    parts = F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string")))
+    return F.array_join(parts, ",")
+
+
+def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's e-mail and IP addresses, card and phone numbers, as counts and positions."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = spark.sparkContext.broadcast(personal_data.learn_spans(docs))
+    found = docs.select("doc_id", personal_data.spans_of(F.col("text"), model).alias("found"))
+    certain = F.filter("found", lambda s: s.certain)
+    kinds = F.transform(certain, lambda s: s.kind)
+    counts = (
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    )
+    return found.select(
+        "doc_id", *counts, F.sha2(_written(certain), 256).alias("base_sha256"), _written(F.col("found")).alias("spans")
+    )
+
+
+def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document with the licence that its whole text is, and the licences that its lines name."""
+    return licence_scan.scan_licences(read_table(spark, tables_dir, "documents"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelens.session import output_path
@@ -13,6 +13,15 @@ from stagelens.session import output_path
 # frequent keys than this and the list of them can always be broadcast.
 FREQUENT_KEYS = 1000
 
+# Rows that Spark hands to Python code at once. Whole texts are large, so the default would take
+# hundreds of megabytes in each worker.
+TEXTS_PER_BATCH = 1000
+
+
+def use_text_batches(spark: SparkSession) -> None:
+    """Make the session hand texts to Python code in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the shared folder and read it back.
