@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stagelens.llm import exact_dedup, language_id, sentence_pieces, simhash, source_mix
 from stagelens.llm.jobs import read_model, read_table
-from stagelens.llm.staging import staged
+from stagelens.llm.staging import staged, use_text_batches
 
 # Natural text shares far more of its n-grams with its language than this.
 LEAST_LANGUAGE_SCORE = 0.2
@@ -23,6 +23,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text in a known language; set ``lang`` where it is missing."""
+    use_text_batches(spark)
     model = spark.sparkContext.broadcast(language_id.learn_languages(docs))
     found = docs.withColumn("_found", language_id.language_of(F.col("text"), model))
     known = (F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
@@ -36,6 +37,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose three-word SimHash fingerprints are linked by two bits at most."""
+    use_text_batches(spark)
     return simhash.drop_near_copies(docs, shingle_words=3)
 
 
@@ -46,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text as ids, and check that they decode to the text again."""
+    use_text_batches(spark)
     model = read_model(spark)
     encoded = docs.select("doc_id", "lang", "source", "text", sentence_pieces.encode(F.col("text"), model).alias("ids"))
     restored = sentence_pieces.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))

@@ -8,7 +8,7 @@ import numpy as np
 
 # Characters held in arrays at once. Longer texts are cut at this length, so that memory stays
 # bounded; only the n-grams across a cut change.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 
 _SPACE = 32
 # ASCII codes with everything but letters turned into a space.

@@ -19,8 +19,8 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 # What follows a space: more spaces, then a word. No vocabulary piece reaches across a word's end.
 UNIT = re.compile(" ( *[^ ]*)")
-CHARACTERS_AT_ONCE = 1 << 20
-WORDS_KEPT = 300_000
+CHARACTERS_AT_ONCE = 1 << 19
+WORDS_KEPT = 150_000
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -65,7 +65,7 @@ class PieceVocabulary:
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("the vocabulary has pieces that reach across words")
         self._read_pairs([processor.get_score(i) for i in range(self.size)])
-        self._forget()
+        self.forget()
 
     def _read_pairs(self, scores: list[float]) -> None:
         """Tables of all pairs of pieces that merge, with the rank of each merge."""
@@ -92,7 +92,7 @@ class PieceVocabulary:
             if len(piece) == 1:
                 self.characters[ord(piece)] = i
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Start the memory of encoded words anew, with the end mark as its first entry."""
         self._words = _Words({None: 0})
         self._ids = np.array([self.end], dtype=np.int32)
@@ -158,7 +158,7 @@ class PieceVocabulary:
 
     def _encode_some(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > WORDS_KEPT:
-            self._forget()
+            self.forget()
         units = [[*(_units(text) if text else ()), None] for text in texts]
         counts = [len(own) for own in units]
         known = len(self._words)
@@ -229,6 +229,7 @@ def encode(text: Column, model: Broadcast[bytes]) -> Column:
         vocabulary = _vocabulary(model.value)
         for texts in batches:
             yield vocabulary.encode(texts.to_pylist())
+        vocabulary.forget()
 
     return encoded(text)
 
