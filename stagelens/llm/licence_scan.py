@@ -44,7 +44,7 @@ def canonical_lines(text: Column) -> Column:
     words = F.regexp_replace(F.array_join(lines, "\n"), NOT_A_WORD, " ")
     for spelling, same in EQUIVALENT.items():
         words = F.replace(words, F.lit(spelling), F.lit(same))
-    return F.filter(F.transform(F.split(words, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def _digest(lines: Column) -> Column:

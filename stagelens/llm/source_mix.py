@@ -198,7 +198,8 @@ def mix_sources(
     documents = lookup(sized, by_key, "source_key", "source_documents", sized.count()).drop("source_key", "source_documents")
     parts = pack_blocks(documents.select("row", "doc_id", "text_hash", "number", "size"), block_words)
     drawn = draw_blocks(targets, block_words, shard_blocks, seed)
-    mix = drawn.join(parts, ["number", "block"]).drop("number", "block")
+    # The size of what Python code returns is unknown to Spark, which must not broadcast it.
+    mix = drawn.hint("merge").join(parts, ["number", "block"]).drop("number", "block")
     return documents, mix
 
 
