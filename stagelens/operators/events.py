@@ -85,17 +85,18 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     null) and ``event`` (the decoded fields, kept only for those kinds).
     Blank lines are dropped: they are never bad and carry nothing.
     """
-    line = F.col("line")
-    parsed = lines.filter(~is_blank(line)).select(
+    line = F.regexp_replace("line", r"(?U)^\s+|\s+$", "")
+    # Read as a list, a line with anything after its object is an error or gives several events.
+    events = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(EVENT_SCHEMA), JSON_OPTIONS)
+    parsed = lines.filter(~is_blank(F.col("line"))).select(
         "event_log",
         "line_number",
         *keep,
-        F.from_json(line, EVENT_SCHEMA, JSON_OPTIONS).alias("event"),
-        line.rlike(r"^\s*\{").alias("opens"),
-        line.rlike(r"\}\s*$").alias("closes"),
+        events.alias("events"),
+        (line.startswith("{") & line.endswith("}")).alias("enclosed"),
     )
-    event = F.col("event")
-    good = F.col("opens") & F.col("closes") & event[CORRUPT_FIELD].isNull()
+    event = F.get("events", F.lit(0))
+    good = F.col("enclosed") & F.coalesce(F.size("events") == 1, F.lit(False)) & event[CORRUPT_FIELD].isNull()
     kind = F.when(good & event["Event"].isin(*USED_KINDS), event["Event"])
     return parsed.select(
         "event_log",

@@ -57,7 +57,7 @@ def open_logs(
     log_files, log_lines = read_log_tables(spark, tables_dir)
     analysis = EventLogAnalysis(log_files, log_lines, thresholds)
     tables = [f"{tables_dir}/log_files.parquet", f"{tables_dir}/log_lines.parquet"]
-    staged = output_path(spark, "staged-events-v2", input_fingerprint(spark, tables))
+    staged = output_path(spark, "staged-events-v3", input_fingerprint(spark, tables))
     try:
         spark.read.text(f"{staged}/_SUCCESS").collect()
     except Exception as error:
