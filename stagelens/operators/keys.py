@@ -6,9 +6,8 @@ becomes one counter per task before anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,62 +169,22 @@ def approx_distinct_keys(tables: dict[str, DataFrame], key: str = "key", rsd: fl
     return result
 
 
-def _misra_gries(counters: int):
-    """A per-partition Misra-Gries summary of keys with at most ``counters`` counters.
-
-    Each Arrow batch is counted with pandas, merged into the running summary,
-    and cut back to ``counters`` entries by subtracting the (counters+1)-th
-    largest count.  Estimates never exceed the true count and fall short by at
-    most ``rows / (counters + 1)``.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            keys = batch["key"].dropna()
-            rows += len(keys)
-            if keys.empty:
-                continue
-            summary = summary.add(keys.astype("int64").value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame(
-            {
-                "key": summary.index.astype("int64"),
-                "est_rows": summary.to_numpy(dtype="int64"),
-                "part_rows": 0,
-            }
-        )
-        yield pd.DataFrame({"key": [None], "est_rows": [0], "part_rows": [rows]}).astype(
-            {"key": "Int64", "est_rows": "int64", "part_rows": "int64"}
-        )
-
-    return summarize
-
-
 def approx_heavy_hitters(
     fact: DataFrame, phi: float = 0.01, eps: float = 0.001, key: str = "key"
 ) -> DataFrame:
     """Keys holding at least ``phi`` of the non-null rows, found in one bounded-memory pass.
 
-    Each task keeps a Misra-Gries summary of ``ceil(1/eps)`` counters; the
-    summaries of all tasks are summed per key (a summed summary still falls
-    short by at most ``eps * N``).  Reporting keys with an estimate of at
-    least ``(phi - eps) * N`` returns every key with ``phi * N`` rows or more,
-    and none with fewer than ``(phi - eps) * N``.
+    Spark's frequent-items sketch overstates a count by at most 3.5 / tracked
+    items of all rows, so it tracks ``ceil(4 / eps)``.  Reporting estimates of
+    at least ``phi * N`` returns every key with that many rows, and none with
+    fewer than ``(phi - eps) * N``.
     """
-    import math
-
-    counters = math.ceil(1 / eps)
-    summaries = fact.select(F.col(key).alias("key")).mapInPandas(
-        _misra_gries(counters), "key bigint, est_rows bigint, part_rows bigint"
+    tracked = math.ceil(4 / eps)
+    found = fact.where(F.col(key).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(key), F.lit(math.ceil(1 / (phi - eps))), F.lit(tracked)).alias("top"), F.count("*").alias("n")
     )
-    totals = summaries.groupBy("key").agg(
-        F.sum("est_rows").alias("est_rows"), F.sum("part_rows").alias("part_rows")
+    return (
+        found.select("n", F.inline("top"))
+        .where(F.col("count") >= phi * F.col("n"))
+        .select(F.col("item").alias(key), F.col("count").alias("est_rows"))
     )
-    n = totals.select(F.sum("part_rows")).scalar()
-    return totals.filter(
-        F.col("key").isNotNull() & (F.col("est_rows") >= F.lit(phi - eps) * n)
-    ).select(F.col("key").alias(key), "est_rows")
