@@ -220,10 +220,15 @@ def mixed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
     text = F.col(text_column)
     same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
-    words = F.regexp_extract_all(text, F.lit(WORD_AND_SPACE), F.lit(0))
-    pieces = F.transform("_taken.parts", lambda part: F.array_join(F.slice(words, part.first_word + 1, part.words), ""))
+
+    def passage(words: Column) -> Column:
+        parts = F.transform("_taken.parts", lambda part: F.array_join(F.slice(words, part.first_word + 1, part.words), ""))
+        return F.array_join(parts, "")
+
+    # As the one element of an array, the words are split once and not again for each part.
+    words = F.array(F.regexp_extract_all(text, F.lit(WORD_AND_SPACE), F.lit(0)))
     whole = F.col("_taken.words") == F.col("_taken.size")
-    taken = F.when(whole, text).otherwise(F.array_join(pieces, ""))
+    taken = F.when(whole, text).otherwise(F.transform(words, passage)[0])
     return docs.join(passages, same).withColumn(text_column, taken).select(*docs.columns)
 
 
