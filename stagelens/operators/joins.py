@@ -9,21 +9,33 @@ keys, and only after its size has been checked.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagelens.functions.columns import spread_thin_input
-
 log = logging.getLogger(__name__)
 
 DEFAULT_PARTITIONS = 32
 DEFAULT_BUCKETS = 16
 # A hot-key list longer than this is joined with a shuffle instead of being broadcast.
 MAX_BROADCAST_HOT_KEYS = 100_000
-# Skew threshold of the adaptive join for large tables (1 MB).
-SKEW_THRESHOLD_BYTES = 1024 * 1024
-SKEW_FACTOR = 2.0
+
+
+@dataclass(frozen=True)
+class SkewSplit:
+    """When and how finely adaptive execution splits a skewed join partition.
+
+    ``map_tasks`` first deals the fact over so many tasks.  Spark splits a
+    partition between the outputs of map tasks, so a table that is read as one
+    split needs it; larger ones do not.
+    """
+
+    factor: float = 2.0
+    threshold_bytes: int = 1 << 20
+    advisory_bytes: int = 1 << 20
+    map_tasks: int | None = None
 
 
 def merge_join(
@@ -39,19 +51,14 @@ def merge_join(
     return left.join(right.hint("merge"), on, "inner")
 
 
-def adaptive_skew_settings(
-    partitions: int = DEFAULT_PARTITIONS,
-    skew_threshold_bytes: int = SKEW_THRESHOLD_BYTES,
-    advisory_bytes: int = SKEW_THRESHOLD_BYTES,
-    factor: float = SKEW_FACTOR,
-) -> dict[str, str]:
+def adaptive_skew_settings(partitions: int = DEFAULT_PARTITIONS, split: SkewSplit = SkewSplit()) -> dict[str, str]:
     """Settings that let adaptive execution split skewed join partitions, with broadcasting off."""
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": str(factor),
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(int(skew_threshold_bytes)),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(advisory_bytes)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": str(split.factor),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(split.threshold_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split.advisory_bytes),
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -59,38 +66,31 @@ def adaptive_skew_settings(
     }
 
 
-def adaptive_join(fact: DataFrame, dim: DataFrame, on: str = "key") -> DataFrame:
+def adaptive_join(fact: DataFrame, dim: DataFrame, on: str = "key", split: SkewSplit = SkewSplit()) -> DataFrame:
     """Inner equi-join left to adaptive execution's skew split.
 
     There is deliberately no ``repartition`` on the key: an explicit
     repartition fixes the partitioning and keeps the skewed partition whole.
     Run the action inside ``scoped_settings(spark, adaptive_skew_settings(...))``.
     """
-    return fact.join(dim.hint("merge"), on, "inner")
+    spread = fact.repartition(split.map_tasks) if split.map_tasks else fact
+    return spread.join(dim.hint("merge"), on, "inner")
 
 
-def spread_single_split(df: DataFrame) -> DataFrame:
-    """Give a thinly split input several map tasks.
+def match_hot_keys(rows: DataFrame, hot: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to the list of ``hot`` keys (``how``: left or left_semi) without gathering a hot key.
 
-    Adaptive execution splits a skewed partition along map-output boundaries,
-    so an input read as one split (a small single file) can never be split.
-    Large inputs already have many splits and pass through unchanged.
+    A list of at most ``MAX_BROADCAST_HOT_KEYS`` keys is broadcast.  A longer
+    one is copied into ``DEFAULT_BUCKETS`` slots and shuffled on key and slot,
+    with the rows dealt over the slots by their hash.
     """
-    return spread_thin_input(df)
-
-
-def fair_share_bytes(rows: int, columns: int, partitions: int) -> int:
-    """Bytes per partition of ``rows`` rows of ``columns`` 64-bit columns spread over ``partitions``."""
-    return max(1024, (rows * 8 * (columns + 1)) // max(1, partitions))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged (shuffled)."""
-    rows = df.count()
-    if rows <= max_rows:
-        return F.broadcast(df)
-    log.warning("hot-key list has %d rows (> %d); joining it with a shuffle", rows, max_rows)
-    return df
+    count = hot.count()
+    if count <= MAX_BROADCAST_HOT_KEYS:
+        return rows.join(F.broadcast(hot), key, how)
+    log.warning("hot-key list has %d rows (> %d); joining it with a shuffle", count, MAX_BROADCAST_HOT_KEYS)
+    copies = hot.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(DEFAULT_BUCKETS - 1))))
+    slot = F.pmod(F.xxhash64(*rows.columns), F.lit(DEFAULT_BUCKETS)).cast("int")
+    return rows.withColumn("_slot", slot).join(copies, [key, "_slot"], how).drop("_slot")
 
 
 def hot_key_buckets(
@@ -119,11 +119,10 @@ def salt_fact(
     ``hot`` comes from :func:`hot_key_buckets`.  The salt depends only on the
     row, so a retried task salts it the same way.
     """
-    hot_list = bounded_broadcast(hot, MAX_BROADCAST_HOT_KEYS)
     salt = F.when(
         F.col("_buckets").isNotNull(), F.pmod(_salt_source(fact, salt_by), F.col("_buckets"))
     ).otherwise(F.lit(0)).cast("bigint")
-    return fact.join(hot_list, key, "left").select(*fact.columns, salt.alias("salt"))
+    return match_hot_keys(fact, hot, key).select(*fact.columns, salt.alias("salt"))
 
 
 def replicate_dim(dim: DataFrame, hot: DataFrame, key: str = "key") -> DataFrame:
@@ -132,12 +131,11 @@ def replicate_dim(dim: DataFrame, hot: DataFrame, key: str = "key") -> DataFrame
     One pass with ``explode(sequence(...))`` replaces the filter, cross join
     and union of the textbook rewrite.
     """
-    hot_list = bounded_broadcast(hot, MAX_BROADCAST_HOT_KEYS)
     salts = F.when(
         F.col("_buckets").isNotNull(),
         F.sequence(F.lit(0).cast("bigint"), (F.col("_buckets") - 1).cast("bigint")),
     ).otherwise(F.array(F.lit(0).cast("bigint")))
-    return dim.join(hot_list, key, "left").select(*dim.columns, F.explode(salts).alias("salt"))
+    return match_hot_keys(dim, hot, key).select(*dim.columns, F.explode(salts).alias("salt"))
 
 
 def salted_join(
@@ -183,30 +181,3 @@ def stage_task_counts(spark: SparkSession, job_group: str) -> list[int]:
             if stage is not None:
                 counts.append(stage.numTasks)
     return counts
-
-
-
-def skewed_tables(
-    spark: SparkSession,
-    rows: int = 1_000_000,
-    hot_rows: int = 800_000,
-    dim_rows: int = 100_000,
-    value_mod: int = 17,
-) -> tuple[DataFrame, DataFrame]:
-    """A fact and a dimension with one hot key, generated in parallel by ``spark.range``.
-
-    Fact: ``id`` in ``[0, rows)``, ``key`` 0 for the first ``hot_rows`` ids and
-    ``id mod dim_rows`` after (so ids that are multiples of ``dim_rows`` add to
-    key 0 as well), ``value = id mod value_mod``.  Dimension: one row per key
-    in ``[0, dim_rows)`` with ``dim_value = key``.  Useful to reproduce a
-    skewed join at any size, for instance before and after a mitigation.
-    """
-    fact = spark.range(rows).select(
-        F.col("id"),
-        F.when(F.col("id") < hot_rows, F.lit(0).cast("bigint"))
-        .otherwise(F.col("id") % dim_rows)
-        .alias("key"),
-        (F.col("id") % value_mod).alias("value"),
-    )
-    dim = spark.range(dim_rows).select(F.col("id").alias("key"), F.col("id").alias("dim_value"))
-    return fact, dim

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagelens.operators.joins import MAX_BROADCAST_HOT_KEYS, bounded_broadcast
+from stagelens.operators.joins import match_hot_keys
 
 # Powers of two tried by the salt-bucket search, 1 through 1024.
 BUCKET_CHOICES = tuple(2**i for i in range(11))
@@ -77,9 +77,7 @@ def dimension_key_audit(
         dim_counts.filter(F.col(key).isNotNull()).select(key), key, "left_anti"
     ).select(F.lit("orphan_fact_key").alias("issue"), F.col(key).alias("key"), "rows")
     declared = salt_keys.select(key).filter(F.col(key).isNotNull()).distinct()
-    used = fact.select(key).join(
-        bounded_broadcast(declared, MAX_BROADCAST_HOT_KEYS), key, "left_semi"
-    ).distinct()
+    used = declared.join(fact.select(key).distinct(), key, "left_semi")
     unused = declared.join(used, key, "left_anti").select(
         F.lit("unused_salt_key").alias("issue"),
         F.col(key).alias("key"),
@@ -91,7 +89,7 @@ def dimension_key_audit(
 def salted_key_distribution(salted_fact: DataFrame, hot: DataFrame, key: str = "key") -> DataFrame:
     """Rows per hot key and salt after salting, and each slice's share of its key's rows."""
     counts = (
-        salted_fact.join(bounded_broadcast(hot.select(key), MAX_BROADCAST_HOT_KEYS), key, "left_semi")
+        match_hot_keys(salted_fact, hot.select(key), key, "left_semi")
         .groupBy(key, "salt")
         .agg(F.count("*").alias("rows"))
     )
@@ -126,7 +124,7 @@ def salt_bucket_search(
     )
     top = max(BUCKET_CHOICES)
     residues = (
-        fact.join(bounded_broadcast(declared.select(key), MAX_BROADCAST_HOT_KEYS), key, "left_semi")
+        match_hot_keys(fact, declared.select(key), key, "left_semi")
         .groupBy(key, F.pmod(F.col(salt_by), F.lit(top)).alias("r"))
         .agg(F.count("*").alias("rows"))
     )

@@ -127,8 +127,12 @@ FLEET_TASK_SCHEMA = T.StructType(
 )
 
 
-def export_fleet_tasks(chosen_tasks: DataFrame, path: str) -> DataFrame:
-    """Write chosen-attempt tasks partitioned by log, replacing only the logs being written.
+def export_fleet_tasks(chosen_tasks: DataFrame, covered: DataFrame, path: str) -> DataFrame:
+    """Write chosen-attempt tasks partitioned by log, replacing only the ``covered`` logs.
+
+    A covered log without tasks, as when it turned corrupt, keeps none of its
+    earlier rows: each covered log gets one row without a stage, which marks
+    its partition as rewritten and is left out when the table is read back.
 
     Rows are range-partitioned on (log, stage, task index): every writer gets
     an even share even when one log holds most tasks, and each log lands in a
@@ -136,12 +140,12 @@ def export_fleet_tasks(chosen_tasks: DataFrame, path: str) -> DataFrame:
     skip to one stage while the partition folder skips to one log.  Returns
     the table read back.
     """
-    ordered = chosen_tasks.select(
-        *[f.name for f in FLEET_TASK_SCHEMA.fields]
-    ).repartitionByRange("event_log", "stage_id", "task_index").sortWithinPartitions(
+    tasks = chosen_tasks.select(*FLEET_TASK_SCHEMA.fieldNames())
+    marked = tasks.unionByName(covered.select("event_log").distinct(), allowMissingColumns=True)
+    ordered = marked.repartitionByRange("event_log", "stage_id", "task_index").sortWithinPartitions(
         "event_log", "stage_id", "task_index"
     )
     write_partitions(ordered, path, ["event_log"])
     stored = chosen_tasks.sparkSession.read.schema(FLEET_TASK_SCHEMA).parquet(path)
     # Other logs' partitions stay as earlier runs left them; return the logs this run covered.
-    return stored.join(chosen_tasks.select("event_log").distinct(), "event_log", "left_semi")
+    return stored.where(F.col("stage_id").isNotNull()).join(covered, "event_log", "left_semi")

@@ -51,21 +51,6 @@ class JobGroup:
         self.sc.setLocalProperty("spark.job.description", self.saved[1])
 
 
-def adaptive_settings_for(fact: DataFrame, partitions: int) -> dict[str, str]:
-    """Adaptive skew settings sized to the fact table.
-
-    The advisory size is the fact's fair share per partition, and the skew
-    threshold is that share capped at 1 MB, so large tables are judged by
-    the usual 1 MB rule while small ones still show the split.
-    """
-    share = joins.fair_share_bytes(fact.count(), len(fact.columns), partitions)
-    return joins.adaptive_skew_settings(
-        partitions,
-        skew_threshold_bytes=min(joins.SKEW_THRESHOLD_BYTES, share),
-        advisory_bytes=share,
-    )
-
-
 def run_mode(
     mode: str,
     fact: DataFrame,
@@ -73,6 +58,7 @@ def run_mode(
     hot: DataFrame,
     path: str,
     partitions: int = joins.DEFAULT_PARTITIONS,
+    split: joins.SkewSplit = joins.SkewSplit(),
 ) -> dict:
     """Run one mode's join, write it to ``path`` and return its timing and stage task counts."""
     spark = fact.sparkSession
@@ -80,8 +66,8 @@ def run_mode(
     if mode == "baseline":
         settings, joined = PLAIN_SETTINGS, joins.merge_join(fact, dim, "key", partitions)
     elif mode == "aqe":
-        settings = adaptive_settings_for(fact, partitions)
-        joined = joins.adaptive_join(joins.spread_single_split(fact), dim, "key")
+        settings = joins.adaptive_skew_settings(partitions, split)
+        joined = joins.adaptive_join(fact, dim, "key", split)
     elif mode == "salted":
         settings, joined = PLAIN_SETTINGS, joins.salted_join(fact, dim, hot, "key", "id", partitions)
     else:
@@ -92,14 +78,14 @@ def run_mode(
         write_table(joined.select(*RESULT_COLUMNS), path)
     seconds = time.perf_counter() - started
     tasks = joins.stage_task_counts(spark, group)
-    split = mode == "aqe" and any(n > partitions for n in tasks)
-    if mode == "aqe" and not split:
+    was_split = mode == "aqe" and any(n > partitions for n in tasks)
+    if mode == "aqe" and not was_split:
         log.warning("adaptive join ran no stage with more than %d tasks: no partition was split", partitions)
     return {
         "mode": mode,
         "seconds": seconds,
         "stage_tasks": tasks,
-        "split": split,
+        "split": was_split,
         "group": group,
         "started_at": started_at,
     }
@@ -160,6 +146,7 @@ def hot_key_join_experiment(
     salt_keys: DataFrame,
     out_dir: str,
     partitions: int = joins.DEFAULT_PARTITIONS,
+    split: joins.SkewSplit = joins.SkewSplit(),
 ) -> DataFrame:
     """Run all three modes, write each result under ``out_dir/<mode>``, and verify equal multisets.
 
@@ -169,7 +156,7 @@ def hot_key_join_experiment(
     """
     spark = fact.sparkSession
     hot = joins.hot_key_buckets(salt_keys)
-    runs = [run_mode(mode, fact, dim, hot, f"{out_dir}/{mode}", partitions) for mode in MODES]
+    runs = [run_mode(mode, fact, dim, hot, f"{out_dir}/{mode}", partitions, split) for mode in MODES]
     write_table(run_registry(spark, "hot-key-join", runs), f"{out_dir}/runs")
     baseline = read_table(spark, f"{out_dir}/baseline", RESULT_COLUMNS)
     rows = []
@@ -198,6 +185,7 @@ def join_mitigation_timing(
     salt_keys: DataFrame,
     out_dir: str,
     partitions: int = joins.DEFAULT_PARTITIONS,
+    split: joins.SkewSplit = joins.SkewSplit(),
 ) -> DataFrame:
     """Wall time of each mode's join-and-write, its speed-up over the plain join, and its widest stage.
 
@@ -206,7 +194,7 @@ def join_mitigation_timing(
     """
     spark = fact.sparkSession
     hot = joins.hot_key_buckets(salt_keys)
-    runs = [run_mode(m, fact, dim, hot, f"{out_dir}/{m}", partitions) for m in MODES]
+    runs = [run_mode(m, fact, dim, hot, f"{out_dir}/{m}", partitions, split) for m in MODES]
     base = runs[0]["seconds"]
     rows = [
         Row(
@@ -223,10 +211,14 @@ def join_mitigation_timing(
 
 
 def adaptive_join_written(
-    fact: DataFrame, dim: DataFrame, path: str, partitions: int = joins.DEFAULT_PARTITIONS
+    fact: DataFrame,
+    dim: DataFrame,
+    path: str,
+    partitions: int = joins.DEFAULT_PARTITIONS,
+    split: joins.SkewSplit = joins.SkewSplit(),
 ) -> tuple[DataFrame, bool]:
     """Run the adaptive join inside its scoped settings, write it, and say whether a partition was split."""
     empty_hot = fact.sparkSession.createDataFrame([], "key bigint, _buckets int")
-    run = run_mode("aqe", fact, dim, empty_hot, path, partitions)
+    run = run_mode("aqe", fact, dim, empty_hot, path, partitions, split)
     return read_table(fact.sparkSession, path, RESULT_COLUMNS), run["split"]
 

@@ -10,27 +10,28 @@ what was loaded before and decides per file:
 * otherwise changed file: start a new generation and parse it whole;
 * vanished file: its log is recomputed without it.
 
-Parsed lines are appended as narrow rows partitioned by log and run, so no
+Parsed lines are stored as narrow rows partitioned by log and run, so no
 line is decoded twice.  The logs touched in a run are then recomputed from
 their stored rows (current generation, newest copy of each line) and replaced
-in the stored ``tasks`` and ``stage_attempts`` tables.  The manifest is
-written last: a run stopped at any point is simply redone by the next one,
-and copies appended by a stopped run are absorbed by keeping the newest copy.
-Logs rejected as unreadable or corrupt are stored empty.
+in the stored ``tasks`` and ``stage_attempts`` tables.  Each run writes a plan
+first and a manifest of its own last; only the newest complete manifest
+counts.  After a stop, the next run ignores the rows of the stopped one and
+rebuilds the logs in its plan.  Logs rejected by their layout or as corrupt are
+stored empty.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelens.operators import events
 from stagelens.plans.analysis import EventLogAnalysis
 from stagelens.sources import logs
-from stagelens.sources.log_store import PARTITION, log_key, read_logs_store, replace_logs
-from stagelens.sources.tables import write_table
+from stagelens.sources.log_store import PARTITION, grouped_by_log, log_key, read_logs_store, replace_logs
+from stagelens.sources.tables import read_if_written, write_partitions, write_table
 
 TASK_COLUMNS = (
     "event_log", "stage_id", "stage_attempt_id", "task_index", "task_id", "attempt",
@@ -38,6 +39,7 @@ TASK_COLUMNS = (
     "shuffle_read_records", "shuffle_write_bytes", "spill_memory_bytes", "spill_disk_bytes",
     "input_bytes", "input_records",
 )
+RUNS_SCHEMA = "run bigint, step string"
 STATE_COLUMNS = ("event_log", "path", "size_bytes", "modified_at", "lines", "rows")
 
 
@@ -71,12 +73,14 @@ def prefix_hashes(log_lines: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
-def load_plan(current: DataFrame, loaded: DataFrame | None, log_lines: DataFrame) -> DataFrame:
+def load_plan(current: DataFrame, loaded: DataFrame | None, log_lines: DataFrame, run: int) -> DataFrame:
     """Per file that needs work: ``event_log``, ``path``, ``gen``, ``parse_from`` (null when vanished)
-    and ``prefix_hash`` (of its lines before the last, for the next run's append check)."""
+    and ``prefix_hash`` (of its lines before the last, for the next run's append check).
+
+    A new or rewritten file starts the generation ``run``, which no earlier rows can belong to."""
     now = current.select(*STATE_COLUMNS)
     if loaded is None:
-        todo = now.select("event_log", "path", "lines", F.lit(0).cast("bigint").alias("gen"),
+        todo = now.select("event_log", "path", "lines", F.lit(run).cast("bigint").alias("gen"),
                           F.lit(1).cast("bigint").alias("parse_from"))
     else:
         before = loaded.select(*[F.col(c).alias(f"old_{c}") for c in (*STATE_COLUMNS, "gen", "prefix_hash")])
@@ -95,11 +99,7 @@ def load_plan(current: DataFrame, loaded: DataFrame | None, log_lines: DataFrame
             F.coalesce("event_log", "old_event_log").alias("event_log"),
             F.coalesce("path", "old_path").alias("path"),
             "lines",
-            F.when(F.col("old_path").isNull(), F.lit(0))
-            .when(grown, F.col("old_gen"))
-            .otherwise(F.col("old_gen") + 1)
-            .cast("bigint")
-            .alias("gen"),
+            F.when(grown, F.col("old_gen")).otherwise(F.lit(run)).cast("bigint").alias("gen"),
             F.when(F.col("path").isNull(), F.lit(None))
             .when(F.col("old_path").isNull(), F.lit(1))
             .when(grown, F.greatest(F.col("old_lines"), F.lit(1)))
@@ -115,89 +115,82 @@ def load_plan(current: DataFrame, loaded: DataFrame | None, log_lines: DataFrame
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
+def record_step(spark: SparkSession, store: str, run: int, step: str) -> None:
+    """Note that ``run`` has reached ``step``; the note is one file, so it is there whole or not at all."""
+    note = spark.createDataFrame([(run, step)], RUNS_SCHEMA)
+    note.coalesce(1).write.mode("append").parquet(f"{store}/runs")
+
+
+def runs_at(spark: SparkSession, store: str, step: str) -> set[int]:
+    """The runs that reached ``step``."""
+    notes = read_if_written(spark, f"{store}/runs", RUNS_SCHEMA)
+    return set() if notes is None else {r.run for r in notes.where(F.col("step") == step).collect()}
 
 
 def ingest_event_logs(log_files: DataFrame, log_lines: DataFrame, store: str) -> DataFrame:
     """Bring the store at ``store`` up to date with the current tables; return the stored tasks."""
     spark = log_files.sparkSession
     current = file_states(log_files, log_lines)
-    loaded = _read_or_none(spark, f"{store}/manifest")
-    write_table(load_plan(current, loaded, log_lines), f"{store}/plan")
-    plan = spark.read.parquet(f"{store}/plan")
-    if not plan.isEmpty():
-        run = time.time_ns()
+    finished = runs_at(spark, store, "loaded")
+    last = max(finished, default=0)
+    loaded = spark.read.parquet(f"{store}/manifests/run-{last}") if finished else None
+    stopped = sorted(runs_at(spark, store, "planned") - finished)
+    run = max(time.time_ns(), *(r + 1 for r in (last, *stopped)))
+    write_table(load_plan(current, loaded, log_lines, run), f"{store}/plans/run-{run}")
+    record_step(spark, store, run, "planned")
+    plan = spark.read.parquet(f"{store}/plans/run-{run}")
+    # Runs stopped since then may have replaced results already, so their logs are rebuilt too.
+    plans = spark.read.parquet(*(f"{store}/plans/run-{r}" for r in (*stopped, run) if r > last))
+    changed = plans.select("event_log").distinct()
+    generations = plan.select("path", "gen", "prefix_hash")
+    if loaded is not None:
+        kept = loaded.join(plan, "path", "left_anti").select("path", "gen", "prefix_hash")
+        generations = generations.unionByName(kept)
+    if not changed.isEmpty():
         todo = plan.filter(F.col("parse_from").isNotNull())
         fresh = log_lines.join(todo.select("path", "gen", "parse_from"), "path").filter(
             F.col("line_number") >= F.col("parse_from")
-        ).join(logs.file_catalog(log_files).select("path", "event_log"), "path")
+        ).withColumn("event_log", logs.log_of(F.col("path")))
         parsed = events.parse_lines(fresh, keep=("path", "gen")).select(
             "path", "gen", "line_number", "bad", "kind", "event",
             log_key(F.col("event_log")).alias(PARTITION), F.lit(run).cast("bigint").alias("run"),
         )
-        parsed.write.mode("append").partitionBy(PARTITION, "run").parquet(f"{store}/parsed")
-
-        generations = plan.select("path", "gen", "prefix_hash").unionByName(
-            loaded.join(plan, "path", "left_anti").select("path", "gen", "prefix_hash")
-            if loaded is not None else plan.select("path", "gen", "prefix_hash").limit(0)
-        )
-        _recompute(
-            spark, log_files, current, generations.select("path", "gen"),
-            plan.select("event_log").distinct(), store,
-        )
-        manifest = current.join(generations, "path", "left").select(
-            *STATE_COLUMNS,
-            F.coalesce("gen", F.lit(0)).cast("bigint").alias("gen"),
-            F.coalesce("prefix_hash", F.lit(0)).cast("bigint").alias("prefix_hash"),
-        )
-        write_table(manifest, f"{store}/manifest_next")
-        write_table(spark.read.parquet(f"{store}/manifest_next"), f"{store}/manifest")
+        write_partitions(grouped_by_log(parsed, "line_number"), f"{store}/parsed", [PARTITION, "run"])
+
+        stored = spark.read.schema(parsed.schema).parquet(f"{store}/parsed")
+        # Rows that a stopped run left behind belong to no finished state of their file.
+        stored = stored.where(~F.col("run").isin(stopped)) if stopped else stored
+        _recompute(log_files, current, stored.join(generations.select("path", "gen"), ["path", "gen"]), changed, store)
+    manifest = current.join(generations, "path").select(*STATE_COLUMNS, "gen", "prefix_hash")
+    write_table(manifest, f"{store}/manifests/run-{run}")
+    record_step(spark, store, run, "loaded")
     return read_ingested_tasks(spark, store)
 
 
-def _recompute(spark, log_files, current, generations, changed, store) -> None:
+def _recompute(log_files: DataFrame, current: DataFrame, stored: DataFrame, changed: DataFrame, store: str) -> None:
     """Rebuild the changed logs' tasks and stage attempts from their stored parsed rows."""
+    spark = log_files.sparkSession
     keys = changed.select(log_key(F.col("event_log")).alias(PARTITION))
-    stored = spark.read.parquet(f"{store}/parsed").join(keys, PARTITION, "left_semi")
     # The newest copy of each line; max_by collapses copies before the shuffle.
     rows = (
-        stored.join(generations, ["path", "gen"])
+        stored.join(keys, PARTITION, "left_semi")
         .groupBy("path", "line_number")
         .agg(F.max_by(F.struct("bad", "kind", "event"), "run").alias("newest"))
         .select("path", "line_number", "newest.*")
     )
     catalog = logs.file_catalog(log_files).join(changed, "event_log", "left_semi")
-    before = (
-        Window.partitionBy("event_log").orderBy("segment_order").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = (
-        catalog.filter("is_segment")
-        .join(current.select("path", "lines"), "path", "left")
-        .select(
-            "path", "event_log",
-            F.coalesce(F.sum(F.coalesce("lines", F.lit(0))).over(before), F.lit(0)).alias("offset"),
-        )
-    )
-    parsed = rows.join(offsets, "path").select(
-        "event_log", (F.col("offset") + F.col("line_number")).alias("line_number"), "bad", "kind", "event"
-    )
+    lengths = current.select("path", F.col("lines").alias("line_number"))
+    parsed = logs.number_parsed_lines(rows, catalog, lengths)
     files = log_files.join(catalog.select("path"), "path", "left_semi")
-    analysis = EventLogAnalysis(files, spark.createDataFrame([], "path string, line_number bigint, line string"),
-                                parsed=parsed)
-    replace_logs(analysis.latest_tasks.select(*TASK_COLUMNS), changed, f"{store}/tasks")
-    replace_logs(analysis.universe, changed, f"{store}/stage_attempts")
+    no_lines = spark.createDataFrame([], "path string, line_number bigint, line string")
+    analysis = EventLogAnalysis(files, no_lines, parsed=parsed)
+    replace_logs(analysis.latest_tasks.select(*TASK_COLUMNS), changed, f"{store}/tasks", "task_id")
+    replace_logs(analysis.universe, changed, f"{store}/stage_attempts", "stage_id")
 
 
 def read_ingested_tasks(spark: SparkSession, store: str) -> DataFrame:
     """The stored tasks: one row per surviving task attempt of every accepted log."""
-    stored = _read_or_none(spark, f"{store}/tasks")
-    if stored is None:
+    if read_if_written(spark, f"{store}/tasks") is None:
         schema = ", ".join(f"{c} {'string' if c == 'event_log' else 'bigint'}" for c in TASK_COLUMNS)
         return spark.createDataFrame([], schema)
     return read_logs_store(spark, f"{store}/tasks").select(*TASK_COLUMNS)

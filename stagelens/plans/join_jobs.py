@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stagelens.operators import joins, keys, verify
 from stagelens.plans import experiment, runs
 from stagelens.plans.log_jobs import open_logs
-from stagelens.session import output_path
+from stagelens.session import input_output_path
 from stagelens.sources.reports import write_json_lines
 from stagelens.sources.tables import read_table, write_table
 
@@ -34,14 +34,16 @@ def merge_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.merge_join(fact, dim).select(*RESULT_COLUMNS)
 
 
-def adaptive_skew_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def adaptive_skew_join(
+    spark: SparkSession, tables_dir: str, split: joins.SkewSplit = joins.SkewSplit()
+) -> DataFrame:
     """The same join run with adaptive skew splitting, written and read back.
 
     The join has to execute while its settings are in force, so the job runs
     it to a table under the shared folder and returns that table.
     """
     fact, dim, _ = read_join_tables(spark, tables_dir)
-    result, _ = experiment.adaptive_join_written(fact, dim, output_path(spark, "adaptive-join"))
+    result, _ = experiment.adaptive_join_written(fact, dim, input_output_path(spark, tables_dir, "adaptive-join"), split=split)
     return result
 
 
@@ -71,11 +73,13 @@ def multiset_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verify.multiset_diff(left, right, RESULT_COLUMNS)
 
 
-def compare_join_strategies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_join_strategies(
+    spark: SparkSession, tables_dir: str, split: joins.SkewSplit = joins.SkewSplit()
+) -> DataFrame:
     """Adaptive and salted results against the plain join; fails after reporting on a mismatch."""
     fact, dim, salt_keys = read_join_tables(spark, tables_dir)
     baseline = joins.merge_join(fact, dim).select(*RESULT_COLUMNS)
-    adaptive, _ = experiment.adaptive_join_written(fact, dim, output_path(spark, "adaptive-join"))
+    adaptive, _ = experiment.adaptive_join_written(fact, dim, input_output_path(spark, tables_dir, "adaptive-join"), split=split)
     salted = joins.salted_join(fact, dim, joins.hot_key_buckets(salt_keys)).select(*RESULT_COLUMNS)
     return verify.compare_strategies(
         baseline, {"adaptive_skew_join": adaptive, "salted_join": salted}, RESULT_COLUMNS
@@ -85,24 +89,28 @@ def compare_join_strategies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_result_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The join written to a folder (overwriting) and read back, chosen columns only."""
     fact, dim, _ = read_join_tables(spark, tables_dir)
-    path = output_path(spark, "join-result")
+    path = input_output_path(spark, tables_dir, "join-result")
     write_table(joins.merge_join(fact, dim).select(*RESULT_COLUMNS), path)
     return read_table(spark, path, RESULT_COLUMNS)
 
 
-def hot_key_join_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hot_key_join_experiment(
+    spark: SparkSession, tables_dir: str, split: joins.SkewSplit = joins.SkewSplit()
+) -> DataFrame:
     """Plain, adaptive and salted joins written and verified equal; one row per mode."""
     fact, dim, salt_keys = read_join_tables(spark, tables_dir)
     return experiment.hot_key_join_experiment(
-        fact, dim, salt_keys, output_path(spark, "hot-key-join")
+        fact, dim, salt_keys, input_output_path(spark, tables_dir, "hot-key-join"), split=split
     )
 
 
-def join_mitigation_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def join_mitigation_timing(
+    spark: SparkSession, tables_dir: str, split: joins.SkewSplit = joins.SkewSplit()
+) -> DataFrame:
     """How long each mode's join takes, and its speed-up over the plain join."""
     fact, dim, salt_keys = read_join_tables(spark, tables_dir)
     return experiment.join_mitigation_timing(
-        fact, dim, salt_keys, output_path(spark, "join-timing")
+        fact, dim, salt_keys, input_output_path(spark, tables_dir, "join-timing"), split=split
     )
 
 
@@ -157,7 +165,7 @@ def run_wall_time_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summarize_experiment_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary per registered run; also written as a JSON report under the shared folder."""
     summaries = runs.summarize_experiment_runs(read_runs(spark, tables_dir), open_logs(spark, tables_dir))
-    path = output_path(spark, "run-summaries")
+    path = input_output_path(spark, tables_dir, "run-summaries")
     write_json_lines(summaries, path)
     return spark.read.schema(summaries.schema).json(path)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stagelens.operators import attempts, events, profile, rules
 from stagelens.operators.rules import Thresholds
 from stagelens.plans.analysis import EventLogAnalysis, read_log_tables, read_parsed
-from stagelens.session import output_path
+from stagelens.session import input_output_path, output_path
 from stagelens.sources import logs
 
 TASK_COLUMNS = (
@@ -99,7 +99,7 @@ def audit_log_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logs to reject or partly skip, with reason and offending line; also written for operators."""
     analysis = open_logs(spark, tables_dir)
-    path = output_path(spark, "quarantine")
+    path = input_output_path(spark, tables_dir, "quarantine")
     analysis.quarantine.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -282,7 +282,7 @@ def export_findings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stagelens.sources.reports import export_findings
 
     found = rules.findings_evidence(open_logs(spark, tables_dir).profile)
-    return export_findings(found, output_path(spark, "findings-json"))
+    return export_findings(found, input_output_path(spark, tables_dir, "findings-json"))
 
 
 # -- whole analyzer -------------------------------------------------------------------------
@@ -291,7 +291,7 @@ def analyze_event_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stagelens.plans.analyzer import analyze_event_logs as run
 
     staged = open_logs(spark, tables_dir)
-    return run(staged.log_files, staged.log_lines, output_path(spark, "analysis"), staged=staged)
+    return run(staged.log_files, staged.log_lines, input_output_path(spark, tables_dir, "analysis"), staged=staged)
 
 
 def analyze_one_stage(
@@ -308,8 +308,9 @@ def fleet_log_tasks_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chosen-attempt tasks written as a table partitioned by log, read back."""
     from stagelens.plans.analyzer import export_fleet_tasks
 
-    tasks = open_logs(spark, tables_dir).chosen_tasks
-    exported = export_fleet_tasks(tasks, output_path(spark, "fleet-tasks"))
+    a = open_logs(spark, tables_dir)
+    path = input_output_path(spark, tables_dir, "fleet-tasks")
+    exported = export_fleet_tasks(a.chosen_tasks, a.layouts.select("event_log"), path)
     return exported.select(
         "event_log",
         "stage_id",
@@ -328,14 +329,14 @@ def ingest_event_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stagelens.plans.ingest import ingest_event_logs as run
 
     log_files, log_lines = read_log_tables(spark, tables_dir)
-    return run(log_files, log_lines, output_path(spark, "ingest-v2"))
+    return run(log_files, log_lines, input_output_path(spark, tables_dir, "ingest-v3"))
 
 
 def _log_stream(spark: SparkSession, tables_dir: str):
     from stagelens.streaming.logs import run_log_stream
 
     log_files, _ = read_log_tables(spark, tables_dir)
-    state = output_path(spark, "stream-v2", input_fingerprint(spark, [f"{tables_dir}/log_lines.parquet"]))
+    state = input_output_path(spark, tables_dir, "stream-v3")
     # A glob, so the stream source accepts a table stored as one file as well as a folder.
     return run_log_stream(spark, log_files, f"{tables_dir}/log_lines.parquet*", state)
 

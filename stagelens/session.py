@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 from collections.abc import Iterator, Mapping
@@ -84,3 +85,9 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     """A stable path under the shared folder, for outputs that later runs overwrite."""
     return "/".join([shared_folder(spark), "stagelens", *parts])
 
+
+def input_output_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The stable path of output ``name`` for the tables in ``tables_dir``; other inputs have other paths."""
+    key = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return output_path(spark, name, key)
+

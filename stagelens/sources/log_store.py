@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stagelens.sources.tables import write_partitions
 
 PARTITION = "log_key"
+ROWS_PER_FILE = 1_000_000
 
 
 def log_key(event_log: Column) -> Column:
@@ -26,10 +27,20 @@ def log_key(event_log: Column) -> Column:
     return F.substring(F.sha2(event_log, 256), 1, 20)
 
 
-def replace_logs(results: DataFrame, logs: DataFrame, path: str) -> None:
+def grouped_by_log(rows: DataFrame, number: str) -> DataFrame:
+    """``rows`` dealt so that a log's rows meet in one task for each ``ROWS_PER_FILE`` values of ``number``.
+
+    Small logs then get one file each, and a large log is still written by many tasks.
+    """
+    block = F.floor(F.coalesce(F.col(number), F.lit(0)) / ROWS_PER_FILE)
+    return rows.repartition(F.col(PARTITION), block)
+
+
+def replace_logs(results: DataFrame, logs: DataFrame, path: str, number: str) -> None:
     """Replace the stored rows of every log in ``logs`` (one ``event_log`` column) with ``results``.
 
-    ``results`` may omit logs entirely; those logs end up empty.
+    ``results`` may omit logs entirely; those logs end up empty.  ``number`` is
+    the column whose values count up through a log (see :func:`grouped_by_log`).
     """
     live = results.withColumn("_live", F.lit(True))
     markers = logs.select("event_log").distinct()
@@ -38,7 +49,7 @@ def replace_logs(results: DataFrame, logs: DataFrame, path: str) -> None:
             markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
     markers = markers.select(*results.columns).withColumn("_live", F.lit(False))
     rows = live.unionByName(markers).withColumn(PARTITION, log_key(F.col("event_log")))
-    write_partitions(rows, path, [PARTITION])
+    write_partitions(grouped_by_log(rows, number), path, [PARTITION])
 
 
 def read_logs_store(spark: SparkSession, path: str) -> DataFrame:

@@ -46,6 +46,12 @@ def codec_of(name: Column) -> Column:
     return codec
 
 
+def log_of(path: Column) -> Column:
+    """The log that a file belongs to: its rolling-log directory, or else the file itself."""
+    directory = F.regexp_extract(path, ROLLING_MEMBER, 1)
+    return F.when(directory != "", directory).otherwise(path)
+
+
 def file_catalog(log_files: DataFrame) -> DataFrame:
     """One row per listed file, placed in its log.
 
@@ -55,15 +61,14 @@ def file_catalog(log_files: DataFrame) -> DataFrame:
     status files), ``codec``, ``supported``, ``in_progress``.
     """
     path = F.col("path")
-    directory = F.regexp_extract(path, ROLLING_MEMBER, 1)
-    rolling = directory != F.lit("")
+    rolling = log_of(path) != path
     name = file_name(path)
     is_segment = ~rolling | name.startswith("events_")
     number = F.regexp_extract(name, SEGMENT_NUMBER, 1).try_cast("bigint")
     codec = codec_of(name)
     files = log_files.select(
         "path",
-        F.when(rolling, directory).otherwise(path).alias("event_log"),
+        log_of(path).alias("event_log"),
         F.when(rolling, F.lit("rolling")).otherwise(F.lit("single")).alias("layout"),
         name.alias("file_name"),
         is_segment.alias("is_segment"),
@@ -160,6 +165,18 @@ def segment_offsets(catalog: DataFrame, log_lines: DataFrame) -> DataFrame:
     )
 
 
+def number_parsed_lines(rows: DataFrame, catalog: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Parsed lines of readable logs, numbered through their whole log.
+
+    ``rows`` holds ``path``, ``line_number`` within the file, ``bad``, ``kind``
+    and ``event``; ``lengths`` holds each file's line count as ``line_number``.
+    As in :func:`read_event_logs`, logs with a layout problem are left out.
+    """
+    offsets = segment_offsets(catalog, lengths).select("path", "event_log", "offset")
+    number = (F.col("offset") + F.col("line_number")).alias("line_number")
+    return rows.join(offsets, "path").select("event_log", number, "bad", "kind", "event")
+
+
 def read_event_logs(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     """All lines of every readable log, tagged with the log and a global line number.
 

@@ -16,6 +16,10 @@ micro-batch is handled in ``foreachBatch``:
    ``alerts`` (bad lines with a provisional or final verdict) and ``stages``
    (chosen attempt, status, task count and codes).
 
+A line's log follows from its path, so lines may arrive before their file is
+listed.  They are staged at once; the log's results appear when a later start
+finds it in the listing.
+
 Intermediate results follow the lines seen so far: a bad line counts as
 truncated while it is the last non-blank line seen, and a stage's findings
 can be withdrawn when a later event changes its chosen attempt.
@@ -23,7 +27,7 @@ can be withdrawn when a later event changes its chosen attempt.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,9 +35,11 @@ from stagelens.operators import events
 from stagelens.operators.rules import Thresholds
 from stagelens.plans.analysis import EventLogAnalysis
 from stagelens.sources import logs
-from stagelens.sources.log_store import PARTITION, log_key, read_logs_store, replace_logs
+from stagelens.sources.log_store import PARTITION, grouped_by_log, log_key, read_logs_store, replace_logs
+from stagelens.sources.tables import read_if_written, read_table, write_partitions, write_table
 
 LINES_SCHEMA = "path string, line_number bigint, line string"
+STAGED_WITH = ("path", PARTITION, "epoch")
 
 TASK_COLUMNS = (
     "event_log", "stage_id", "stage_attempt_id", "task_index", "task_id", "attempt",
@@ -58,86 +64,73 @@ class LogStream:
     def output(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
-    def _stage(self, df: DataFrame, name: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION, "epoch")
-            .parquet(self.output(name))
-        )
+    def _stage(self, df: DataFrame, name: str, number: str) -> None:
+        write_partitions(grouped_by_log(df, number), self.output(name), [PARTITION, "epoch"])
 
     # -- the micro-batch ------------------------------------------------------------------
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        placed = batch.join(self.catalog.select("path", "event_log"), "path").withColumns(
-            {PARTITION: log_key(F.col("event_log")), "epoch": F.lit(epoch_id).cast("bigint")}
-        )
-        self._stage(
-            events.parse_lines(placed, keep=("path", PARTITION, "epoch")), "staged_events"
-        )
-        self._stage(
-            placed.groupBy(PARTITION, "epoch", "path").agg(F.max("line_number").alias("lines")),
-            "staged_counts",
-        )
-        touched = [
-            r[PARTITION]
-            for r in spark.read.parquet(self.output("staged_counts"))
-            .filter(F.col("epoch") == epoch_id)
-            .select(PARTITION)
-            .distinct()
-            .collect()
-        ]
-        if not touched:
+        """Stage every line of the batch, listed or not, and rebuild the logs that it touched."""
+        if batch.isEmpty():
             return
-        counts = (
-            spark.read.parquet(self.output("staged_counts"))
-            .filter(F.col(PARTITION).isin(touched))
-            .groupBy("path")
-            .agg(F.max("lines").alias("lines"))
-        )
-        segments = self.catalog.filter("is_segment").withColumn(PARTITION, log_key(F.col("event_log")))
-        segments = segments.filter(F.col(PARTITION).isin(touched))
-        before = (
-            Window.partitionBy("event_log")
-            .orderBy("segment_order")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        offsets = segments.join(counts, "path", "left").select(
-            "path",
-            F.coalesce(F.sum(F.coalesce("lines", F.lit(0))).over(before), F.lit(0)).alias("offset"),
-        )
+        placed = _placed(batch, epoch_id)
+        self._stage(events.parse_lines(placed, keep=STAGED_WITH), "staged_events", "line_number")
+        lengths = placed.groupBy("event_log", *STAGED_WITH).agg(F.max("line_number").alias("line_number"))
+        self._stage(lengths, "staged_counts", "line_number")
+        staged = batch.sparkSession.read.parquet(self.output("staged_counts"))
+        self.rebuild(staged.where(F.col("epoch") == epoch_id).select("event_log").distinct())
+
+    def rebuild(self, touched: DataFrame) -> None:
+        """Recompute the results of the ``touched`` logs from their staged lines and the current listing."""
+        spark = touched.sparkSession
+        keys = touched.select(log_key(F.col("event_log")).alias(PARTITION))
+        catalog = self.catalog.join(touched, "event_log", "left_semi")
+        empty_lines = spark.createDataFrame([], LINES_SCHEMA)
+        staged_schema = events.parse_lines(_placed(empty_lines, 0), keep=STAGED_WITH).schema
+        staged = spark.read.schema(staged_schema).parquet(self.output("staged_events"))
+        lengths = spark.read.parquet(self.output("staged_counts")).join(keys, PARTITION, "left_semi")
         # A line seen in several epochs (a replay, or a cut line written again in full) counts once,
         # as its newest copy; max_by collapses copies before the shuffle, however many there are.
         newest = F.max_by(F.struct("bad", "kind", "event"), "epoch").alias("newest")
-        parsed = (
-            spark.read.parquet(self.output("staged_events"))
-            .filter(F.col(PARTITION).isin(touched))
-            .groupBy("event_log", "path", "line_number")
+        rows = (
+            staged.join(keys, PARTITION, "left_semi")
+            .groupBy("path", "line_number")
             .agg(newest)
-            .select("event_log", "path", "line_number", "newest.*")
-            .join(offsets, "path")
-            .select(
-                "event_log",
-                (F.col("offset") + F.col("line_number")).alias("line_number"),
-                "bad",
-                "kind",
-                "event",
-            )
+            .select("path", "line_number", "newest.*")
         )
-        files = self.log_files.join(segments.select("path"), "path", "left_semi")
-        empty_lines = spark.createDataFrame([], LINES_SCHEMA)
+        parsed = logs.number_parsed_lines(rows, catalog, lengths)
+        files = self.log_files.join(catalog.select("path"), "path", "left_semi")
         analysis = EventLogAnalysis(files, empty_lines, self.thresholds, parsed)
-        logs_touched = segments.select("event_log").distinct()
-        replace_logs(analysis.latest_tasks.select(*TASK_COLUMNS), logs_touched, self.output("tasks"))
-        replace_logs(analysis.audit, logs_touched, self.output("alerts"))
+        replace_logs(analysis.latest_tasks.select(*TASK_COLUMNS), touched, self.output("tasks"), "task_id")
+        replace_logs(analysis.audit, touched, self.output("alerts"), "line_number")
         verdicts = analysis.stage_verdicts().select(
             "event_log", "stage_id", "stage_attempt_id", "status", "task_count", "codes"
         )
-        replace_logs(verdicts, logs_touched, self.output("stages"))
+        replace_logs(verdicts, touched, self.output("stages"), "stage_id")
+        listings = self._listings().join(touched, "event_log", "left_semi")
+        replace_logs(listings, touched, self.output("listings"), "files")
+
+    def _listings(self) -> DataFrame:
+        """Per listed log, how many files it has and a hash of their paths."""
+        return self.catalog.groupBy("event_log").agg(
+            F.count("*").alias("files"), F.bit_xor(F.xxhash64("path")).alias("paths_hash")
+        )
+
+    def catch_up(self, spark: SparkSession) -> None:
+        """Rebuild the logs whose files were listed, or left the listing, after their lines arrived."""
+        if read_if_written(spark, self.output("listings")) is None:
+            return
+        used = read_logs_store(spark, self.output("listings")).select("event_log", F.struct("files", "paths_hash").alias("used"))
+        now = self._listings().select("event_log", F.struct("files", "paths_hash").alias("now"))
+        changed = now.join(used, "event_log", "full_outer").where(~F.col("now").eqNullSafe(F.col("used")))
+        write_table(changed.select("event_log"), self.output("relisted"))
+        relisted = read_table(spark, self.output("relisted"))
+        if not relisted.isEmpty():
+            self.rebuild(relisted)
 
     # -- running ----------------------------------------------------------------------------
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Start the streaming query over a streaming DataFrame of log lines."""
+        self.catch_up(lines.sparkSession)
         writer = lines.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", self.checkpoint_path
         )
@@ -156,18 +149,21 @@ class LogStream:
         )
 
     def _read(self, spark: SparkSession, name: str, columns) -> DataFrame:
-        try:
+        if read_if_written(spark, self.output(name)) is not None:
             return read_logs_store(spark, self.output(name)).select(*columns)
-        except Exception as error:
-            if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
-                raise
-            empty = {
-                "tasks": ", ".join(f"{c} {'string' if c == 'event_log' else 'bigint'}" for c in columns),
-                "alerts": "event_log string, line_number bigint, verdict string",
-                "stages": "event_log string, stage_id bigint, stage_attempt_id bigint, status string, "
-                          "task_count bigint, codes array<string>",
-            }[name]
-            return spark.createDataFrame([], empty)
+        empty = {
+            "tasks": ", ".join(f"{c} {'string' if c == 'event_log' else 'bigint'}" for c in columns),
+            "alerts": "event_log string, line_number bigint, verdict string",
+            "stages": "event_log string, stage_id bigint, stage_attempt_id bigint, status string, "
+                      "task_count bigint, codes array<string>",
+        }[name]
+        return spark.createDataFrame([], empty)
+
+
+def _placed(lines: DataFrame, epoch_id: int) -> DataFrame:
+    """Lines with their log, which the path alone tells, and the partitions that they are staged in."""
+    log = logs.log_of(F.col("path"))
+    return lines.withColumns({"event_log": log, PARTITION: log_key(log), "epoch": F.lit(epoch_id).cast("bigint")})
 
 
 def stream_lines(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -7,12 +7,12 @@ import sys
 from pathlib import Path
 
 
-
 def main(mode: str, event_dir: str, out_dir: str) -> None:
     sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
     from pyspark.sql import SparkSession
 
     from stagelens.operators import joins
+    from tests.skewed_tables import skewed_tables
 
     spark = (
         SparkSession.builder.master("local[4]")
@@ -26,7 +26,7 @@ def main(mode: str, event_dir: str, out_dir: str) -> None:
         .config("spark.sql.adaptive.enabled", "false")
         .getOrCreate()
     )
-    fact, dim = joins.skewed_tables(spark)
+    fact, dim = skewed_tables(spark)
     if mode == "baseline":
         joined = joins.merge_join(fact, dim, partitions=32)
     else:

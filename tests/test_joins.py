@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stagelens.operators import joins, keys, verify
 from stagelens.plans import experiment
 from stagelens.session import scoped_settings
+from tests.skewed_tables import skewed_tables
 
 COLS = ("id", "key", "value", "dim_value")
 
@@ -28,6 +29,9 @@ def tables(spark):
     )
 
 
+SMALL = joins.SkewSplit(threshold_bytes=8 << 10, advisory_bytes=8 << 10, map_tasks=8)
+
+
 def brute_join(facts, dims):
     return Counter(
         (i, k, v, d) for i, k, v in facts for dk, d in dims if k is not None and k == dk
@@ -44,9 +48,9 @@ def test_strategies_match_brute_force(spark, tables):
     hot = joins.hot_key_buckets(salt)
     assert rows(joins.merge_join(fact, dim)) == want
     assert rows(joins.salted_join(fact, dim, hot)) == want
-    settings = joins.adaptive_skew_settings(32, 1024, 1024)
+    settings = joins.adaptive_skew_settings(32, SMALL)
     with scoped_settings(spark, settings):
-        assert rows(joins.adaptive_join(joins.spread_single_split(fact), dim)) == want
+        assert rows(joins.adaptive_join(fact, dim, split=SMALL)) == want
     # Salting is exact whatever the bucket counts, including a stale or missing hot list.
     other = spark.createDataFrame([(0, 3), (1, 1), (999, 64)], "key bigint, buckets int")
     assert rows(joins.salted_join(fact, dim, joins.hot_key_buckets(other))) == want
@@ -65,6 +69,18 @@ def test_salts_and_replicas(spark, tables):
     assert len(copies) == len(dims) + sum(buckets[k] - 1 for k, _ in dims if k in buckets)
 
 
+def test_long_hot_key_lists_give_the_same_salts_without_gathering_a_key(spark, tables, monkeypatch):
+    fact, dim, salt, *_ = tables
+    hot = joins.hot_key_buckets(salt)
+    want = joins.salt_fact(fact, hot), joins.replicate_dim(dim, hot)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HOT_KEYS", 0)
+    got = joins.salt_fact(fact, hot), joins.replicate_dim(dim, hot)
+    for expected, found in zip(want, got, strict=True):
+        assert Counter(map(tuple, found.collect())) == Counter(map(tuple, expected.collect()))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "hashpartitioning(key#" in (plan := joins.plan_text(joins.salt_fact(fact, hot))) and "_slot#" in plan
+
+
 def test_merge_join_plan_shuffles_without_broadcast(spark, tables):
     fact, dim, *_ = tables
     plan = joins.plan_text(joins.merge_join(fact, dim, partitions=32))
@@ -86,8 +102,8 @@ def test_adaptive_join_splits_hot_partition(spark, data_dir):
     fact = spark.read.parquet(str(data_dir / "sf0.01" / "join_facts.parquet"))
     dim = spark.read.parquet(str(data_dir / "sf0.01" / "join_dims.parquet"))
     before = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor", None)
-    joined = joins.adaptive_join(joins.spread_single_split(fact), dim)
-    with scoped_settings(spark, experiment.adaptive_settings_for(fact, 32)):
+    joined = joins.adaptive_join(fact, dim, split=SMALL)
+    with scoped_settings(spark, joins.adaptive_skew_settings(32, SMALL)):
         joined.collect()
     assert "skew=true" in joins.plan_text(joined, "simple")
     assert spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor", None) == before
@@ -173,7 +189,7 @@ def test_distinct_estimate_within_five_percent(spark, data_dir):
 
 
 def test_generated_tables_have_the_documented_shape(spark):
-    fact, dim = joins.skewed_tables(spark, rows=100_000, hot_rows=80_000, dim_rows=10_000)
+    fact, dim = skewed_tables(spark, rows=100_000, hot_rows=80_000, dim_rows=10_000)
     counts = {r.key: r["count"] for r in fact.groupBy("key").count().collect()}
     # Ids 80,000 and 90,000 also map to key 0.
     assert counts[0] == 80_002 and counts[1] == 2 and len(counts) == 10_000
@@ -198,7 +214,7 @@ def test_mitigation_timing_reports_each_mode(spark, data_dir, tmp_path):
     fact = spark.read.parquet(str(base / "join_facts.parquet"))
     dim = spark.read.parquet(str(base / "join_dims.parquet"))
     salt = spark.read.parquet(str(base / "salt_keys.parquet"))
-    rows = {r.mode: r for r in experiment.join_mitigation_timing(fact, dim, salt, str(tmp_path / "t")).collect()}
+    rows = {r.mode: r for r in experiment.join_mitigation_timing(fact, dim, salt, str(tmp_path / "t"), split=SMALL).collect()}
     assert set(rows) == {"baseline", "aqe", "salted"}
     assert all(r.wall_seconds > 0 and r.speedup_vs_baseline > 0 for r in rows.values())
     assert rows["baseline"].speedup_vs_baseline == pytest.approx(1.0)
