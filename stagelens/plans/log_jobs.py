@@ -17,6 +17,7 @@ from stagelens.plans.analysis import EventLogAnalysis, read_log_tables, read_par
 from stagelens.session import input_output_path, output_path
 from stagelens.sources import logs
 
+PARSE_TASKS = "spark.stagelens.parseTasks"
 TASK_COLUMNS = (
     "event_log",
     "stage_id",
@@ -53,9 +54,14 @@ def open_logs(
     the input's fingerprint, so later jobs on the same, unchanged tables reuse
     them instead of decoding the JSON again.  A staged table counts only once
     its write has committed (``_SUCCESS`` present).
+
+    Lines are parsed where they are read.  For a table stored as one split, set
+    ``spark.stagelens.parseTasks`` to deal its lines over so many tasks first.
     """
     log_files, log_lines = read_log_tables(spark, tables_dir)
-    analysis = EventLogAnalysis(log_files, log_lines, thresholds)
+    parse_tasks = spark.conf.get(PARSE_TASKS, None)
+    spread = log_lines.repartition(int(parse_tasks)) if parse_tasks else log_lines
+    analysis = EventLogAnalysis(log_files, spread, thresholds)
     tables = [f"{tables_dir}/log_files.parquet", f"{tables_dir}/log_lines.parquet"]
     staged = output_path(spark, "staged-events-v3", input_fingerprint(spark, tables))
     try:
