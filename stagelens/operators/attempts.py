@@ -7,9 +7,10 @@ and two logs may reuse the same stage ids.  Every "last" or "best" choice is a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagelens.functions.columns import ratio_or_zero
 from stagelens.operators.events import METRICS
 
 TASK_KEY = ("event_log", "stage_id", "stage_attempt_id", "task_index")
@@ -20,15 +21,15 @@ STAGE_KEY = ("event_log", "stage_id")
 STATUS_PRIORITY = {"completed": 2, "incomplete": 1, "failed": 0}
 
 
-def latest_task_attempts(tasks: DataFrame) -> DataFrame:
+def latest_task_attempts(tasks: DataFrame, kept: tuple[str, ...] = METRICS) -> DataFrame:
     """One successful attempt per task index: the highest attempt number, the later line on ties.
 
     ``tasks`` holds successful task events with ids and metrics (see
     ``successful_tasks``).  Failures were removed before this choice, so a
-    later failed retry never hides a success.
+    later failed retry never hides a success.  ``kept`` names the columns
+    returned beside the ids.
     """
-    kept = ["task_id", "attempt", *METRICS]
-    best = F.max_by(F.struct(*kept), F.struct("attempt", "line_number")).alias("best")
+    best = F.max_by(F.struct("task_id", "attempt", *kept), F.struct("attempt", "line_number")).alias("best")
     return tasks.groupBy(*TASK_KEY).agg(best).select(*TASK_KEY, "best.*")
 
 
@@ -160,3 +161,77 @@ def stage_summaries(chosen: DataFrame, tasks: DataFrame) -> DataFrame:
         )
         .orderBy(*STAGE_KEY)
     )
+
+
+def task_attempts(task_ends: DataFrame) -> DataFrame:
+    """One row per task attempt, from its last event, with ``won``: the attempt number and line of its last success.
+
+    Events of one log that agree in stage, stage attempt, index and task id
+    belong to one task attempt.
+    """
+    ids = (*TASK_KEY, "task_id")
+    rest = [name for name in task_ends.columns if name not in (*ids, "line_number")]
+    return (
+        task_ends.groupBy(*ids)
+        .agg(
+            F.max_by(F.struct(*rest), "line_number").alias("last"),
+            F.max(F.when(F.col("succeeded"), F.struct("attempt", "line_number"))).alias("won"),
+        )
+        .select(*ids, "last.*", "won")
+    )
+
+
+def speculative_task_waste(task_ends: DataFrame) -> DataFrame:
+    """Per stage, the task time of speculative, killed and successful attempts that another attempt made useless.
+
+    An attempt is wasted if the analysis does not keep it, its task index was
+    tried by another attempt as well, and it did not simply fail.
+    """
+    same_task = Window.partitionBy(*TASK_KEY)
+    kept = F.max(F.when(F.col("won").isNotNull(), F.struct("won", "task_id"))).over(same_task)["task_id"]
+    judged = task_attempts(task_ends).select(
+        *STAGE_KEY,
+        "duration_ms",
+        "speculative",
+        (
+            ~F.col("task_id").eqNullSafe(kept)
+            & (F.count("*").over(same_task) > 1)
+            & (F.col("speculative") | F.col("killed") | F.col("succeeded"))
+        ).alias("wasted"),
+    )
+
+    def time_of(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("duration_ms")).otherwise(0))
+
+    wasted = F.col("wasted")
+    totals = judged.groupBy(*STAGE_KEY).agg(
+        F.count("*").alias("attempts"),
+        F.sum("duration_ms").alias("task_ms"),
+        F.count_if(wasted).alias("wasted_attempts"),
+        time_of(wasted).alias("wasted_ms"),
+        time_of(wasted & F.col("speculative")).alias("speculative_ms"),
+    )
+    return totals.withColumn("wasted_share", ratio_or_zero(F.col("wasted_ms"), F.col("task_ms")))
+
+
+def executor_time_by_host(task_ends: DataFrame) -> DataFrame:
+    """Per stage and host, the time, reads and GC of successful task attempts, and the failed ones.
+
+    A host that is slow in every stage points to the machine, not to skewed
+    data.  Events without a host count as one host, null.
+    """
+    succeeded = F.col("succeeded")
+    failed = F.col("failed") & ~F.col("killed")
+
+    def total(name: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(name)).otherwise(0))
+
+    summed = ("executor_run_time_ms", "jvm_gc_time_ms", "shuffle_read_bytes", "shuffle_read_records")
+    return task_attempts(task_ends).groupBy(*STAGE_KEY, "host").agg(
+        F.count_if(succeeded).alias("tasks"),
+        total("duration_ms", succeeded).alias("task_ms"),
+        F.percentile(F.when(succeeded, F.col("duration_ms")), 0.5).alias("median_task_ms"),
+        *[total(name, succeeded).alias(name) for name in summed],
+        F.count_if(failed).alias("failed_tasks"),
+        total("duration_ms", failed).alias("failed_ms"),
+    )

@@ -1,4 +1,4 @@
-"""Decode event-log lines and project the three event kinds the analysis uses.
+"""Decode event-log lines and project the events of stages and tasks.
 
 Every non-blank line is parsed once with one narrow schema.  Leaf values are
 decoded as text and cast afterwards, so an odd value in one field cannot void
@@ -20,6 +20,14 @@ STAGE_SUBMITTED = "SparkListenerStageSubmitted"
 STAGE_COMPLETED = "SparkListenerStageCompleted"
 USED_KINDS = (TASK_END, STAGE_SUBMITTED, STAGE_COMPLETED)
 
+# Events about the application itself: its start, settings and jobs (see ``operators.context``).
+LOG_START = "SparkListenerLogStart"
+APP_START = "SparkListenerApplicationStart"
+ENVIRONMENT = "SparkListenerEnvironmentUpdate"
+JOB_START = "SparkListenerJobStart"
+JOB_END = "SparkListenerJobEnd"
+CONTEXT_KINDS = (LOG_START, APP_START, ENVIRONMENT, JOB_START, JOB_END)
+
 CORRUPT_FIELD = "_corrupt_record"
 
 
@@ -37,7 +45,7 @@ EVENT_SCHEMA = T.StructType(
         T.StructField(
             "Task Info",
             _text_struct(
-                "Task ID", "Index", "Attempt", "Launch Time", "Finish Time", "Failed", "Killed"
+                "Task ID", "Index", "Attempt", "Launch Time", "Finish Time", "Failed", "Killed", "Speculative", "Host"
             ),
         ),
         T.StructField(
@@ -61,6 +69,19 @@ EVENT_SCHEMA = T.StructType(
             "Stage Info",
             _text_struct("Stage ID", "Stage Attempt ID", "Stage Name", "Failure Reason"),
         ),
+        # Objects and lists of the application's events stay JSON text until a report needs them.
+        *_text_struct(
+            "App Name",
+            "Timestamp",
+            "Spark Version",
+            "Spark Properties",
+            "JVM Information",
+            "Job ID",
+            "Stage IDs",
+            "Submission Time",
+            "Completion Time",
+            "Properties",
+        ).fields,
         T.StructField(CORRUPT_FIELD, T.StringType()),
     ]
 )
@@ -77,12 +98,12 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"(?U)^\s*$")
 
 
-def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_lines(lines: DataFrame, keep: tuple[str, ...] = (), kinds: tuple[str, ...] = USED_KINDS) -> DataFrame:
     """Parse every non-blank line of ``read_event_logs`` output once.
 
     Returns ``event_log``, ``line_number``, the ``keep`` columns, ``bad`` and
-    ``kind`` (the event type for the three used kinds of good lines, else
-    null) and ``event`` (the decoded fields, kept only for those kinds).
+    ``kind`` (the event type of good lines of one of ``kinds``, else null)
+    and ``event`` (the decoded fields, kept only for those kinds).
     Blank lines are dropped: they are never bad and carry nothing.
     """
     line = F.regexp_replace("line", r"(?U)^\s+|\s+$", "")
@@ -97,7 +118,7 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
     event = F.get("events", F.lit(0))
     good = F.col("enclosed") & F.coalesce(F.size("events") == 1, F.lit(False)) & event[CORRUPT_FIELD].isNull()
-    kind = F.when(good & event["Event"].isin(*USED_KINDS), event["Event"])
+    kind = F.when(good & event["Event"].isin(*kinds), event["Event"])
     return parsed.select(
         "event_log",
         "line_number",
@@ -130,13 +151,13 @@ def audit_log_integrity(parsed: DataFrame) -> DataFrame:
     )
 
 
-def decode_events(parsed: DataFrame, rejected_logs: DataFrame) -> DataFrame:
-    """Good lines of the three used kinds, outside logs rejected as corrupt.
+def decode_events(parsed: DataFrame, rejected_logs: DataFrame, kinds: tuple[str, ...] = USED_KINDS) -> DataFrame:
+    """Good lines of the given kinds, outside logs rejected as corrupt.
 
     ``rejected_logs`` has one ``event_log`` column; it is small (one row per
     bad log), so the anti join is broadcast at run time.
     """
-    return parsed.filter(F.col("kind").isNotNull()).join(rejected_logs, "event_log", "left_anti")
+    return parsed.filter(F.col("kind").isin(*kinds)).join(rejected_logs, "event_log", "left_anti")
 
 
 def _task_ids(event: Column) -> dict[str, Column]:
@@ -185,15 +206,19 @@ def successful_task_events(events: DataFrame) -> DataFrame:
     return task_outcomes(events).filter(F.col("outcome") == "success").drop("outcome")
 
 
+def _task_span(event: Column) -> dict[str, Column]:
+    """When a task began and ended; an end that is missing or before the launch counts as the launch."""
+    launch = as_long(event["Task Info"]["Launch Time"], 0)
+    finish = as_long(event["Task Info"]["Finish Time"], 0)
+    return {"launch_ms": launch, "finish_ms": F.when(finish == 0, launch).otherwise(F.greatest(finish, launch))}
+
+
 def _metric_columns(event: Column) -> dict[str, Column]:
-    info = event["Task Info"]
     metrics = event["Task Metrics"]
-    launch = as_long(info["Launch Time"], 0)
-    finish = as_long(info["Finish Time"], None)
-    finish = F.when(finish.isNull() | (finish == 0), launch).otherwise(finish)
+    span = _task_span(event)
     shuffle = metrics["Shuffle Read Metrics"]
     return {
-        "duration_ms": F.greatest(finish - launch, F.lit(0).cast("bigint")),
+        "duration_ms": span["finish_ms"] - span["launch_ms"],
         "executor_run_time_ms": as_long(metrics["Executor Run Time"]),
         "jvm_gc_time_ms": as_long(metrics["JVM GC Time"]),
         "shuffle_read_bytes": as_long(shuffle["Remote Bytes Read"])
@@ -232,23 +257,38 @@ def task_metrics(events: DataFrame) -> DataFrame:
 
 
 def successful_tasks(events: DataFrame) -> DataFrame:
-    """Ids and metrics of each successful task event in one projection (no join needed)."""
+    """Ids, metrics, launch and finish of each successful task event in one projection (no join needed)."""
+    return task_ends(events).filter("succeeded").drop("succeeded", "failed", "killed", "speculative", "host")
+
+
+def task_ends(events: DataFrame) -> DataFrame:
+    """Every task-end event with valid ids, whatever its outcome, with its host, flags, span and metrics."""
     event = F.col("event")
+    info = event["Task Info"]
     ids = _task_ids(event)
     valid = (ids["stage_id"] >= 0) & (ids["task_id"] >= 0) & (ids["task_index"] >= 0)
-    columns = {**ids, **_metric_columns(event)}
-    return events.filter((F.col("kind") == TASK_END) & _is_success(event) & valid).select(
+    columns = {
+        **ids,
+        "host": info["Host"],
+        "succeeded": _is_success(event),
+        "failed": as_flag(info["Failed"]),
+        "killed": as_flag(info["Killed"]),
+        "speculative": as_flag(info["Speculative"]),
+        **_task_span(event),
+        **_metric_columns(event),
+    }
+    return events.filter((F.col("kind") == TASK_END) & valid).select(
         "event_log", "line_number", *[c.alias(n) for n, c in columns.items()]
     )
 
 
-def stage_events(events: DataFrame) -> DataFrame:
+def stage_events(events: DataFrame, keep: dict[str, Column] = {}) -> DataFrame:
     """Ids, name and resulting status of every stage-submitted and stage-completed event.
 
     Ids come from ``Stage Info``, then the top level, then -1 and 0; a stage
     event with id -1 is kept.  A submission leaves the attempt incomplete and
     names it; a completion is completed unless it carries a non-empty failure
-    reason, and its name is ignored.
+    reason, and its name is ignored.  ``keep`` adds columns read from the event.
     """
     event = F.col("event")
     info = event["Stage Info"]
@@ -269,4 +309,5 @@ def stage_events(events: DataFrame) -> DataFrame:
         .when(reason.isNull() | (reason == F.lit("")), F.lit("completed"))
         .otherwise(F.lit("failed"))
         .alias("status"),
+        *[column.alias(name) for name, column in keep.items()],
     )

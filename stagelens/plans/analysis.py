@@ -18,7 +18,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stagelens.operators import attempts, events, profile, rules
+from stagelens.functions.columns import ratio_or_zero
+from stagelens.operators import attempts, context, events, profile, rules
 from stagelens.operators.rules import Thresholds
 from stagelens.sources import logs
 
@@ -28,11 +29,12 @@ class EventLogAnalysis:
 
     def __init__(
         self,
-        log_files: DataFrame,
+        log_files: DataFrame | None,
         log_lines: DataFrame,
         thresholds: Thresholds = Thresholds(),
         parsed: DataFrame | None = None,
     ):
+        # Without a file listing, only views built from the parsed events are available.
         self.log_files = log_files
         self.log_lines = log_lines
         self.thresholds = thresholds
@@ -50,9 +52,17 @@ class EventLogAnalysis:
         """
         self.parsed.write.mode("overwrite").partitionBy("kind").parquet(path)
         return EventLogAnalysis(
-            self.log_files, self.log_lines, self.thresholds, read_parsed(self.log_files.sparkSession, path)
+            self.log_files, self.log_lines, self.thresholds, read_parsed(self.log_lines.sparkSession, path)
         )
 
+    def only(self, event_log: str) -> EventLogAnalysis:
+        """The analysis of one log; lines of other logs are not parsed."""
+        files = self.log_files.join(self.catalog.filter(F.col("event_log") == event_log), "path", "left_semi")
+        path = F.col("path")
+        lines = self.log_lines.filter((path == event_log) | path.startswith(event_log + "/"))
+        parsed = None if self._parsed is None else self._parsed.filter(F.col("event_log") == event_log)
+        return EventLogAnalysis(files, lines, self.thresholds, parsed)
+
     # -- layout -----------------------------------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:
@@ -70,7 +80,7 @@ class EventLogAnalysis:
     @property
     def parsed(self) -> DataFrame:
         if self._parsed is None:
-            self._parsed = events.parse_lines(self.lines)
+            self._parsed = events.parse_lines(self.lines, kinds=events.USED_KINDS + events.CONTEXT_KINDS)
         return self._parsed
 
     @cached_property
@@ -114,6 +124,12 @@ class EventLogAnalysis:
     def events(self) -> DataFrame:
         return events.decode_events(self.parsed, self.corrupt_logs)
 
+    @cached_property
+    def context(self) -> DataFrame:
+        """Events about the application itself: start, settings and jobs, and submitted stages."""
+        kinds = (*events.CONTEXT_KINDS, events.STAGE_SUBMITTED)
+        return events.decode_events(self.parsed, self.corrupt_logs, kinds)
+
     # -- tasks ----------------------------------------------------------------------------
     @cached_property
     def task_outcomes(self) -> DataFrame:
@@ -131,6 +147,11 @@ class EventLogAnalysis:
     def latest_tasks(self) -> DataFrame:
         return attempts.latest_task_attempts(events.successful_tasks(self.events))
 
+    @cached_property
+    def task_ends(self) -> DataFrame:
+        """Every task-end event with valid ids, failed and killed ones included."""
+        return events.task_ends(self.events)
+
     # -- stage attempts -------------------------------------------------------------------
     @cached_property
     def stage_events(self) -> DataFrame:
@@ -175,26 +196,13 @@ class EventLogAnalysis:
         return rules.stage_codes(self.profile, self.thresholds)
 
     # -- reports ------------------------------------------------------------------------------
+    def stage_findings(self) -> DataFrame:
+        """Every chosen stage with its findings, explanations and evidence, stages without findings included."""
+        return self.chosen.join(self.findings, ["event_log", "stage_id"], "left").drop("stage_attempt_id")
+
     def stage_report(self) -> DataFrame:
-        """Every chosen stage with its findings and explanations, stages without findings included."""
-        found = self.findings.select(
-            "event_log", "stage_id", "code", "rank", "position", "explanation"
-        )
-        return (
-            self.chosen.join(found, ["event_log", "stage_id"], "left")
-            .select(
-                "event_log",
-                "stage_id",
-                "name",
-                "status",
-                "task_count",
-                "code",
-                "rank",
-                "position",
-                "explanation",
-            )
-            .orderBy("event_log", "stage_id", "position")
-        )
+        """Every chosen stage with its findings and explanations, in reading order."""
+        return self.stage_findings().drop("evidence").orderBy("event_log", "stage_id", "position")
 
     def stage_verdicts(self) -> DataFrame:
         """One row per chosen stage with its attempt, name, status, task count and fired codes."""
@@ -271,6 +279,64 @@ class EventLogAnalysis:
         order = Window.orderBy(F.desc("imbalance"), "event_log", "stage_id")
         return top.select(F.row_number().over(order).cast("int").alias("position"), "*")
 
+    def slow_stage_triage(self) -> DataFrame:
+        """Each log's stages by elapsed time, with the time spent waiting for the last task, and the fired codes."""
+        key = ["event_log", "stage_id"]
+        spans = attempts.latest_task_attempts(events.successful_tasks(self.events), ("launch_ms", "finish_ms"))
+        spans = attempts.chosen_attempt_tasks(spans, self.chosen)
+        # Keeping the two latest tasks of a stage is a group limit, which Spark applies before the shuffle too.
+        latest = Window.partitionBy(*key).orderBy(F.desc("finish_ms"))
+        waits = (
+            spans.withColumn("place", F.row_number().over(latest))
+            .filter("place <= 2")
+            .groupBy(*key)
+            .agg((F.max("finish_ms") - F.min("finish_ms")).alias("last_task_wait_ms"))
+        )
+        stages = spans.groupBy(*key).agg(F.min("launch_ms").alias("began"), F.max("finish_ms").alias("ended"))
+        log = Window.partitionBy("event_log")
+        wall = F.col("ended") - F.col("began")
+        log_wall = F.max("ended").over(log) - F.min("began").over(log)
+        slowest_first = log.orderBy(F.desc("wall_ms"), "stage_id")
+        return (
+            stages.select(*key, wall.alias("wall_ms"), ratio_or_zero(wall, log_wall).alias("wall_share"))
+            .withColumn("position", F.row_number().over(slowest_first))
+            .join(waits, key)
+            .join(self.stage_verdicts(), key)
+            .select(*key, "position", "name", "wall_ms", "last_task_wait_ms", "wall_share", "codes")
+        )
+
+    def stage_imbalance_trend(self) -> DataFrame:
+        """Each application's stages from run to run, by application and stage name, with the figures of the run before.
+
+        Stages of one name in one log share a row that holds their largest figures.
+        """
+        skewed = rules.skew_signals(self.thresholds)["fires"]
+        figures = (
+            self.profile.withColumn("skewed", skewed)
+            .join(self.chosen.select("event_log", "stage_id", F.col("name").alias("stage_name")), ["event_log", "stage_id"])
+            .groupBy("event_log", "stage_name")
+            .agg(
+                F.count("*").alias("stages"),
+                F.max(F.greatest("byte_vs_uniform", "record_vs_uniform")).alias("imbalance"),
+                F.max("max_to_median").alias("max_to_median"),
+                F.bool_or("skewed").alias("data_skew"),
+            )
+        )
+        runs = Window.partitionBy("app_name", "stage_name").orderBy("started_at", "event_log")
+        return context.app_starts(self.context).join(figures, "event_log").select(
+            "app_name",
+            "stage_name",
+            "event_log",
+            "started_at",
+            F.row_number().over(runs).cast("bigint").alias("run"),
+            "stages",
+            "imbalance",
+            "max_to_median",
+            "data_skew",
+            F.lag("imbalance").over(runs).alias("previous_imbalance"),
+            F.lag("max_to_median").over(runs).alias("previous_max_to_median"),
+        )
+
     def threshold_sweep(
         self,
         max_to_median: list[float] = (2, 2.5, 3, 4, 5),

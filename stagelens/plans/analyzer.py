@@ -9,6 +9,8 @@ whole job.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,8 @@ from stagelens.operators.rules import Thresholds
 from stagelens.plans.analysis import EventLogAnalysis
 from stagelens.sources.tables import read_table, write_partitions, write_table
 
+log = logging.getLogger(__name__)
+
 STAGE_KEY = ["event_log", "stage_id"]
 RESULT_COLUMNS = (
     "event_log",
@@ -114,6 +118,38 @@ def analyze_one_stage(
     return picked
 
 
+def analyze_log_strict(analysis: EventLogAnalysis, event_log: str) -> DataFrame:
+    """The stages of one log with their findings and evidence, or an error that says why it can't be trusted.
+
+    Fails when the log is not listed, cannot be read, holds a corrupt line
+    (the error names the first) or has no stage.  A cut last line, as a
+    crashed application leaves it, only gives a warning.  Faults in other
+    logs do not matter, and nothing is written.
+    """
+    one = analysis.only(event_log)
+    if one.layouts.isEmpty():
+        raise ValueError(f"{event_log} is not a listed event log.")
+    problem = one.quarantine.first()
+    if problem and problem.reason == "truncated":
+        log.warning("%s: line %d is cut off and was skipped", event_log, problem.line_number)
+    elif problem and problem.reason == "corrupt":
+        raise ValueError(f"{event_log}: line {problem.line_number} is corrupt.")
+    elif problem:
+        raise ValueError(f"{event_log} cannot be read: {problem.reason}.")
+    if one.chosen.isEmpty():
+        raise ValueError(f"{event_log} holds no stage to analyze.")
+    return one.stage_findings().drop("event_log")
+
+
+def longest_log(analysis: EventLogAnalysis) -> str:
+    """The log with the most lines among those with a stage to analyze, the smallest name on ties."""
+    analyzed = analysis.log_catalog().join(analysis.chosen, "event_log", "left_semi")
+    longest = analyzed.orderBy(F.desc("lines"), "event_log").first()
+    if longest is None:
+        raise ValueError("No event log holds a stage to analyze.")
+    return longest.event_log
+
+
 FLEET_TASK_SCHEMA = T.StructType(
     [
         T.StructField("stage_id", T.LongType()),

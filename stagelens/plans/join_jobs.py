@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagelens.operators import joins, keys, verify
 from stagelens.plans import experiment, runs
-from stagelens.plans.log_jobs import open_logs
+from stagelens.plans.log_jobs import open_logs, open_session_logs
 from stagelens.session import input_output_path
 from stagelens.sources.reports import write_json_lines
 from stagelens.sources.tables import read_table, write_table
@@ -165,9 +165,24 @@ def run_wall_time_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summarize_experiment_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary per registered run; also written as a JSON report under the shared folder."""
     summaries = runs.summarize_experiment_runs(read_runs(spark, tables_dir), open_logs(spark, tables_dir))
-    path = input_output_path(spark, tables_dir, "run-summaries")
+    return _reported(summaries, input_output_path(spark, tables_dir, "run-summaries"))
+
+
+def summarize_job_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary per job group of each shared session; also written as a JSON report under the shared folder."""
+    summaries = runs.summarize_job_groups(open_session_logs(spark, tables_dir))
+    return _reported(summaries, input_output_path(spark, tables_dir, "job-group-summaries"))
+
+
+def _reported(summaries: DataFrame, path: str) -> DataFrame:
+    """The summaries as read back from the JSON report written to ``path``."""
     write_json_lines(summaries, path)
-    return spark.read.schema(summaries.schema).json(path)
+    return summaries.sparkSession.read.schema(summaries.schema).json(path)
+
+
+def check_experiment_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settings and versions in which each mitigated run differs from its baseline."""
+    return runs.check_experiment_controls(read_runs(spark, tables_dir), open_logs(spark, tables_dir))
 
 
 def compare_runs_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:

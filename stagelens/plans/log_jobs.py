@@ -59,18 +59,33 @@ def open_logs(
     ``spark.stagelens.parseTasks`` to deal its lines over so many tasks first.
     """
     log_files, log_lines = read_log_tables(spark, tables_dir)
-    parse_tasks = spark.conf.get(PARSE_TASKS, None)
-    spread = log_lines.repartition(int(parse_tasks)) if parse_tasks else log_lines
-    analysis = EventLogAnalysis(log_files, spread, thresholds)
     tables = [f"{tables_dir}/log_files.parquet", f"{tables_dir}/log_lines.parquet"]
-    staged = output_path(spark, "staged-events-v3", input_fingerprint(spark, tables))
+    return _staged(spark, EventLogAnalysis(log_files, _spread(spark, log_lines), thresholds), tables)
+
+
+def open_session_logs(spark: SparkSession, tables_dir: str) -> EventLogAnalysis:
+    """The analysis of ``session_log_lines``, where each path is one whole readable log."""
+    table = f"{tables_dir}/session_log_lines.parquet"
+    lines = _spread(spark, spark.read.parquet(table)).withColumnRenamed("path", "event_log")
+    parsed = events.parse_lines(lines, kinds=events.USED_KINDS + events.CONTEXT_KINDS)
+    return _staged(spark, EventLogAnalysis(None, lines, parsed=parsed), [table])
+
+
+def _spread(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    parse_tasks = spark.conf.get(PARSE_TASKS, None)
+    return lines.repartition(int(parse_tasks)) if parse_tasks else lines
+
+
+def _staged(spark: SparkSession, analysis: EventLogAnalysis, tables: list[str]) -> EventLogAnalysis:
+    """The analysis on parsed events stored under the fingerprint of ``tables``, which are written if they are missing."""
+    staged = output_path(spark, "staged-events-v4", input_fingerprint(spark, tables))
     try:
         spark.read.text(f"{staged}/_SUCCESS").collect()
     except Exception as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise
         return analysis.materialized(staged)
-    return EventLogAnalysis(log_files, log_lines, thresholds, read_parsed(spark, staged))
+    return EventLogAnalysis(analysis.log_files, analysis.log_lines, analysis.thresholds, read_parsed(spark, staged))
 
 
 # -- layout and reading ----------------------------------------------------------------------
@@ -253,19 +268,19 @@ def gc_pressure_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.gc_pressure_findings(open_logs(spark, tables_dir).profile)
 
 
-def ranked_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every finding at default thresholds, numbered within its stage by rank then code."""
-    return open_logs(spark, tables_dir).ranked
+def ranked_diagnosis(spark: SparkSession, tables_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Every finding, numbered within its stage by rank then code."""
+    return open_logs(spark, tables_dir, thresholds).ranked
 
 
-def findings_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+def findings_evidence(spark: SparkSession, tables_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Every finding with its evidence map of rounded figures and thresholds."""
-    return rules.findings_evidence(open_logs(spark, tables_dir).profile)
+    return rules.findings_evidence(open_logs(spark, tables_dir).profile, thresholds)
 
 
-def stage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_report(spark: SparkSession, tables_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Every chosen stage with its findings and explanations, stages without findings included."""
-    return open_logs(spark, tables_dir).stage_report()
+    return open_logs(spark, tables_dir, thresholds).stage_report()
 
 
 def log_findings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,31 +298,72 @@ def threshold_sensitivity_sweep(spark: SparkSession, tables_dir: str) -> DataFra
     return open_logs(spark, tables_dir).threshold_sweep()
 
 
-def export_findings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+def slow_stage_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each log's stages from the slowest on, with the wait for the last task and the fired codes."""
+    return open_logs(spark, tables_dir).slow_stage_triage()
+
+
+def stage_imbalance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imbalance and max-to-median of each application's stages from run to run."""
+    return open_logs(spark, tables_dir).stage_imbalance_trend()
+
+
+def speculative_task_waste(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stage, the task time spent in attempts that another attempt of the same task made useless."""
+    return attempts.speculative_task_waste(open_logs(spark, tables_dir).task_ends)
+
+
+def executor_time_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stage and host, task time, reads, GC and failures, to tell a slow node from skewed data."""
+    return attempts.executor_time_by_host(open_logs(spark, tables_dir).task_ends)
+
+
+def export_findings_json(spark: SparkSession, tables_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Write findings with evidence as JSON lines and return the rows written."""
     from stagelens.sources.reports import export_findings
 
-    found = rules.findings_evidence(open_logs(spark, tables_dir).profile)
+    found = rules.findings_evidence(open_logs(spark, tables_dir).profile, thresholds)
     return export_findings(found, input_output_path(spark, tables_dir, "findings-json"))
 
 
 # -- whole analyzer -------------------------------------------------------------------------
-def analyze_event_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole analyzer at default thresholds; leaves its tables under the shared folder."""
+def analyze_event_logs(spark: SparkSession, tables_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Whole analyzer; leaves its tables under the shared folder."""
     from stagelens.plans.analyzer import analyze_event_logs as run
 
     staged = open_logs(spark, tables_dir)
-    return run(staged.log_files, staged.log_lines, input_output_path(spark, tables_dir, "analysis"), staged=staged)
+    out = input_output_path(spark, tables_dir, "analysis")
+    return run(staged.log_files, staged.log_lines, out, thresholds, staged)
 
 
 def analyze_one_stage(
-    spark: SparkSession, tables_dir: str, stage_id: int = 0, event_log: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    stage_id: int = 0,
+    event_log: str | None = None,
+    thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """The analyzer's rows for one stage id; fails with a clear error when no log holds it."""
     from stagelens.plans.analyzer import analyze_one_stage as run
 
     log_files, log_lines = read_log_tables(spark, tables_dir)
-    return run(log_files, log_lines, stage_id, event_log)
+    return run(log_files, log_lines, stage_id, event_log, thresholds)
+
+
+def analyze_log_strict(
+    spark: SparkSession, tables_dir: str, event_log: str | None = None, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """One log's stages with findings and evidence; fails on a log with any fault but a cut last line.
+
+    Without ``event_log``, the longest log with a stage to analyze is taken.
+    """
+    from stagelens.plans.analyzer import analyze_log_strict as run
+    from stagelens.plans.analyzer import longest_log
+
+    if event_log is not None:
+        return run(EventLogAnalysis(*read_log_tables(spark, tables_dir), thresholds), event_log)
+    analysis = open_logs(spark, tables_dir, thresholds)
+    return run(analysis, longest_log(analysis))
 
 
 def fleet_log_tasks_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,14 +391,14 @@ def ingest_event_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stagelens.plans.ingest import ingest_event_logs as run
 
     log_files, log_lines = read_log_tables(spark, tables_dir)
-    return run(log_files, log_lines, input_output_path(spark, tables_dir, "ingest-v3"))
+    return run(log_files, log_lines, input_output_path(spark, tables_dir, "ingest-v4"))
 
 
 def _log_stream(spark: SparkSession, tables_dir: str):
     from stagelens.streaming.logs import run_log_stream
 
     log_files, _ = read_log_tables(spark, tables_dir)
-    state = input_output_path(spark, tables_dir, "stream-v3")
+    state = input_output_path(spark, tables_dir, "stream-v4")
     # A glob, so the stream source accepts a table stored as one file as well as a folder.
     return run_log_stream(spark, log_files, f"{tables_dir}/log_lines.parquet*", state)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagelens.operators import context, rules
 from stagelens.operators import profile as prof
-from stagelens.operators import rules
 from stagelens.plans.analysis import EventLogAnalysis
 
 
@@ -39,37 +39,128 @@ def heaviest_stage_figures(analysis: EventLogAnalysis) -> DataFrame:
     )
 
 
-def summarize_experiment_runs(app_runs: DataFrame, analysis: EventLogAnalysis) -> DataFrame:
-    """One summary per run: heaviest shuffle stage, findings fired there, their evidence, wall time.
-
-    Findings use default thresholds.  A run whose log is missing, rejected or
-    without a shuffle stage gets a null stage, 0 tasks and no findings.
-    """
-    stages = heaviest_stage_figures(analysis)
-    fired = rules.findings(stages.drop("status"), rules.Thresholds())
-    by_stage = fired.groupBy("event_log", "stage_id").agg(
+def _found_by_stage(stages: DataFrame) -> DataFrame:
+    """Per profiled stage, its findings at default thresholds as one list in report order."""
+    return rules.findings(stages, rules.Thresholds()).groupBy("event_log", "stage_id").agg(
         F.array_sort(
             F.collect_list(F.struct("position", "code", "evidence")),
             lambda a, b: F.signum(a["position"] - b["position"]).cast("int"),
         ).alias("found")
     )
-    stages = stages.select("event_log", "stage_id", "status", "task_count").join(
-        by_stage, ["event_log", "stage_id"], "left"
-    )
-    runs = distinct_runs(app_runs)
+
+
+def _summary_columns() -> list[Column]:
+    """Columns of a summary that describe its heaviest stage, from ``status``, ``task_count`` and ``found``."""
     found = F.coalesce("found", F.array())
-    return runs.join(stages, "event_log", "left").select(
-        "run_id",
-        "mode",
-        "event_log",
-        "stage_id",
+    return [
         F.col("status").alias("stage_status"),
         F.coalesce("task_count", F.lit(0)).cast("bigint").alias("task_count"),
         F.transform(found, lambda f: f["code"]).cast("array<string>").alias("diagnoses"),
         F.map_from_entries(F.transform(found, lambda f: F.struct(f["code"], f["evidence"])))
         .cast("map<string,map<string,double>>")
         .alias("evidence"),
-        "write_wall_time_seconds",
+    ]
+
+
+def summarize_experiment_runs(app_runs: DataFrame, analysis: EventLogAnalysis) -> DataFrame:
+    """One summary per run: heaviest shuffle stage, findings fired there, their evidence, wall time.
+
+    Findings use default thresholds.  A run whose log is missing, rejected or
+    without a shuffle stage gets a null stage, 0 tasks and no findings.
+    """
+    stages = heaviest_stage_figures(analysis)
+    by_stage = _found_by_stage(stages.drop("status"))
+    stages = stages.select("event_log", "stage_id", "status", "task_count").join(
+        by_stage, ["event_log", "stage_id"], "left"
+    )
+    return distinct_runs(app_runs).join(stages, "event_log", "left").select(
+        "run_id", "mode", "event_log", "stage_id", *_summary_columns(), "write_wall_time_seconds"
+    )
+
+
+def summarize_job_groups(analysis: EventLogAnalysis) -> DataFrame:
+    """One summary per job group of each log, for runs that share one session.
+
+    Gives the group's stages, its heaviest shuffle stage with the findings
+    fired there, and the wall time from its first submission to its last
+    completion among jobs that ended.  Stages outside any group count as one
+    group, null.
+    """
+    stage_key, group_key = ["event_log", "stage_id"], ["event_log", "job_group"]
+    started_jobs = context.jobs(analysis.context)
+    groups = context.stage_job_groups(analysis.context, started_jobs)
+    read = F.col("shuffle_read_bytes")
+    heaviest = F.max_by(
+        F.struct("stage_id", "status", "task_count"),
+        F.when((F.col("task_count") >= rules.MIN_TASKS) & (read > 0), F.struct(read, -F.col("stage_id"))),
+    )
+    summaries = (
+        analysis.chosen.join(groups, stage_key, "left")
+        .join(analysis.profile.select(*stage_key, "shuffle_read_bytes"), stage_key, "left")
+        .groupBy(*group_key)
+        .agg(F.count("*").alias("stages"), heaviest.alias("heaviest"))
+        .select(*group_key, "stages", "heaviest.*")
+        .join(_found_by_stage(analysis.profile), stage_key, "left")
+    )
+    walls = started_jobs.filter("ended").groupBy(F.col("event_log").alias("log"), F.col("job_group").alias("group")).agg(
+        (F.max("completed_ms") - F.min("submitted_ms")).alias("wall_ms")
+    )
+    same_group = (F.col("event_log") == F.col("log")) & F.col("job_group").eqNullSafe(F.col("group"))
+    return summaries.join(walls, same_group, "left").select(
+        *group_key, "stages", "stage_id", *_summary_columns(), "wall_ms"
+    )
+
+
+# Settings that only name a run, so they differ between any two.
+NAMING_SETTINGS = (
+    "spark.app.id",
+    "spark.app.name",
+    "spark.app.startTime",
+    "spark.driver.host",
+    "spark.driver.port",
+    "spark.eventLog.dir",
+)
+
+
+def check_experiment_controls(
+    app_runs: DataFrame, analysis: EventLogAnalysis, ignored: tuple[str, ...] = NAMING_SETTINGS
+) -> DataFrame:
+    """Settings and versions in which each mitigated run differs from its baseline, in order of their names.
+
+    An experiment is sound if only the settings of its mechanism are listed.
+    ``differences`` is null when either log is missing, rejected or does not
+    tell its settings.
+    """
+    settings = context.log_settings(analysis.context).select("event_log", F.struct("*").alias("settings"))
+    runs = distinct_runs(app_runs).join(settings, "event_log", "left")
+    mine = runs.filter(F.col("baseline_run_id").isNotNull()).select(
+        "run_id", "baseline_run_id", "mode", F.col("settings").alias("mine")
+    )
+    base = runs.select(F.col("run_id").alias("baseline_run_id"), F.col("settings").alias("base"))
+    versions = {"Java Version": "java_version", "Spark Version": "spark_version"}
+
+    def value(side: Column, name: Column) -> Column:
+        found = F.try_element_at(side["properties"], name)
+        for setting, field in versions.items():
+            found = F.when(name == setting, side[field]).otherwise(found)
+        return found
+
+    mine_, base_ = F.col("mine"), F.col("base")
+    names = F.array_union(F.map_keys(mine_["properties"]), F.map_keys(base_["properties"]))
+    names = F.array_union(names, F.array(*[F.lit(name) for name in versions]))
+    names = F.sort_array(F.array_except(names, F.array(*[F.lit(name) for name in ignored]).cast("array<string>")))
+    compared = F.transform(
+        names,
+        lambda name: F.struct(
+            name.alias("setting"), value(base_, name).alias("baseline_value"), value(mine_, name).alias("run_value")
+        ),
+    )
+    differences = F.filter(compared, lambda c: ~c["baseline_value"].eqNullSafe(c["run_value"]))
+    return mine.join(base, "baseline_run_id").select(
+        "run_id",
+        "baseline_run_id",
+        "mode",
+        F.when(mine_.isNotNull() & base_.isNotNull(), differences).alias("differences"),
     )
 
 
