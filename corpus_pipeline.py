@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stagelens.llm import exact_dedup, language_id, sentence_pieces, simhash, source_mix
 from stagelens.llm.jobs import read_model, read_table
-from stagelens.llm.staging import staged, use_text_batches
+from stagelens.llm.staging import free_name, staged, use_text_batches
 
 # Natural text shares far more of its n-grams with its language than this.
 LEAST_LANGUAGE_SCORE = 0.2
@@ -25,9 +25,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents without text in a known language; set ``lang`` where it is missing."""
     use_text_batches(spark)
     model = spark.sparkContext.broadcast(language_id.learn_languages(docs))
-    found = docs.withColumn("_found", language_id.language_of(F.col("text"), model))
-    known = (F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
+    name = free_name("found", docs)
+    found = F.col(name)
+    known = (found["lang"] != language_id.UNDETERMINED) & (found["score"] >= LEAST_LANGUAGE_SCORE)
+    judged = docs.withColumn(name, language_id.language_of(F.col("text"), model)).where(known)
+    return judged.withColumn("lang", F.coalesce("lang", found["lang"])).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

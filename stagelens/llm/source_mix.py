@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagelens.llm.staging import lookup, staged
+from stagelens.llm.staging import free_name, lookup, staged
 
 WORD = r"[^ \t-\r]+"
 WORD_AND_SPACE = r"[^ \t-\r]+[ \t-\r]*"
@@ -212,24 +212,29 @@ def mixed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     those of ``mix_sources``.
     """
     _, mix = mix_sources(docs, id_column, text_column, **settings)
+    mixed_id, mixed_hash, mixed = (free_name(name, docs) for name in ("mixed_id", "mixed_hash", "mixed"))
     passages = (
         mix.groupBy("doc_id", "text_hash", "row", "turn", "size")
         .agg(F.sum("words").alias("words"), F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("parts"))
         .dropDuplicates(["doc_id", "text_hash", "turn"])
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.struct("size", "words", "parts").alias("_taken"))
+        .select(
+            F.col("doc_id").alias(mixed_id),
+            F.col("text_hash").alias(mixed_hash),
+            F.struct("size", "words", "parts").alias(mixed),
+        )
     )
-    text = F.col(text_column)
-    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+    text, taken = F.col(text_column), F.col(mixed)
+    same = F.col(id_column).eqNullSafe(F.col(mixed_id)) & (F.xxhash64(text) == F.col(mixed_hash))
 
     def passage(words: Column) -> Column:
-        parts = F.transform("_taken.parts", lambda part: F.array_join(F.slice(words, part.first_word + 1, part.words), ""))
+        parts = F.transform(taken["parts"], lambda part: F.array_join(F.slice(words, part.first_word + 1, part.words), ""))
         return F.array_join(parts, "")
 
     # As the one element of an array, the words are split once and not again for each part.
     words = F.array(F.regexp_extract_all(text, F.lit(WORD_AND_SPACE), F.lit(0)))
-    whole = F.col("_taken.words") == F.col("_taken.size")
-    taken = F.when(whole, text).otherwise(F.transform(words, passage)[0])
-    return docs.join(passages, same).withColumn(text_column, taken).select(*docs.columns)
+    whole = taken["words"] == taken["size"]
+    passages_text = F.when(whole, text).otherwise(F.transform(words, passage)[0])
+    return docs.join(passages, same).withColumn(text_column, passages_text).select(*docs.columns)
 
 
 def words_taken(documents: DataFrame, mix: DataFrame) -> DataFrame:

@@ -57,7 +57,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, size: str, total: int) -
     )
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """``name``, made longer if ``df`` has a column of that name."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def without_ids(rows: DataFrame, dropped: DataFrame, id_column: str) -> DataFrame:
     """``rows`` but for those whose id, null included, is in the only column of ``dropped``."""
-    ids = dropped.toDF("_dropped").distinct()
-    return rows.join(ids, F.col(id_column).eqNullSafe(F.col("_dropped")), "left_anti")
+    gone = free_name("dropped", rows)
+    return rows.join(dropped.toDF(gone).distinct(), F.col(id_column).eqNullSafe(F.col(gone)), "left_anti")

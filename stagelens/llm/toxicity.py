@@ -106,9 +106,8 @@ def learn_toxicity(
     usable = labels.select(F.col(id_column).alias("_id"), F.col("label").cast("int").alias("_label")).dropna()
     share = training_rows / max(1, usable.count())
     drawn = staged(usable.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < min(1.0, share) * (1 << 30)), "labels")
-    sample = docs.join(F.broadcast(drawn), F.col(id_column) == F.col("_id")).select(
-        F.coalesce(text_column, F.lit("")).alias("text"), F.col("_label").alias("label")
-    )
+    texts = docs.select(F.col(id_column).alias("_id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    sample = texts.join(F.broadcast(drawn), "_id").select("text", F.col("_label").alias("label"))
     sample = staged(sample, "training-texts")
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
