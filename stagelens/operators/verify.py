@@ -33,13 +33,15 @@ def multiset_diff(left: DataFrame, right: DataFrame, columns: Sequence[str]) ->
 
 
 def difference_counts(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row: how many rows are only on the left and only on the right (multiset sense)."""
+    """One row: how many rows are only on the left and only on the right (multiset sense), and each side's rows."""
     cols = list(columns)
     tagged = left.select(*cols, F.lit(1).cast("bigint").alias("_n")).unionByName(
         right.select(*cols, F.lit(-1).cast("bigint").alias("_n"))
     )
-    balance = tagged.groupBy(*cols).agg(F.sum("_n").alias("_n"))
+    balance = tagged.groupBy(*cols).agg(F.sum("_n").alias("_n"), F.count_if(F.col("_n") > 0).alias("_left"), F.count("*").alias("_all"))
     return balance.agg(
+        F.coalesce(F.sum("_left"), F.lit(0)).alias("left_rows"),
+        F.coalesce(F.sum(F.col("_all") - F.col("_left")), F.lit(0)).alias("right_rows"),
         F.coalesce(F.sum(F.when(F.col("_n") > 0, F.col("_n"))), F.lit(0)).cast("bigint").alias("left_only"),
         F.coalesce(F.sum(F.when(F.col("_n") < 0, -F.col("_n"))), F.lit(0)).cast("bigint").alias("right_only"),
     )
@@ -58,7 +60,7 @@ def compare_strategies(
     report has one row per candidate, so gathering it is bounded.
     """
     parts = [
-        difference_counts(baseline, frame, columns).select(F.lit(name).alias("candidate"), "*")
+        difference_counts(baseline, frame, columns).select(F.lit(name).alias("candidate"), "left_only", "right_only")
         for name, frame in candidates.items()
     ]
     report = parts[0]

@@ -33,15 +33,20 @@ class EventLogAnalysis:
         log_lines: DataFrame,
         thresholds: Thresholds = Thresholds(),
         parsed: DataFrame | None = None,
+        stored: dict[str, DataFrame] | None = None,
     ):
         # Without a file listing, only views built from the parsed events are available.
         self.log_files = log_files
         self.log_lines = log_lines
         self.thresholds = thresholds
         self._parsed = parsed
+        # Views by name that are read from stored tables instead of being built again.
+        self.stored = stored or {}
+        for name, table in self.stored.items():
+            setattr(self, name, table)
 
     def with_thresholds(self, thresholds: Thresholds) -> EventLogAnalysis:
-        return EventLogAnalysis(self.log_files, self.log_lines, thresholds, self.parsed)
+        return EventLogAnalysis(self.log_files, self.log_lines, thresholds, self.parsed, self.stored)
 
     def materialized(self, path: str) -> EventLogAnalysis:
         """Write the parsed events to ``path`` and continue from there.
@@ -60,8 +65,10 @@ class EventLogAnalysis:
         files = self.log_files.join(self.catalog.filter(F.col("event_log") == event_log), "path", "left_semi")
         path = F.col("path")
         lines = self.log_lines.filter((path == event_log) | path.startswith(event_log + "/"))
-        parsed = None if self._parsed is None else self._parsed.filter(F.col("event_log") == event_log)
-        return EventLogAnalysis(files, lines, self.thresholds, parsed)
+        mine = F.col("event_log") == event_log
+        parsed = None if self._parsed is None else self._parsed.filter(mine)
+        stored = {name: table.filter(mine) for name, table in self.stored.items()}
+        return EventLogAnalysis(files, lines, self.thresholds, parsed, stored)
 
     # -- layout -----------------------------------------------------------------------------
     @cached_property

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import time
 from datetime import datetime, timezone
+from statistics import median
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -60,8 +61,13 @@ def run_mode(
     partitions: int = joins.DEFAULT_PARTITIONS,
     split: joins.SkewSplit = joins.SkewSplit(),
 ) -> dict:
-    """Run one mode's join, write it to ``path`` and return its timing and stage task counts."""
+    """Run one mode's join, write it to ``path`` and return its timing and stage task counts.
+
+    The time covers all that a mode needs, such as reading the list of hot keys.
+    """
     spark = fact.sparkSession
+    started_at = datetime.now(timezone.utc)
+    started = time.perf_counter()
     group = f"stagelens-hot-key-join-{mode}-{time.time_ns()}"
     if mode == "baseline":
         settings, joined = PLAIN_SETTINGS, joins.merge_join(fact, dim, "key", partitions)
@@ -72,8 +78,6 @@ def run_mode(
         settings, joined = PLAIN_SETTINGS, joins.salted_join(fact, dim, hot, "key", "id", partitions)
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    started_at = datetime.now(timezone.utc)
-    started = time.perf_counter()
     with scoped_settings(spark, settings), JobGroup(spark, group, f"hot-key join, {mode}"):
         write_table(joined.select(*RESULT_COLUMNS), path)
     seconds = time.perf_counter() - started
@@ -151,25 +155,23 @@ def hot_key_join_experiment(
     """Run all three modes, write each result under ``out_dir/<mode>``, and verify equal multisets.
 
     Also writes ``out_dir/runs``, a registry of the three runs shaped like
-    ``app_runs``.  Returns ``mode``, ``rows_written``, ``equal_to_baseline``;
+    ``app_runs``.  The modes' events are kept only if the session writes an
+    event log.  Returns ``mode``, ``rows_written``, ``equal_to_baseline``;
     raises :class:`MismatchError` after reporting when a mitigated result differs.
     """
     spark = fact.sparkSession
     hot = joins.hot_key_buckets(salt_keys)
+    if event_log_location(spark) is None:
+        log.warning("spark.eventLog.enabled is off: the experiment leaves no event log to analyze")
     runs = [run_mode(mode, fact, dim, hot, f"{out_dir}/{mode}", partitions, split) for mode in MODES]
     write_table(run_registry(spark, "hot-key-join", runs), f"{out_dir}/runs")
     baseline = read_table(spark, f"{out_dir}/baseline", RESULT_COLUMNS)
-    rows = []
-    for mode in MODES:
-        written = read_table(spark, f"{out_dir}/{mode}", RESULT_COLUMNS)
-        diff = difference_counts(baseline, written, RESULT_COLUMNS).first()
-        rows.append(
-            Row(
-                mode=mode,
-                rows_written=written.count(),
-                equal_to_baseline=diff.left_only == 0 and diff.right_only == 0,
-            )
-        )
+    mitigated = {mode: read_table(spark, f"{out_dir}/{mode}", RESULT_COLUMNS) for mode in MODES[1:]}
+    compared = {mode: difference_counts(baseline, written, RESULT_COLUMNS).first() for mode, written in mitigated.items()}
+    rows = [Row(mode=MODES[0], rows_written=compared[MODES[1]].left_rows, equal_to_baseline=True)]
+    for mode, diff in compared.items():
+        equal = diff.left_only == 0 and diff.right_only == 0
+        rows.append(Row(mode=mode, rows_written=diff.right_rows, equal_to_baseline=equal))
     report = spark.createDataFrame(rows, "mode string, rows_written bigint, equal_to_baseline boolean")
     for row in rows:
         log.info("%s: %d rows, equal to baseline: %s", row.mode, row.rows_written, row.equal_to_baseline)
@@ -186,24 +188,33 @@ def join_mitigation_timing(
     out_dir: str,
     partitions: int = joins.DEFAULT_PARTITIONS,
     split: joins.SkewSplit = joins.SkewSplit(),
+    repeats: int = 3,
 ) -> DataFrame:
-    """Wall time of each mode's join-and-write, its speed-up over the plain join, and its widest stage.
+    """Median wall time of each mode's join-and-write, its speed-up over the plain join, and its widest stage.
 
+    One run of every mode first warms the session up and does not count.  Of
+    the ``repeats`` rounds after it, each starts with another mode.
     Returns ``mode``, ``wall_seconds``, ``speedup_vs_baseline`` and
     ``max_stage_tasks`` (more tasks than partitions means a split happened).
     """
     spark = fact.sparkSession
     hot = joins.hot_key_buckets(salt_keys)
-    runs = [run_mode(m, fact, dim, hot, f"{out_dir}/{m}", partitions, split) for m in MODES]
-    base = runs[0]["seconds"]
+    runs: dict[str, list[dict]] = {mode: [] for mode in MODES}
+    for turn in range(repeats + 1):
+        first = turn % len(MODES)
+        for mode in MODES[first:] + MODES[:first]:
+            run = run_mode(mode, fact, dim, hot, f"{out_dir}/{mode}", partitions, split)
+            if turn:
+                runs[mode].append(run)
+    seconds = {mode: median(run["seconds"] for run in own) for mode, own in runs.items()}
     rows = [
         Row(
-            mode=r["mode"],
-            wall_seconds=float(r["seconds"]),
-            speedup_vs_baseline=float(base / r["seconds"]) if r["seconds"] > 0 else None,
-            max_stage_tasks=int(max(r["stage_tasks"], default=0)),
+            mode=mode,
+            wall_seconds=seconds[mode],
+            speedup_vs_baseline=seconds["baseline"] / seconds[mode],
+            max_stage_tasks=max((tasks for run in own for tasks in run["stage_tasks"]), default=0),
         )
-        for r in runs
+        for mode, own in runs.items()
     ]
     return spark.createDataFrame(
         rows, "mode string, wall_seconds double, speedup_vs_baseline double, max_stage_tasks bigint"

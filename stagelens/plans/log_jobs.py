@@ -16,6 +16,7 @@ from stagelens.operators.rules import Thresholds
 from stagelens.plans.analysis import EventLogAnalysis, read_log_tables, read_parsed
 from stagelens.session import input_output_path, output_path
 from stagelens.sources import logs
+from stagelens.sources.tables import read_table, write_table
 
 PARSE_TASKS = "spark.stagelens.parseTasks"
 TASK_COLUMNS = (
@@ -48,9 +49,9 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 def open_logs(
     spark: SparkSession, tables_dir: str, thresholds: Thresholds = Thresholds()
 ) -> EventLogAnalysis:
-    """The analysis of the logs in ``tables_dir``, with parsed events staged once per input.
+    """The analysis of the logs in ``tables_dir``, with parsed events, tasks and stage attempts staged once per input.
 
-    The parsed events are written under the shared folder at a path named by
+    They are written under the shared folder at a path named by
     the input's fingerprint, so later jobs on the same, unchanged tables reuse
     them instead of decoding the JSON again.  A staged table counts only once
     its write has committed (``_SUCCESS`` present).
@@ -77,15 +78,25 @@ def _spread(spark: SparkSession, lines: DataFrame) -> DataFrame:
 
 
 def _staged(spark: SparkSession, analysis: EventLogAnalysis, tables: list[str]) -> EventLogAnalysis:
-    """The analysis on parsed events stored under the fingerprint of ``tables``, which are written if they are missing."""
-    staged = output_path(spark, "staged-events-v4", input_fingerprint(spark, tables))
+    """The analysis on stored events, latest tasks and stage attempts, which are written if they are missing.
+
+    They lie in a folder named by the fingerprint of ``tables``.  The stage
+    attempts are written last, so the folder is complete once they are.
+    """
+    folder = output_path(spark, "staged-logs", input_fingerprint(spark, tables))
+    parsed, tasks, stages = f"{folder}/events", f"{folder}/tasks", f"{folder}/stage-attempts"
     try:
-        spark.read.text(f"{staged}/_SUCCESS").collect()
+        spark.read.text(f"{stages}/_SUCCESS").collect()
     except Exception as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise
-        return analysis.materialized(staged)
-    return EventLogAnalysis(analysis.log_files, analysis.log_lines, analysis.thresholds, read_parsed(spark, staged))
+        fresh = analysis.materialized(parsed)
+        write_table(fresh.latest_tasks, tasks)
+        write_table(attempts.stage_attempt_universe(fresh.states, read_table(spark, tasks)), stages)
+    stored = {"latest_tasks": read_table(spark, tasks), "universe": read_table(spark, stages)}
+    return EventLogAnalysis(
+        analysis.log_files, analysis.log_lines, analysis.thresholds, read_parsed(spark, parsed), stored
+    )
 
 
 # -- layout and reading ----------------------------------------------------------------------
