@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stagelens.plans import join_jobs, log_jobs
 from stagelens.plans.analysis import EventLogAnalysis, read_log_tables
-from stagelens.plans.analyzer import analyze_one_stage
+from stagelens.plans.analyzer import analyze_one_stage, export_fleet_tasks
 
 
 @pytest.fixture(scope="module")
@@ -108,18 +108,25 @@ def test_approximate_quantiles_keep_their_rank_bound(analysis):
             assert got in xs and lo <= got <= hi, (q, got, lo, hi)
 
 
-def test_fleet_export_replaces_only_covered_logs(spark, data_dir):
-    from stagelens.session import output_path
-
-    first = log_jobs.fleet_log_tasks_export(spark, str(data_dir / "sf0.001")).count()
+def test_fleet_exports_of_two_inputs_do_not_disturb_each_other(spark, data_dir):
+    first = log_jobs.fleet_log_tasks_export(spark, str(data_dir / "sf0.001"))
+    before = first.count()
     again = log_jobs.fleet_log_tasks_export(spark, str(data_dir / "sf0.01"))
     want = log_jobs.open_logs(spark, str(data_dir / "sf0.01")).chosen_tasks
-    assert again.count() == want.count() and first > 0
+    assert again.count() == want.count()
     keys = ("event_log", "stage_id", "stage_attempt_id", "task_index", "task_id", "duration_ms")
     assert {tuple(r) for r in again.select(*keys).collect()} == {tuple(r) for r in want.select(*keys).collect()}
-    # Logs that only the first run covered are still stored, untouched.
-    stored = spark.read.parquet(output_path(spark, "fleet-tasks")).select("event_log").distinct().count()
-    assert stored >= again.select("event_log").distinct().count()
+    assert first.count() == before > 0
+
+
+def test_fleet_export_replaces_only_covered_logs(spark, analysis, tmp_path):
+    tasks, path = analysis.chosen_tasks, str(tmp_path / "tasks")
+    logs = tasks.select("event_log").distinct()
+    one = logs.filter(F.col("event_log") == logs.agg(F.min("event_log")).first()[0])
+    export_fleet_tasks(tasks, logs, path)
+    assert export_fleet_tasks(tasks.limit(0), one, path).count() == 0
+    stored = spark.read.parquet(path).filter("stage_id is not null")
+    assert stored.count() == tasks.join(one, "event_log", "left_anti").count() > 0
 
 
 def test_json_report_keeps_null_fields(spark, tmp_path):
