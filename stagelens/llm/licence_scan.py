@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 
 from stagelens.llm.licence_texts import KNOWN_TEXTS
 
-# Lines that say who holds the copyright, and since when.
-COPYRIGHT_LINE = r"^[^a-z0-9]*(?:copyright|\(c\)|©|all rights reserved)"
+# What follows "copyright" or the list mark "(c)" where a licence speaks of them and no holder is named.
+NO_HOLDER = (
+    r"also|and|are|disclaimers?|doctrines|holders?|if|in|interests?|is|laws?|licen[cs]es?|like|lines?|notices?|of|on|or|"
+    r"owners?|ownership|patent|permission|representations|resulting|statements?|the(?: software| library|$)|those|to|"
+    r"treaty|under|you"
+)
+# Lines that say who holds the copyright, and since when.  Others that begin with the word belong to the licence.
+COPYRIGHT_LINE = (
+    r"^[^\p{L}\p{N}]*(?:(?:copyright(?![\p{L}\p{N}])|\(c\)|©)[^\p{L}\p{N}]*"
+    rf"(?!(?:{NO_HOLDER})(?![\p{{L}}\p{{N}}]))[\p{{L}}\p{{N}}]|all rights reserved)"
+)
 NOT_A_WORD = r"[^\p{L}\p{N}\n]+"
 # Spellings that mean the same, as published guidelines for matching licences list them.
 EQUIVALENT = {

@@ -1,7 +1,14 @@
 """Licence look-up on small rows made up for the tests."""
 
+import textwrap
+
 from stagelens.llm.licence_scan import scan_licences
-from stagelens.llm.licence_texts import ISC, MIT
+from stagelens.llm.licence_texts import ISC, MIT, ZLIB
+
+
+def wrapped(text, width):
+    """``text`` with each of its paragraphs wrapped anew."""
+    return "\n\n".join(textwrap.fill(" ".join(part.split()), width, break_long_words=False) for part in text.split("\n\n"))
 
 
 def test_whole_texts_and_lines(spark):
@@ -24,3 +31,16 @@ def test_whole_texts_and_lines(spark):
         None: ("MIT", ["MIT"]), 7: nothing, 8: nothing,
     }
     assert scan_licences(docs.limit(0)).count() == 0
+
+
+def test_known_texts_are_found_however_they_are_wrapped(spark):
+    # The holders are made up for the test.
+    holders = ["Copyright (c) 1999 Some Body", "Copyright Some Body and others", "© The Authors", "(C) 2001-2003 Some Body"]
+    known = {"MIT": MIT, "ISC": ISC, "Zlib": ZLIB}
+    rows = [
+        (f"{name} {width}", f"{holders[width % 4]}\n\n{wrapped(text, width)}")
+        for name, text in known.items()
+        for width in (1, *range(20, 130), 10_000)
+    ]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [r.doc_id for r in found if r.licence != r.doc_id.split()[0]] == []
