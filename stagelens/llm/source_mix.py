@@ -204,37 +204,44 @@ def mix_sources(
 
 
 def mixed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings: object) -> DataFrame:
-    """``docs`` as the mix reads them: one row for each turn in which it takes words of a document.
+    """``docs`` as the mix reads them: one row for each unbroken passage that it takes of a document in a turn.
 
-    The text holds the words taken in that turn, with the white space after
-    them; all other columns stay.  Documents of which nothing is taken go.
-    Rows that repeat both id and text are taken alike.  ``settings`` are
-    those of ``mix_sources``.
+    Blocks of a turn that lie side by side in a document make one passage, so
+    no text joins words that are apart in the document.  A passage keeps the
+    white space after its words; all other columns stay.  Documents of which
+    nothing is taken go.  Rows that repeat both id and text are taken alike.
+    ``settings`` are those of ``mix_sources``.
     """
     _, mix = mix_sources(docs, id_column, text_column, **settings)
     mixed_id, mixed_hash, mixed = (free_name(name, docs) for name in ("mixed_id", "mixed_hash", "mixed"))
+    first, end = F.col("first_word"), F.col("first_word") + F.col("words")
+    # A passage begins where no other part ends, and ends where no other part begins.
+    begins = F.array_sort(F.array_except(F.collect_list(first), F.collect_list(end)))
+    ends = F.array_sort(F.array_except(F.collect_list(end), F.collect_list(first)))
     passages = (
         mix.groupBy("doc_id", "text_hash", "row", "turn", "size")
-        .agg(F.sum("words").alias("words"), F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("parts"))
+        .agg(F.sum("words").alias("words"), begins.alias("begins"), ends.alias("ends"))
         .dropDuplicates(["doc_id", "text_hash", "turn"])
         .select(
             F.col("doc_id").alias(mixed_id),
             F.col("text_hash").alias(mixed_hash),
-            F.struct("size", "words", "parts").alias(mixed),
+            F.struct("size", "words", F.arrays_zip("begins", "ends").alias("passages")).alias(mixed),
         )
     )
     text, taken = F.col(text_column), F.col(mixed)
     same = F.col(id_column).eqNullSafe(F.col(mixed_id)) & (F.xxhash64(text) == F.col(mixed_hash))
 
-    def passage(words: Column) -> Column:
-        parts = F.transform(taken["parts"], lambda part: F.array_join(F.slice(words, part.first_word + 1, part.words), ""))
-        return F.array_join(parts, "")
+    def cut(words: Column) -> Column:
+        return F.transform(
+            taken["passages"], lambda p: F.array_join(F.slice(words, p.begins + 1, p.ends - p.begins), "")
+        )
 
-    # As the one element of an array, the words are split once and not again for each part.
+    # As the one element of an array, the words are split once and not again for each passage.
     words = F.array(F.regexp_extract_all(text, F.lit(WORD_AND_SPACE), F.lit(0)))
     whole = taken["words"] == taken["size"]
-    passages_text = F.when(whole, text).otherwise(F.transform(words, passage)[0])
-    return docs.join(passages, same).withColumn(text_column, passages_text).select(*docs.columns)
+    texts = F.when(whole, F.array(text)).otherwise(F.transform(words, cut)[0])
+    others = [c for c in docs.columns if c != text_column]
+    return docs.join(passages, same).select(*others, F.explode(texts).alias(text_column)).select(*docs.columns)
 
 
 def words_taken(documents: DataFrame, mix: DataFrame) -> DataFrame:

@@ -76,6 +76,16 @@ def test_texts_of_the_mix(spark):
     assert words == {i: n for i, n in taken.items() if n}
 
 
+def test_each_text_of_the_mix_is_an_unbroken_passage(spark):
+    docs = spark.createDataFrame(ROWS, SCHEMA)
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    taken = Counter()
+    for r in mixed_texts(docs, block_words=16).collect():
+        assert r.text in texts[r.doc_id]
+        taken[r.doc_id] += 1
+    assert max(taken.values()) > 2
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert words_taken(*mix_sources(docs)).count() == 0
