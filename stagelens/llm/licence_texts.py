@@ -1,5 +1,10 @@
 """Texts of well-known software licences and the usual notices that name one, by SPDX identifier."""
 
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -40,19 +45,118 @@ required.
 3. This notice may not be removed or altered from any source distribution.
 """
 
+BSD_2 = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+BSD_3 = BSD_2.replace(
+    "THIS SOFTWARE IS PROVIDED",
+    """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED""",
+)
+
+APACHE_2_HEADER = """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License.
+"""
+
+# Files that a foundation licenses to others name it first and go on with this sentence.
+APACHE_2_FOUNDATION_HEADER = """
+licenses this file to you under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at
+"""
+
+MPL_2_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+
+
+def _gnu_header(name: str, version: str) -> str:
+    """The sentence of a GNU header that names the licence; the disclaimer after it is the same for all."""
+    return f"""is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
+    published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+    version."""
+
+
+# Passages that name a licence at the head of a file, over several lines.
+HEADERS: list[tuple[str, str]] = [
+    ("Apache-2.0", APACHE_2_HEADER),
+    ("Apache-2.0", APACHE_2_FOUNDATION_HEADER),
+    ("MPL-2.0", MPL_2_HEADER),
+    ("GPL-2.0-or-later", _gnu_header("General Public License", "2")),
+    ("GPL-3.0-or-later", _gnu_header("General Public License", "3")),
+    ("LGPL-2.1-or-later", _gnu_header("Lesser General Public License", "2.1")),
+    ("LGPL-3.0-or-later", _gnu_header("Lesser General Public License", "3")),
+    ("AGPL-3.0-or-later", _gnu_header("Affero General Public License", "3")),
+]
+
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"),
+    "Zlib": ("zlib License", "The zlib License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "BSD License", "The BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "BSD License", "The BSD License"),
+}
+# Where the terms end; advice on how to apply them follows, which many copies leave out.
+END_OF_TERMS = re.compile(r"\n *END OF TERMS AND CONDITIONS *\n")
+
+
+def _short_texts() -> list[tuple[str, str]]:
+    """Licences of a few paragraphs, with and without their title, their conditions numbered or not."""
+    texts = {"MIT": MIT, "ISC": ISC, "Zlib": ZLIB, "BSD-2-Clause": BSD_2, "BSD-3-Clause": BSD_3}
+    return [
+        (name, f"{title}\n{form}")
+        for name, text in texts.items()
+        for form in dict.fromkeys((text, re.sub(r"(?m)^\d\. ", "* ", text)))
+        for title in ("", *TITLES[name])
+    ]
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """Licences kept as files named by their identifier: entire, and up to the end of their terms."""
+    found = []
+    for file in sorted(files(__package__).joinpath("licences").iterdir(), key=lambda file: file.name):
+        if file.name.endswith(".txt"):
+            name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+            # Copies of the GPL differ in the address of one page.
+            found += [(name, text), (name, text.replace("/licenses/why-not-lgpl", "/philosophy/why-not-lgpl"))]
+            if end := END_OF_TERMS.search(text):
+                found += [(name, text[: end.start()]), (name, text[: end.end()])]
+    return found
+
+
 # Each pair is an identifier and one entire text.
 KNOWN_TEXTS: list[tuple[str, str]] = [
-    ("MIT", MIT),
-    ("MIT", "MIT License\n" + MIT),
-    ("MIT", "The MIT License (MIT)\n" + MIT),
+    *_short_texts(),
+    *_long_texts(),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
-    ("ISC", ISC),
-    ("ISC", "ISC License\n" + ISC),
     ("ISC", "SPDX-License-Identifier: ISC"),
-    ("Zlib", ZLIB),
-    ("Zlib", "zlib License\n" + ZLIB),
     ("Zlib", "SPDX-License-Identifier: Zlib"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -62,4 +166,17 @@ KNOWN_TEXTS: list[tuple[str, str]] = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "SPDX-License-Identifier: CC-BY-NC-4.0"),
+    ("BSD-2-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
+    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"),
+    ("GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-only"),
+    ("GPL-2.0-or-later", "SPDX-License-Identifier: GPL-2.0-or-later"),
+    ("GPL-3.0-or-later", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("LGPL-2.1-only", "SPDX-License-Identifier: LGPL-2.1-only"),
+    ("LGPL-2.1-or-later", "SPDX-License-Identifier: LGPL-2.1-or-later"),
+    ("LGPL-3.0-only", "SPDX-License-Identifier: LGPL-3.0-only"),
+    ("LGPL-3.0-or-later", "SPDX-License-Identifier: LGPL-3.0-or-later"),
+    ("AGPL-3.0-only", "SPDX-License-Identifier: AGPL-3.0-only"),
+    ("AGPL-3.0-or-later", "SPDX-License-Identifier: AGPL-3.0-or-later"),
+    ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
 ]
