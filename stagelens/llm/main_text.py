@@ -37,7 +37,7 @@ MARKS = re.compile(
 )
 # A start tag that ends an open element of these kinds, as the end tag may be left out.
 CLOSES = {
-    **dict.fromkeys(BLOCKS, {"p"}),
+    **dict.fromkeys(BLOCKS, {"p", "head"}),
     "li": {"p", "li"},
     "dt": {"p", "dt", "dd"},
     "dd": {"p", "dt", "dd"},
@@ -48,6 +48,8 @@ CLOSES = {
 }
 # An element that keeps start tags inside it from closing what is open around it.
 SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "blockquote", "body", "aside", "form", "html"}
+# Elements whose end tag does not reach out of the scope it stands in; those of other blocks end all that is open inside.
+INNER = {"p", "li", "dt", "dd", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
 WHITE_SPACE = re.compile(r"\s+")
 # A sibling is kept if it has this share of the best container's points.
 SIBLING_SHARE = 0.2
@@ -93,8 +95,6 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.here = self.root
-        # Inside a part that is left out: its tag, and how many elements of that tag are open.
-        self.skipped: list[str | int] = []
 
     def _left_out(self, tag: str, marks: str) -> bool:
         if tag in LEFT_OUT:
@@ -113,19 +113,15 @@ class _Tree(HTMLParser):
         return element
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            self.skipped[1] += tag == self.skipped[0]
-            return
         while ended := self._open(CLOSES.get(tag, set()), frozenset(SCOPES)):
             self.here = ended.parent or self.root
         named = dict(attrs)
         marks = " ".join(named.get(name) or "" for name in ("class", "id", "role")).lower()
         hidden = "hidden" in named or named.get("aria-hidden") == "true"
-        if tag not in VOID and (hidden or self._left_out(tag, marks)):
-            self.skipped = [tag, 1]
-            return
         element = Element(tag, marks, self.here)
-        self.here.content.append(element)
+        # What is left out is opened and ended like the rest, but its parent does not hold it.
+        if tag in VOID or not (hidden or self._left_out(tag, marks)):
+            self.here.content.append(element)
         if tag not in VOID:
             self.here = element
 
@@ -133,17 +129,12 @@ class _Tree(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.skipped[1] -= tag == self.skipped[0]
-            if not self.skipped[1]:
-                self.skipped = []
-            return
-        if ended := self._open({tag}, frozenset(SCOPES - {tag}) if tag not in SCOPES else frozenset()):
+        reaches_out = tag in (SCOPES | BLOCKS | LEFT_OUT) - INNER
+        if ended := self._open({tag}, frozenset() if reaches_out else frozenset(SCOPES)):
             self.here = ended.parent or self.root
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
-            self.here.content.append(data)
+        self.here.content.append(data)
 
 
 def _elements(root: Element) -> list[Element]:

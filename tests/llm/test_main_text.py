@@ -31,6 +31,12 @@ def test_odd_pages():
     assert extract("<div>" * 5_000 + "deep").endswith("deep")
 
 
+def test_left_out_elements_end_without_an_end_tag():
+    page = f"""<body><p class="notice">No<p>{LONG}</p><ul><li class="ad">No<li>One</ul><nav><div><p>No</nav>
+      <div><span class="ad">No</div><p>{LONG}</p></body>"""
+    assert extract(page).split("\n\n") == [LONG.strip(), "One", LONG.strip()]
+
+
 def test_column(spark):
     pages = spark.createDataFrame([(1, "<article><p>é</p></article>"), (2, None)], "text int, html string")
     assert {r.text: r.t for r in pages.select("text", main_text(F.col("html")).alias("t")).collect()} == {1: "é", 2: ""}
