@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagelens.llm.staging import lookup, staged, without_ids
+from stagelens.llm.staging import lookup, only_kept, staged
 
 # Runs of ASCII white space, but for single spaces, which stay as they are.
 WHITE_SPACE = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
@@ -66,6 +66,6 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the rows that equal a row with a smaller id; all columns are kept."""
-    marked = mark_copies(docs, id_column, text_column)
-    return without_ids(docs, marked.where("not kept").select(id_column), id_column)
+    """``docs`` with one row of each group of equal texts, one with the smallest id; all columns are kept."""
+    marks = mark_copies(docs, id_column, text_column).select(id_column, "text_sha256", "kept")
+    return only_kept(docs, marks, id_column, F.sha2(normalised(F.col(text_column)), 256))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelens.llm.components import connected_components
-from stagelens.llm.staging import lookup, staged, without_ids
+from stagelens.llm.staging import lookup, only_kept, staged
 
 HASH_SEED = 42
 MAX_DISTANCE = 2
@@ -43,17 +43,20 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(
-    docs: DataFrame, shingle_words: int, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, shingle_words: int, id_column: str = "doc_id", text_column: str = "text", hashed: bool = False
 ) -> DataFrame:
-    """The fingerprint of every row of ``docs``: doc_id, fingerprint (long)."""
+    """The fingerprint of every row of ``docs``: doc_id, fingerprint (long), and if ``hashed`` text_hash (long)."""
+    hashes = ["text_hash"] if hashed else []
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "fingerprint"])
+            columns = [batch.column(0), pa.array(values, pa.int64()), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fingerprint", *hashes])
 
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_column)
-    return rows.mapInArrow(of_batches, "doc_id long, fingerprint long")
+    own_hash = [F.xxhash64(text_column).alias(name) for name in hashes]
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_column, *own_hash)
+    return rows.mapInArrow(of_batches, ", ".join(f"{name} long" for name in ("doc_id", "fingerprint", *hashes)))
 
 
 def _single_bits(first: int, last: int) -> Column:
@@ -93,6 +96,24 @@ def near_links(distinct: DataFrame) -> DataFrame:
     return linked.where((F.col("a") != F.col("b")) & (distance <= MAX_DISTANCE))
 
 
+def _with_groups(rows: DataFrame, *values: str) -> DataFrame:
+    """``rows`` of ``fingerprints`` with ``values`` of their groups: component_id, or label, which no two groups share."""
+    distinct = staged(
+        rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("documents")),
+        "distinct-fingerprints",
+    )
+    components = connected_components(near_links(distinct.select("fingerprint")))
+    labelled = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "label", F.coalesce("label", "fingerprint")
+    )
+    smallest = labelled.groupBy("label").agg(
+        F.min("first_id").alias("component_id"), F.count("*").alias("fingerprints")
+    )
+    named = lookup(labelled, smallest, "label", "fingerprints", distinct.count())
+    found = lookup(rows, named.select("fingerprint", *values, "documents"), "fingerprint", "documents", rows.count())
+    return found.select(*rows.columns, *values)
+
+
 def near_copy_groups(
     docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -106,26 +127,19 @@ def near_copy_groups(
     one.  Other columns are ignored.
     """
     rows = staged(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
-    distinct = staged(
-        rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("documents")),
-        "distinct-fingerprints",
-    )
-    components = connected_components(near_links(distinct.select("fingerprint")))
-    labelled = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "label", F.coalesce("label", "fingerprint")
-    )
-    smallest = labelled.groupBy("label").agg(
-        F.min("first_id").alias("component_id"), F.count("*").alias("fingerprints")
-    )
-    named = lookup(labelled, smallest, "label", "fingerprints", distinct.count())
-    found = lookup(rows, named.select("fingerprint", "component_id", "documents"), "fingerprint", "documents", rows.count())
-    return found.select("doc_id", "fingerprint", "component_id")
+    return _with_groups(rows, "component_id")
 
 
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``docs`` with only the smallest id of each group of near copies; all columns are kept."""
-    groups = near_copy_groups(docs, shingle_words, id_column, text_column)
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return without_ids(docs, dropped, id_column)
+    """``docs`` with one row of each group of near copies, one with the smallest id; all columns are kept."""
+    rows = staged(fingerprints(docs, shingle_words, id_column, text_column, hashed=True), "fingerprints")
+    grouped = staged(_with_groups(rows, "label"), "groups")
+    # Nulls come first in the order of structs, so a row without an id says so before it.
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = grouped.groupBy("label").agg(F.min(row).alias("first")).select("first.doc_id", "first.text_hash")
+    first = first.toDF("first_id", "first_hash")
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
+    marks = grouped.join(first, same, "left").select("doc_id", "text_hash", F.col("first_hash").isNotNull().alias("kept"))
+    return only_kept(docs, marks, id_column, F.xxhash64(text_column))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelens.session import output_path
@@ -65,7 +65,19 @@ def free_name(name: str, df: DataFrame) -> str:
     return name
 
 
-def without_ids(rows: DataFrame, dropped: DataFrame, id_column: str) -> DataFrame:
-    """``rows`` but for those whose id, null included, is in the only column of ``dropped``."""
-    gone = free_name("dropped", rows)
-    return rows.join(dropped.toDF(gone).distinct(), F.col(id_column).eqNullSafe(F.col(gone)), "left_anti")
+def only_kept(rows: DataFrame, marks: DataFrame, id_column: str, key: Column) -> DataFrame:
+    """The ``rows`` that ``marks`` keeps, and only one of those that are equal in id and ``key``.
+
+    ``marks`` has a row for each of ``rows``: its id, which may be null or
+    repeated, its ``key``, which tells texts apart, and whether it is kept.
+    """
+    marked_id, marked_key, own_key = (free_name(name, rows) for name in ("marked_id", "marked_key", "own_key"))
+    pairs = marks.toDF(marked_id, marked_key, "kept").groupBy(marked_id, marked_key)
+    changed = staged(pairs.agg(F.max("kept").alias("kept"), F.count("*").alias("held")).where("not kept or held > 1"), "dropped")
+    keyed = rows.withColumn(own_key, key)
+    same = F.col(id_column).eqNullSafe(F.col(marked_id)) & (F.col(own_key) == F.col(marked_key))
+    left = keyed.join(changed.select(marked_id, marked_key), same, "left_anti")
+    repeated = changed.where("kept").select(marked_id, marked_key)
+    if not repeated.isEmpty():
+        left = left.union(keyed.join(repeated, same, "left_semi").dropDuplicates([id_column, own_key]))
+    return left.select(*rows.columns)

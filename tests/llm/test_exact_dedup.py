@@ -4,6 +4,7 @@ import hashlib
 import re
 
 from stagelens.llm.exact_dedup import drop_copies, mark_copies
+from stagelens.llm.simhash import drop_near_copies
 
 
 def expected(rows):
@@ -59,3 +60,11 @@ def test_a_row_without_id_stays_when_alone_and_empty_tables_work(spark):
     assert drop_copies(docs).count() == 2
     assert mark_copies(docs.limit(0)).count() == 0
     assert drop_copies(docs.limit(0)).count() == 0
+
+
+def test_only_copies_go_where_ids_are_missing_or_repeated(spark):
+    rows = [(1, "a b"), (None, "a b"), (None, "alone"), (2, "a b"), (2, "unique"), (3, "again"), (3, "again"), (None, "c"), (None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for drop in (drop_copies, drop_near_copies):
+        kept = sorted((str(r.doc_id), r.text) for r in drop(docs).collect())
+        assert kept == [("1", "a b"), ("2", "unique"), ("3", "again"), ("None", "alone"), ("None", "c")]
