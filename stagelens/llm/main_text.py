@@ -47,10 +47,15 @@ CLOSES = {
     "option": {"option"},
 }
 # An element that keeps start tags inside it from closing what is open around it.
-SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "blockquote", "body", "aside", "form", "html"}
-# Elements whose end tag does not reach out of the scope it stands in; those of other blocks end all that is open inside.
-INNER = {"p", "li", "dt", "dd", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
+SCOPES = frozenset(
+    {"ul", "ol", "dl", "table", "div", "article", "section", "main", "blockquote", "body", "aside", "form", "html"}
+)
+# Blocks whose end tag ends all that is open inside; that of the others does not reach out of the scope it stands in.
+OUTER = (SCOPES | BLOCKS | LEFT_OUT) - {"p", "li", "dt", "dd", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
 WHITE_SPACE = re.compile(r"\s+")
+# Elements that say that they hold the main text, and how much more their points count.
+ARTICLES = {"article", "main"}
+ARTICLE_GAIN = 2
 # A sibling is kept if it has this share of the best container's points.
 SIBLING_SHARE = 0.2
 MOST_LINKS = 0.5
@@ -99,9 +104,8 @@ class _Tree(HTMLParser):
     def _left_out(self, tag: str, marks: str) -> bool:
         if tag in LEFT_OUT:
             return True
-        in_article = self._open({"article", "main"}) is not None
         if tag == "header":
-            return not in_article
+            return self._open({"article", "main"}) is None
         return tag not in {"html", "body", "article", "main", *HEADINGS} and bool(MARKS.search(marks))
 
     def _open(self, tags: set[str], within: frozenset[str] = frozenset()) -> Element | None:
@@ -113,7 +117,7 @@ class _Tree(HTMLParser):
         return element
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        while ended := self._open(CLOSES.get(tag, set()), frozenset(SCOPES)):
+        while tag in CLOSES and (ended := self._open(CLOSES[tag], SCOPES)):
             self.here = ended.parent or self.root
         named = dict(attrs)
         marks = " ".join(named.get(name) or "" for name in ("class", "id", "role")).lower()
@@ -129,8 +133,7 @@ class _Tree(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        reaches_out = tag in (SCOPES | BLOCKS | LEFT_OUT) - INNER
-        if ended := self._open({tag}, frozenset() if reaches_out else frozenset(SCOPES)):
+        if ended := self._open({tag}, frozenset() if tag in OUTER else SCOPES):
             self.here = ended.parent or self.root
 
     def handle_data(self, data: str) -> None:
@@ -192,7 +195,9 @@ def article_parts(root: Element) -> list[Element]:
 
     A paragraph earns points for its length and its commas.  It passes them
     all to its parent, half to its parent's parent, and less to those above.
-    A container's points are then cut by the share of its text in links.
+    A container's points are then cut by the share of its text in links, and
+    count more if it is marked as an article.  If the best container lies in
+    an article, that article is the text.
     """
     elements = _elements(root)
     for element in elements:
@@ -205,19 +210,29 @@ def article_parts(root: Element) -> list[Element]:
         while above is not None and share > 0.1:
             above.points += points * share
             above, share = above.parent, share / 2
-    articles = [e for e in elements if e.tag in {"article", "main"} and e.text_and_links()[0]]
-    scored = [e for e in articles or elements if e.tag in BLOCKS and e.tag not in PARAGRAPHS | HEADINGS]
-    points = {id(e): e.points * (1 - e.link_density()) for e in scored if e.points}
+    scored = [e for e in elements if e.tag in BLOCKS and e.tag not in PARAGRAPHS | HEADINGS and e.points]
+    points = {id(e): e.points * (1 - e.link_density()) * (ARTICLE_GAIN if e.tag in ARTICLES else 1) for e in scored}
     if not points:
-        return articles[:1] or [root]
-    best = max((e for e in scored if id(e) in points), key=lambda e: points[id(e)])
+        return [e for e in elements if e.tag in ARTICLES and e.text_and_links()[0]][:1] or [root]
+    best = max(scored, key=lambda e: points[id(e)])
+    least = max(1.0, SIBLING_SHARE * points[id(best)] / (ARTICLE_GAIN if best.tag in ARTICLES else 1))
+    best = _whole(best)
     if best.parent is None:
         return [best]
-    least = max(1.0, SIBLING_SHARE * points[id(best)])
     siblings = [part for part in best.parent.content if isinstance(part, Element)]
     return [e for e in siblings if e is best or _belongs(e, least)]
 
 
+def _whole(best: Element) -> Element:
+    """The article around ``best``; without one, ``best`` itself."""
+    above: Element | None = best
+    while above is not None:
+        if above.tag in ARTICLES:
+            return above
+        above = above.parent
+    return best
+
+
 def _belongs(element: Element, least: float) -> bool:
     if element.tag in HEADINGS:
         return True

@@ -37,6 +37,15 @@ def test_left_out_elements_end_without_an_end_tag():
     assert extract(page).split("\n\n") == [LONG.strip(), "One", LONG.strip()]
 
 
+def test_a_story_outside_the_teaser_marked_as_article_wins():
+    story = f"<div><div><h2>Story</h2><p>{LONG}</p><p>{LONG}</p></div></div>"
+    teaser = "<div><article><p>Another story, in short.</p></article></div>"
+    for page in (story + teaser, teaser + story):
+        assert extract(f"<body>{page}</body>").split("\n\n") == ["Story", LONG.strip(), LONG.strip()]
+    page = f"<body><div><p>{LONG}</p></div><article><h1>Story</h1><div><div><p>{LONG}</p></div></div><p>End.</p></article></body>"
+    assert extract(page).endswith(f"Story\n\n{LONG.strip()}\n\nEnd.")
+
+
 def test_column(spark):
     pages = spark.createDataFrame([(1, "<article><p>é</p></article>"), (2, None)], "text int, html string")
     assert {r.text: r.t for r in pages.select("text", main_text(F.col("html")).alias("t")).collect()} == {1: "é", 2: ""}
