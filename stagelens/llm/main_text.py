@@ -56,7 +56,7 @@ WHITE_SPACE = re.compile(r"\s+")
 # Elements that say that they hold the main text, and how much more their points count.
 ARTICLES = {"article", "main"}
 ARTICLE_GAIN = 2
-# A sibling is kept if it has this share of the best container's points.
+# An article is kept beside another container, or a container beside an article, if it has this share of the points.
 SIBLING_SHARE = 0.2
 MOST_LINKS = 0.5
 
@@ -220,15 +220,17 @@ def article_parts(root: Element) -> list[Element]:
     if best.parent is None:
         return [best]
     siblings = [part for part in best.parent.content if isinstance(part, Element)]
-    return [e for e in siblings if e is best or _belongs(e, least)]
+    return [e for e in siblings if e is best or _belongs(e, least if ARTICLES & {e.tag, best.tag} else 0.0)]
 
 
 def _whole(best: Element) -> Element:
-    """The article around ``best``; without one, ``best`` itself."""
+    """The article around ``best``; without one, the outermost section around it, or ``best`` itself."""
     above: Element | None = best
     while above is not None:
         if above.tag in ARTICLES:
             return above
+        if above.tag == "section":
+            best = above
         above = above.parent
     return best
 

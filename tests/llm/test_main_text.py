@@ -46,6 +46,13 @@ def test_a_story_outside_the_teaser_marked_as_article_wins():
     assert extract(page).endswith(f"Story\n\n{LONG.strip()}\n\nEnd.")
 
 
+def test_short_sections_stay_with_a_long_one():
+    for inner in (LONG, f"<div><p>{LONG}</p><p>{LONG}</p></div>"):
+        page = f"""<body><div><section><h2>Long</h2><p>{inner}</section><section><h2>Short</h2><p>Few words.</section>
+          <div><a href=x>{LONG}</a></div></div></body>"""
+        assert extract(page).split("\n\n")[-3:] == [LONG.strip(), "Short", "Few words."]
+
+
 def test_column(spark):
     pages = spark.createDataFrame([(1, "<article><p>é</p></article>"), (2, None)], "text int, html string")
     assert {r.text: r.t for r in pages.select("text", main_text(F.col("html")).alias("t")).collect()} == {1: "é", 2: ""}
