@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,14 +15,27 @@ from stagelens.llm import (
     language_id,
     licence_scan,
     main_text,
+    merkle,
     personal_data,
+    phrases,
     sentence_pieces,
     simhash,
     source_mix,
     top_products,
     toxicity,
+    url_rules,
 )
 from stagelens.llm.staging import use_text_batches
+from stagelens.llm.url_rules import ALLOW, BLOCK, HostRule
+
+# The hosts and paths whose pages are wanted or not; the longest rule that fits decides.
+HOST_RULES = (
+    HostRule("org", "/", ALLOW),
+    HostRule("example.org", "/es/", BLOCK),
+    HostRule("example.org", "/en/1", BLOCK),
+    HostRule("com", "/fr/", ALLOW),
+    HostRule("com", "/de/", BLOCK),
+)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -138,3 +152,39 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with the licence that its whole text is, and the licences that its lines name."""
     return licence_scan.scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most, with their counts."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def address_verdicts(spark: SparkSession, tables_dir: str, rules: tuple[HostRule, ...] = HOST_RULES) -> DataFrame:
+    """Each page's host and path, whether it is allowed or blocked, and the rule that says so."""
+    pages = read_table(spark, tables_dir, "pages")
+    parts = pages.select("page_id", url_rules.host_of(F.col("url")).alias("host"), url_rules.path_of(F.col("url")).alias("path"))
+    judged = parts.withColumn("judged", url_rules.judge(spark, F.col("host"), F.col("path"), rules))
+    return judged.select("page_id", "host", "path", "judged.rule", "judged.verdict")
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's leaf and proof in a Merkle tree per source, and whether the proof still leads to the root.
+
+    To show that a change is found, every fifth document, chosen by its id's
+    checksum, is verified with the letters A-Z of its text in lower case.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    others = ("doc_id", "source", "lang", "n_chars")
+    changed = merkle.digest(*others, F.translate("text", ascii_uppercase, ascii_lowercase))
+    leaves = docs.select(
+        "doc_id", "source", merkle.digest(*others, "text").alias("leaf"), F.when(_remainder(5) == 0, changed).alias("changed")
+    )
+    proven = merkle.with_proofs(leaves)
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        merkle.folded(F.coalesce("changed", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
