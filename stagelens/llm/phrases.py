@@ -26,7 +26,9 @@ BURST = 1 << 14
 MOST_PHRASES, MOST_WORDS = 400_000, 1_000_000
 # Bits of the filter that tells which phrases are frequent; its size does not depend on the corpus.
 FILTER_BITS = 1 << 26
-_PROBES = (np.uint64(3), np.uint64(35))
+# Bits of a hash from which its places in the filter are taken.
+PROBES = (3, 35)
+HASHES_AT_ONCE = 1 << 22
 SCORE_SCALE = 2_000_000
 
 
@@ -103,94 +105,128 @@ def _chained(hashes: np.ndarray, word: np.ndarray | int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def _hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word)
-
-
-def _slots(hashes: np.ndarray) -> list[np.ndarray]:
-    return [(hashes >> shift) & np.uint64(FILTER_BITS - 1) for shift in _PROBES]
-
-
-def _filter_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The filter's 64-bit words in which phrases set bits."""
-    for batch in batches:
-        hashes = np.zeros(batch.num_rows, dtype=np.uint64)
-        for place, (language, phrase) in enumerate(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
-            own = np.array([_hash(language.encode())], dtype=np.uint64)
-            for word in phrase.encode().split(b" "):
-                own = _chained(own, np.uint64(_hash(word)))
-            hashes[place] = own[0]
-        slots = np.unique(np.concatenate(_slots(hashes))) if len(hashes) else np.zeros(0, dtype=np.uint64)
-        bits = np.uint64(1) << (slots & np.uint64(63))
-        places = (slots >> np.uint64(6)).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"place": places, "bits": bits.view(np.int64)})
-
-
-def phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """A Bloom filter of ``phrases`` (lang, phrase), as one array of fixed size."""
-    words = phrases.select("lang", "phrase").mapInArrow(_filter_words, "place long, bits long")
-    found = words.groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
+def phrase_filter(hashes: DataFrame) -> np.ndarray:
+    """A Bloom filter of the column ``hash``, as one array of fixed size."""
+    slots = F.array(*(F.shiftright("hash", shift).bitwiseAND(FILTER_BITS - 1) for shift in PROBES))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    words = hashes.select(F.explode(slots).alias("slot")).groupBy(F.expr("slot div 64").alias("place")).agg(F.bit_or(bit).alias("bits"))
+    found = words.toPandas()
     held = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
     held[found["place"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).view(np.uint64)
     return held
 
 
-class _Counting:
-    """One task's count of phrases of the given ``lengths``; ``known`` holds the frequent ones of ``known_length`` words."""
+class _Words:
+    """Words as numbers, in the order in which a task meets them; 0 stands for a mark."""
 
-    def __init__(self, lengths: Sequence[int], known: np.ndarray | None, known_length: int) -> None:
-        self.lengths, self.known, self.known_length = lengths, known, known_length
-        self.forget_words()
-        self.tries: dict[str, PhraseTrie] = {}
-        self.totals: Counter[str] = Counter()
-
-    def forget_words(self) -> None:
+    def __init__(self) -> None:
         self.words, self.ids, self.hashes = [_MARK], {_MARK: 0}, np.zeros(1, dtype=np.uint64)
 
-    def _ids(self, text: str) -> Iterator[np.ndarray]:
-        """The ids of the words of ``text``, with 0 for a mark, in blocks that bound the memory they take."""
-        data = text.encode("utf-8", "surrogatepass").lower().translate(_TO_MARK).replace(b"\t", b" ")
+    def blocks(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The numbers of the words of ``texts``, split a block at a time to bound the memory they take."""
+        data = "\n".join(texts).encode("utf-8", "surrogatepass").lower().translate(_TO_MARK).replace(b"\t", b" ")
         first = 0
         while first < len(data):
             end = data.find(b" ", first + TEXT_BLOCK)
             block = data[first : end if end >= 0 else len(data)]
             words = block.replace(_MARK, b" . ").split()
-            new = set(words).difference(self.ids)
-            for word in new:
-                self.ids[word] = len(self.words)
-                self.words.append(word)
-            if new:
-                self.hashes = np.append(self.hashes, np.array([_hash(w) for w in self.words[-len(new) :]], dtype=np.uint64))
+            new = list(set(words).difference(self.ids))
+            self.ids.update(zip(new, range(len(self.words), len(self.words) + len(new)), strict=True))
+            self.words += new
+            own = np.fromiter(map(xxhash.xxh64_intdigest, new), dtype=np.uint64, count=len(new))
+            self.hashes = np.append(self.hashes, own)
             yield np.fromiter(map(self.ids.__getitem__, words), dtype=np.int32, count=len(words))
             first += len(block) + 1
 
-    def _frequent(self, language: str, ids: np.ndarray) -> np.ndarray:
-        """Whether the ``known_length`` words from each place on are a frequent phrase."""
-        count = max(0, len(ids) - self.known_length + 1)
-        hashes = np.full(count, _hash(language.encode()), dtype=np.uint64)
+    def phrase_hashes(self, language: str, ids: np.ndarray, length: int) -> np.ndarray:
+        """The hash of the ``length`` words from each place of ``ids`` on, or 0 if there is a mark among them."""
+        count = max(0, len(ids) - length + 1)
+        hashes = np.full(count, xxhash.xxh64_intdigest(language.encode()), dtype=np.uint64)
         whole = np.ones(count, dtype=bool)
-        for i in range(self.known_length):
+        for i in range(length):
             own = ids[i : i + count]
             hashes = _chained(hashes, self.hashes[own])
             whole &= own > 0
-        for slots in _slots(hashes):
-            whole &= (self.known[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
-        return whole
+        return np.where(whole, np.maximum(hashes, np.uint64(1)), np.uint64(0))
+
+    def frequent(self, language: str, ids: np.ndarray, length: int, known: np.ndarray) -> np.ndarray:
+        """Whether the ``length`` words from each place of ``ids`` on are a phrase that the filter ``known`` has."""
+        hashes = self.phrase_hashes(language, ids, length)
+        held = hashes != 0
+        for shift in PROBES:
+            slots = (hashes >> np.uint64(shift)) & np.uint64(FILTER_BITS - 1)
+            held &= (known[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
+        return held
+
+
+def _by_language(batch: pa.RecordBatch) -> dict[str, list[str]]:
+    texts: dict[str, list[str]] = {}
+    for language, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+        texts.setdefault(language, []).append(text)
+    return texts
+
+
+def frequent_hashes(texts: DataFrame, length: int, least_count: int, parts: Broadcast[np.ndarray] | None = None) -> DataFrame:
+    """The hashes of all phrases of ``length`` words that occur ``least_count`` times in ``texts`` (lang, text).
+
+    Phrases whose hashes are equal count together, so a few rare ones may be
+    among them.  With the filter ``parts`` of frequent phrases that are one
+    word shorter, only phrases that consist of such parts are counted.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, held, size = _Words(), [], 0
+        for batch in batches:
+            for language, own in _by_language(batch).items():
+                ids = np.concatenate([np.zeros(0, dtype=np.int32), *words.blocks(own)])
+                hashes = words.phrase_hashes(language, ids, length)
+                if parts:
+                    known = words.frequent(language, ids, length - 1, parts.value)
+                    hashes = hashes[known[: len(hashes)] & known[1 : len(hashes) + 1]]
+                held.append(hashes[hashes != 0])
+                size += len(held[-1])
+            if size > HASHES_AT_ONCE:
+                yield combined(held)
+                held, size = [], 0
+            if len(words.words) > MOST_WORDS:
+                words = _Words()
+        if held:
+            yield combined(held)
+
+    def combined(held: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "n": counts})
+
+    counts = texts.select("lang", "text").mapInArrow(counted, "hash long, n long")
+    # Tasks have already combined their counts, so rows are dealt before they are added up.
+    return counts.repartition("hash").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count).select("hash")
+
+
+class _Counting:
+    """One task's tries of phrases, one for each language; ``known`` are filters of frequent words and pairs."""
+
+    def __init__(self, longest: int, known: Sequence[np.ndarray]) -> None:
+        self.longest, self.known = longest, known
+        self.words = _Words()
+        self.tries: dict[str, PhraseTrie] = {}
+        self.totals: Counter[str] = Counter()
 
     def add(self, language: str, texts: list[str]) -> None:
         """Count the phrases of ``texts``, which are all in one language."""
-        trie = self.tries.setdefault(language, PhraseTrie(max(self.lengths)))
-        ids = np.concatenate([np.zeros(0, dtype=np.int32), *self._ids("\n".join(texts))])
+        trie = self.tries.setdefault(language, PhraseTrie(self.longest))
+        ids = np.concatenate([np.zeros(0, dtype=np.int32), *self.words.blocks(texts)])
         self.totals[language] += int(np.count_nonzero(ids))
         # Blocks overlap, so that each phrase lies whole in the block in which it begins.
         for first in range(0, len(ids), WORD_BLOCK):
-            block = np.append(ids[first : first + WORD_BLOCK + trie.width - 1], np.zeros(trie.width, dtype=np.int32))
+            block = np.append(ids[first : first + WORD_BLOCK + self.longest - 1], np.zeros(self.longest, dtype=np.int32))
             begins = min(WORD_BLOCK, len(ids) - first)
-            frequent = block > 0 if self.known is None else self._frequent(language, block)
-            held = 1 if self.known is None else self.known_length
-            for length in self.lengths:
-                places = np.flatnonzero(np.all([frequent[i : i + begins] for i in range(length - held + 1)], axis=0))
-                grams = np.zeros((len(places), trie.width), dtype=np.int32)
+            words, pairs = (self.words.frequent(language, block, n, known) for n, known in enumerate(self.known, 1))
+            held = words[:begins]
+            for length in range(1, self.longest + 1):
+                if length > 1:
+                    held = held & pairs[length - 2 : length - 2 + begins]
+                places = np.flatnonzero(held)
+                grams = np.zeros((len(places), self.longest), dtype=np.int32)
                 for i in range(length):
                     grams[:, i] = block[places + i]
                 if len(grams):
@@ -200,7 +236,7 @@ class _Counting:
         """A sorted run of phrases, each with the prefix by which runs are merged."""
         rows = []
         for ids, count in zip(grams.tolist(), counts.tolist(), strict=True):
-            words = [self.words[i] for i in ids if i]
+            words = [self.words.words[i] for i in ids if i]
             rows.append((b" ".join(words), b" ".join(words[:-1] or words), count))
         rows.sort()
         for first in range(0, len(rows), 10_000):
@@ -216,61 +252,47 @@ class _Counting:
             for grams, counts in trie.spill(most):
                 yield from self.run(language, grams, counts)
 
+    def run_of_totals(self) -> pa.RecordBatch:
+        """The number of words of each language, under the empty phrase."""
+        none = [""] * len(self.totals)
+        counts = pa.array(self.totals.values(), pa.int64())
+        return pa.RecordBatch.from_pydict({"lang": pa.array(self.totals, pa.string()), "prefix": none, "phrase": none, "n": counts})
 
-def count_phrases(
-    texts: DataFrame, lengths: Sequence[int], known: Broadcast[np.ndarray] | None = None, known_length: int = 0
-) -> DataFrame:
-    """How often each phrase of the given ``lengths`` in words occurs in ``texts`` (lang, text): lang, phrase, n.
 
-    With a filter of ``known`` phrases, only phrases all of whose parts of
-    ``known_length`` words are in it are counted.  An empty phrase holds the
-    number of all words of the language.  Each task counts in a trie of
-    bounded size and hands on sorted runs; Spark merges the runs by prefix,
-    which is a phrase without its last word, so that no prefix is large.
+def frequent_phrases(texts: DataFrame, least_count: int, longest: int) -> DataFrame:
+    """All phrases of up to ``longest`` words that occur ``least_count`` times in ``texts`` (lang, text): lang, phrase, n.
+
+    The empty phrase holds the number of all words of a language.  Most
+    phrases of a corpus are rare, and a frequent phrase has only frequent
+    parts.  So hashes tell first which words and then which pairs of words can
+    be frequent.  Filters of fixed size carry that to all tasks; in a huge
+    corpus they let more through, but never miss any.  What passes is counted
+    exactly: each task counts in tries of bounded size and hands on sorted
+    runs, which are merged by prefix.  A phrase's prefix is all but its last
+    word, so that no prefix is large.
     """
+    spark = texts.sparkSession
+    known: list[Broadcast[np.ndarray]] = []
+    for length in (1, 2):
+        hashes = frequent_hashes(texts, length, least_count, known[-1] if known else None)
+        known.append(spark.sparkContext.broadcast(phrase_filter(hashes)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counting = _Counting(lengths, known.value if known else None, known_length)
+        counting = _Counting(longest, [words.value for words in known])
         for batch in batches:
-            by_language: dict[str, list[str]] = {}
-            for language, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                by_language.setdefault(language, []).append(text)
-            for language, own in by_language.items():
+            for language, own in _by_language(batch).items():
                 counting.add(language, own)
-            if len(counting.words) > MOST_WORDS:
+            if len(counting.words.words) > MOST_WORDS:
                 yield from counting.spill(0)
-                counting.forget_words()
+                counting.words = _Words()
             elif sum(map(len, counting.tries.values())) > MOST_PHRASES:
                 yield from counting.spill(MOST_PHRASES // (2 * len(counting.tries)))
         yield from counting.spill(0)
-        totals = {"lang": [*counting.totals], "prefix": [""] * len(counting.totals), "phrase": [""] * len(counting.totals)}
-        if counting.totals:
-            yield pa.RecordBatch.from_pydict(totals | {"n": pa.array(counting.totals.values(), pa.int64())})
+        yield counting.run_of_totals()
 
     runs = texts.select("lang", "text").mapInArrow(count, "lang string, prefix string, phrase string, n long")
     merged = runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
-    return merged.select("lang", "phrase", "n")
-
-
-def frequent_phrases(texts: DataFrame, least_count: int, longest: int) -> DataFrame:
-    """All phrases of up to ``longest`` words that occur ``least_count`` times: lang, phrase, n.
-
-    A frequent phrase has only frequent parts.  So single words are counted
-    first, then pairs of frequent words, and then all longer phrases whose
-    pairs are frequent.  The parts are told by a filter of fixed size, which
-    lets too many through in a huge corpus but never too few.
-    """
-    spark = texts.sparkSession
-    levels = [staged(count_phrases(texts, (1,)).where(F.col("n") >= least_count), "phrases")]
-    for lengths in ((2,), tuple(range(3, longest + 1))):
-        if lengths and longest >= lengths[0]:
-            known = spark.sparkContext.broadcast(phrase_filter(levels[-1].where("phrase != ''")))
-            counted = count_phrases(texts, lengths, known, lengths[0] - 1).where("phrase != ''")
-            levels.append(staged(counted.where(F.col("n") >= least_count), "phrases"))
-    frequent = levels[0]
-    for level in levels[1:]:
-        frequent = frequent.union(level)
-    return frequent
+    return staged(merged.where(F.col("n") >= least_count).select("lang", "phrase", "n"), "phrases")
 
 
 def _key(phrase: str) -> Column:

@@ -86,9 +86,10 @@ def test_texts_cut_into_blocks_count_alike(monkeypatch):
     for text_block, word_block in ((1 << 20, 1 << 18), (7, 5)):
         monkeypatch.setattr(phrases, "TEXT_BLOCK", text_block)
         monkeypatch.setattr(phrases, "WORD_BLOCK", word_block)
-        counting = phrases._Counting((1, 2, 3, 4), None, 0)
+        everything = np.full(phrases.FILTER_BITS // 64, ~np.uint64(0))
+        counting = phrases._Counting(4, [everything, everything])
         counting.add("en", texts)
         grams, counts = counting.tries["en"].rows()
-        got = {" ".join(counting.words[i].decode() for i in row if i): n for row, n in zip(grams.tolist(), counts.tolist(), strict=True)}
+        got = {" ".join(counting.words.words[i].decode() for i in row if i): n for row, n in zip(grams.tolist(), counts.tolist(), strict=True)}
         want = want or got
         assert got == want and counting.totals["en"] == sum(n for p, n in got.items() if " " not in p)
