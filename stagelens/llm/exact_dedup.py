@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagelens.llm.staging import lookup, only_kept, staged
+from stagelens.llm.staging import lookup, staged
 
 # Runs of ASCII white space, but for single spaces, which stay as they are.
 WHITE_SPACE = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
@@ -66,6 +66,20 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, one with the smallest id; all columns are kept."""
-    marks = mark_copies(docs, id_column, text_column).select(id_column, "text_sha256", "kept")
-    return only_kept(docs, marks, id_column, F.sha2(normalised(F.col(text_column)), 256))
+    """``docs`` with one row of each group of equal texts, one with the smallest id; all columns are kept.
+
+    Copies are merged in the steps of ``copy_groups``.  Whole rows take part,
+    so no join has to bring them back.  A text is carried beside its
+    normalised form only where the two differ.
+    """
+    text, content = F.col(text_column), normalised(F.col(text_column))
+    order = F.struct(F.col(id_column).isNull(), F.col(id_column), F.xxhash64(text))
+    own = F.when(~text.eqNullSafe(content), F.struct(text.alias("text")))
+    others = [c for c in docs.columns if c != text_column]
+    row = F.struct(order.alias("order"), F.struct(F.lit(0), *others).alias("others"), own.alias("own"))
+    best = F.min_by("row", "row.order").alias("row")
+    by_task = F.pmod(F.spark_partition_id(), F.lit(SALTS))
+    rows = docs.select(F.sha2(content, 256).alias("digest"), content.alias("content"), by_task.alias("salt"), row.alias("row"))
+    left = rows.groupBy("digest", "content", "salt").agg(best).groupBy("digest", "content").agg(best)
+    whole = F.when(F.col("row.own").isNull(), F.col("content")).otherwise(F.col("row.own.text"))
+    return left.select(*((whole if c == text_column else F.col("row.others")[c]).alias(c) for c in docs.columns))

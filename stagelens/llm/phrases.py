@@ -21,7 +21,9 @@ _TO_MARK = bytes.maketrans(MARKS, _MARK * len(MARKS))
 # Bytes of text split at once, and words whose phrases are counted at once.
 TEXT_BLOCK, WORD_BLOCK = 1 << 20, 1 << 18
 # A hash table of the trie splits by its next word beyond so many phrases.
-BURST = 1 << 14
+BURST = 1 << 17
+# Phrases that subtrees are gathered to before they are handed on as one sorted run.
+RUN = 20_000
 # Phrases and words that a task holds before it hands the largest subtrees on.
 MOST_PHRASES, MOST_WORDS = 400_000, 1_000_000
 # Bits of the filter that tells which phrases are frequent; its size does not depend on the corpus.
@@ -232,25 +234,31 @@ class _Counting:
                 if len(grams):
                     trie.add(grams)
 
-    def run(self, language: str, grams: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """A sorted run of phrases, each with the prefix by which runs are merged."""
+    def run(self, language: str, subtrees: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        """The phrases of some subtrees as a sorted run, each with the prefix by which runs are merged."""
         rows = []
-        for ids, count in zip(grams.tolist(), counts.tolist(), strict=True):
-            words = [self.words.words[i] for i in ids if i]
-            rows.append((b" ".join(words), b" ".join(words[:-1] or words), count))
-        rows.sort()
-        for first in range(0, len(rows), 10_000):
-            phrases, prefixes, own = zip(*rows[first : first + 10_000], strict=True)
-            texts = [pa.array(values, pa.binary()).cast(pa.string()) for values in (prefixes, phrases)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([language] * len(own)), *texts, pa.array(own, pa.int64())], ["lang", "prefix", "phrase", "n"]
-            )
+        for grams, counts in subtrees:
+            for ids, count in zip(grams.tolist(), counts.tolist(), strict=True):
+                words = [self.words.words[i] for i in ids if i]
+                rows.append((b" ".join(words), b" ".join(words[:-1] or words), count))
+        phrases, prefixes, own = zip(*sorted(rows), strict=True)
+        texts = [pa.array(values, pa.binary()).cast(pa.string()) for values in (prefixes, phrases)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([language] * len(own)), *texts, pa.array(own, pa.int64())], ["lang", "prefix", "phrase", "n"]
+        )
 
     def spill(self, most: int) -> Iterator[pa.RecordBatch]:
         """Hand on whole subtrees until each language has at most ``most`` phrases left."""
         for language, trie in self.tries.items():
+            held, size = [], 0
             for grams, counts in trie.spill(most):
-                yield from self.run(language, grams, counts)
+                held.append((grams, counts))
+                size += len(counts)
+                if size >= RUN:
+                    yield self.run(language, held)
+                    held, size = [], 0
+            if held:
+                yield self.run(language, held)
 
     def run_of_totals(self) -> pa.RecordBatch:
         """The number of words of each language, under the empty phrase."""
