@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -25,16 +27,23 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # What is never part of an article.
 LEFT_OUT = {
     "head", "title", "style", "script", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "audio",
-    "video", "nav", "menu", "aside", "footer", "form", "button", "select", "textarea", "option", "label", "dialog",
+    "video", "nav", "menu", "aside", "footer", "button", "select", "textarea", "option", "label", "dialog",
 }
-# Words in a class, id or role that mark menus, notices, adverts and readers' comments.
-MARKS = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|adsense|banner|sponsor(?:ed)?|promo(?:tion)?|nav(?:bar|igation)?|"
-    r"menu|breadcrumbs?|sidebar|side|footer|foot|masthead|comments?|disqus|replies|respond|cookies?|consent|gdpr|"
-    r"notices?|alert|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|share|sharing|social|related|"
-    r"recommended|recommendations|widget|toolbar|pager|pagination|contentinfo|complementary|search|disclaimer)"
-    r"(?:$|[^a-z])"
+# Words that mark menus, notices, adverts and readers' comments in a class, id or role.
+MARKS = frozenset(
+    "ad ads advert adverts advertisement advertisements adsense banner sponsor sponsored promo promotion nav navbar "
+    "navigation menu breadcrumb breadcrumbs sidebar side footer foot masthead comment comments disqus replies respond "
+    "cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login "
+    "share sharing social related recommended recommendations widget toolbar pager pagination contentinfo complementary "
+    "search disclaimer".split()
 )
+# Words that may stand beside a mark without changing what it says.
+BESIDE_MARKS = frozenset(
+    "area bar block body bottom box button buttons column container content entry fixed form group header holder icons inner "
+    "item items left links list main message outer panel policy post posts primary right secondary section site slot sticky "
+    "stories thread top unit view wrap wrapper".split()
+)
+NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[^\W\d_]+")
 # A start tag that ends an open element of these kinds, as the end tag may be left out.
 CLOSES = {
     **dict.fromkeys(BLOCKS, {"p", "head"}),
@@ -51,8 +60,11 @@ SCOPES = frozenset(
     {"ul", "ol", "dl", "table", "div", "article", "section", "main", "blockquote", "body", "aside", "form", "html"}
 )
 # Blocks whose end tag ends all that is open inside; that of the others does not reach out of the scope it stands in.
-OUTER = (SCOPES | BLOCKS | LEFT_OUT) - {"p", "li", "dt", "dd", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
+OUTER = (SCOPES | BLOCKS | LEFT_OUT | {"form"}) - {"p", "li", "dt", "dd", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
 WHITE_SPACE = re.compile(r"\s+")
+# Elements that only the main part of a page has, and those that are never left out for their names.
+TITLES = {"h1", "main"}
+NEVER_MARKED = {"html", "body", "article", "main", *HEADINGS}
 # Elements that say that they hold the main text, and how much more their points count.
 ARTICLES = {"article", "main"}
 ARTICLE_GAIN = 2
@@ -63,34 +75,47 @@ MOST_LINKS = 0.5
 
 @dataclass(eq=False)
 class Element:
-    """An element of a page, with its children and texts in order."""
+    """An element of a page, with its children and texts in order, and the characters inside it and inside its links."""
 
     tag: str
-    marks: str = ""
     parent: Element | None = None
+    doubtful: bool = False
     content: list[Element | str] = field(default_factory=list)
     points: float = 0.0
-
-    def text_and_links(self) -> tuple[int, int]:
-        """Characters inside the element, and those of them inside links."""
-        characters = links = 0
-        open_: list[tuple[Element, bool]] = [(self, False)]
-        while open_:
-            element, linked = open_.pop()
-            linked = linked or element.tag == "a"
-            for part in element.content:
-                if isinstance(part, str):
-                    size = len(WHITE_SPACE.sub(" ", part).strip())
-                    characters += size
-                    links += size * linked
-                else:
-                    open_.append((part, linked))
-        return characters, links
+    characters: int = 0
+    linked: int = 0
+    titled: bool = False
+
+    def measure(self) -> None:
+        """Sum up the element's texts and its children, which have been measured before."""
+        self.characters = self.linked = 0
+        self.titled = self.tag in TITLES
+        for part in self.content:
+            if isinstance(part, str):
+                self.characters += len(WHITE_SPACE.sub(" ", part).strip())
+            else:
+                self.characters += part.characters
+                self.linked += part.linked
+                self.titled |= part.titled
+        if self.tag == "a":
+            self.linked = self.characters
 
     def link_density(self) -> float:
         """The share of the text that is in links."""
-        characters, links = self.text_and_links()
-        return links / characters if characters else 0.0
+        return self.linked / self.characters if self.characters else 0.0
+
+
+@lru_cache(maxsize=10_000)
+def marked(names: str) -> bool:
+    """Whether a whole name in a class, id or role says that an element is not part of an article.
+
+    ``sidebar`` and ``comment-list`` do; ``with-sidebar`` and ``related-work`` don't.
+    """
+    for name in names.split():
+        parts = {part.lower() for part in NAME_PARTS.findall(name)}
+        if parts & MARKS and parts <= MARKS | BESIDE_MARKS:
+            return True
+    return False
 
 
 class _Tree(HTMLParser):
@@ -98,17 +123,13 @@ class _Tree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Element("html")
-        self.here = self.root
-
-    def _left_out(self, tag: str, marks: str) -> bool:
-        if tag in LEFT_OUT:
-            return True
-        if tag == "header":
-            return self._open({"article", "main"}) is None
-        return tag not in {"html", "body", "article", "main", *HEADINGS} and bool(MARKS.search(marks))
+        self.root = self.here = Element("html")
+        self.open_tags: Counter[str] = Counter()
 
     def _open(self, tags: set[str], within: frozenset[str] = frozenset()) -> Element | None:
+        """The innermost open element with one of ``tags``, not looking beyond ``within``."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return None
         element: Element | None = self.here
         while element is not None and element.tag not in tags:
             if element.tag in within:
@@ -116,30 +137,54 @@ class _Tree(HTMLParser):
             element = element.parent
         return element
 
+    def _end(self, element: Element) -> None:
+        while self.here is not element:
+            self.open_tags[self.here.tag] -= 1
+            self.here = self.here.parent
+        self.open_tags[element.tag] -= 1
+        self.here = element.parent or self.root
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while tag in CLOSES and (ended := self._open(CLOSES[tag], SCOPES)):
-            self.here = ended.parent or self.root
+            self._end(ended)
         named = dict(attrs)
-        marks = " ".join(named.get(name) or "" for name in ("class", "id", "role")).lower()
-        hidden = "hidden" in named or named.get("aria-hidden") == "true"
-        element = Element(tag, marks, self.here)
+        hidden = "hidden" in named or (named.get("aria-hidden") or "").lower() == "true"
+        outer_header = tag == "header" and not (self.open_tags["article"] or self.open_tags["main"])
+        names = " ".join(named.get(name) or "" for name in ("class", "id", "role"))
+        doubtful = tag == "form" or (tag not in NEVER_MARKED and marked(names))
+        element = Element(tag, self.here, doubtful)
         # What is left out is opened and ended like the rest, but its parent does not hold it.
-        if tag in VOID or not (hidden or self._left_out(tag, marks)):
+        if tag in VOID or not (hidden or outer_header or tag in LEFT_OUT):
             self.here.content.append(element)
         if tag not in VOID:
             self.here = element
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if ended := self._open({tag}, frozenset() if tag in OUTER else SCOPES):
-            self.here = ended.parent or self.root
+            self._end(ended)
 
     def handle_data(self, data: str) -> None:
         self.here.content.append(data)
 
 
+def _without_doubtful(root: Element) -> None:
+    """Leave out forms and elements with marked names, but not one that holds the page's title and most of its text."""
+    elements = _elements(root)
+    for element in reversed(elements):
+        element.measure()
+    most = root.characters / 2
+    for element in reversed(elements):
+        parts = element.content
+        element.content = [
+            p for p in parts if isinstance(p, str) or not p.doubtful or (p.titled and p.characters >= most)
+        ]
+        element.measure()
+
+
 def _elements(root: Element) -> list[Element]:
     found, open_ = [], [root]
     while open_:
@@ -213,7 +258,7 @@ def article_parts(root: Element) -> list[Element]:
     scored = [e for e in elements if e.tag in BLOCKS and e.tag not in PARAGRAPHS | HEADINGS and e.points]
     points = {id(e): e.points * (1 - e.link_density()) * (ARTICLE_GAIN if e.tag in ARTICLES else 1) for e in scored}
     if not points:
-        return [e for e in elements if e.tag in ARTICLES and e.text_and_links()[0]][:1] or [root]
+        return [e for e in elements if e.tag in ARTICLES and e.characters][:1] or [root]
     best = max(scored, key=lambda e: points[id(e)])
     least = max(1.0, SIBLING_SHARE * points[id(best)] / (ARTICLE_GAIN if best.tag in ARTICLES else 1))
     best = _whole(best)
@@ -245,15 +290,27 @@ def _belongs(element: Element, least: float) -> bool:
 
 
 def extract(html: str | None) -> str:
-    """The main text of a page, its blocks joined by blank lines; empty for null or a page without text."""
+    """The main text of a page, its blocks joined by blank lines; empty for null or a page without text.
+
+    Forms and elements with names such as ``sidebar`` are left out, unless
+    the page has no other text.  The time grows with the length of the page,
+    however deep its elements are nested.
+    """
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    whole = [(element, element.content) for element in _elements(tree.root)]
+    _without_doubtful(tree.root)
+    if not tree.root.characters:
+        for element, content in whole:
+            element.content = content
+        for element, _ in reversed(whole):
+            element.measure()
     return "\n\n".join(text for part in article_parts(tree.root) for text in blocks(part))
 
 
 def main_text(html: Column) -> Column:
-    """The main text of each page in ``html``."""
+    """The main text of each page in ``html``, read whole; null and empty pages give an empty text."""
 
     @F.arrow_udf("string")
     def extracted(pages: pa.Array) -> pa.Array:

@@ -1,5 +1,11 @@
-"""Main text of web pages made up for the tests."""
+"""Main text of web pages: some made up for the tests, and the given ones against a plain reading of their articles."""
 
+import re
+import time
+from html import unescape
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from stagelens.llm.main_text import extract, main_text
@@ -53,6 +59,44 @@ def test_short_sections_stay_with_a_long_one():
         assert extract(page).split("\n\n")[-3:] == [LONG.strip(), "Short", "Few words."]
 
 
+@pytest.mark.parametrize(
+    "around",
+    ['<div class="content with-sidebar">', '<div class="site no-sidebar">', '<div id="page" class="sidebar-right">', "<form>"],
+)
+def test_an_article_stays_whatever_its_wrapper_is_called(around):
+    tag = around[1:].split()[0].rstrip(">")
+    inner = f"""<h1>Title</h1><p>{LONG}</p><section id="related-work"><p>Other work.</p></section>
+      <div id="side-effects"><p>Headache, at times.</p></div><div class="related-posts"><p>No</p></div>"""
+    want = ["Title", LONG.strip(), "Other work.", "Headache, at times."]
+    assert extract(f"<body><nav>Menu</nav>{around}<article>{inner}</article></{tag}></body>").split("\n\n") == want
+    assert extract(f"<body>{around}{inner}</{tag}</body>").split("\n\n") == want
+
+
+def test_comments_go_even_where_they_outweigh_the_article():
+    comments = f"<div class=comment><p>{LONG}</p></div>" * 50
+    assert extract(f"<body><h1>Title</h1><p>{LONG}</p><div id=comments>{comments}</div></body>") == f"Title\n\n{LONG.strip()}"
+
+
+@pytest.mark.parametrize("page", ["<div>" * 20_000, "<div><p>x, y" * 10_000, "<b>" * 20_000 + "</i>" * 20_000, "<ul><li>" * 10_000])
+def test_deeply_nested_pages_take_no_longer(page):
+    started = time.perf_counter()
+    assert extract(page + "the deepest text").endswith("the deepest text")
+    assert time.perf_counter() - started < 5
+
+
+def article_by_hand(html):
+    """The blocks of the page's only article, which holds nothing but text."""
+    inner = re.search(r"(?s)<article>(.*)</article>", html)[1]
+    texts = re.split(r"</?(?:p|h\d)\b[^>]*>", inner)
+    texts = [" ".join(unescape(re.sub(r"<[^>]*>", "", re.sub("<br>", " ", text))).split()) for text in texts]
+    return "\n\n".join(filter(None, texts))
+
+
+def test_given_pages_equal_a_plain_reading(data_dir):
+    pages = pq.read_table(data_dir / "sf0.01" / "pages.parquet")["html"].to_pylist()
+    assert pages and all(extract(page) == article_by_hand(page) for page in pages)
+
+
 def test_column(spark):
     pages = spark.createDataFrame([(1, "<article><p>é</p></article>"), (2, None)], "text int, html string")
     assert {r.text: r.t for r in pages.select("text", main_text(F.col("html")).alias("t")).collect()} == {1: "é", 2: ""}
