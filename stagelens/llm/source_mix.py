@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,6 +14,9 @@ from stagelens.llm.staging import free_name, lookup, staged
 
 WORD = r"[^ \t-\r]+"
 WORD_AND_SPACE = r"[^ \t-\r]+[ \t-\r]*"
+# Slots of the mix that a task fills, and shards whose shares a task draws at once.
+SLOTS_PER_TASK = 1 << 16
+SHARDS_PER_RUN = 1 << 10
 
 
 def word_count(text: Column) -> Column:
@@ -128,20 +131,24 @@ def draw_blocks(targets: DataFrame, block_words: int, shard_blocks: int, seed: i
     )
     total = shares.agg(F.sum("slots")).first()[0] or 0
     shards = max(1, math.ceil(total / shard_blocks))
+    tasks = max(1, math.ceil(total / SLOTS_PER_TASK))
+    columns = ["number", "blocks", "first_shard", "shards", "first_slot", "slots"]
 
-    def counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for source in frame.itertuples():
-                drawn = np.random.default_rng([seed, source.number]).multinomial(source.slots, np.full(shards, 1 / shards))
-                yield pd.DataFrame(
-                    {
-                        "number": source.number,
-                        "blocks": source.blocks,
-                        "shard": np.arange(shards),
-                        "first_slot": np.cumsum(drawn) - drawn,
-                        "slots": drawn,
-                    }
-                )
+    def split(largest: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        """Draw the slots of each run of shards over parts of at most ``largest`` shards."""
+
+        def drawn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for run in frame.itertuples():
+                    first = np.arange(0, run.shards, largest)
+                    sizes = np.minimum(largest, run.shards - first)
+                    key = [seed, run.number, run.first_shard, largest]
+                    slots = np.random.default_rng(key).multinomial(run.slots, sizes / run.shards)
+                    before = run.first_slot + np.cumsum(slots) - slots
+                    values = (run.number, run.blocks, run.first_shard + first, sizes, before, slots)
+                    yield pd.DataFrame(dict(zip(columns, values, strict=True)))
+
+        return drawn
 
     def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -152,15 +159,19 @@ def draw_blocks(targets: DataFrame, block_words: int, shard_blocks: int, seed: i
                     key = int(np.random.SeedSequence([seed, part.number, int(turn)]).generate_state(1)[0])
                     yield pd.DataFrame(
                         {
-                            "shard": part.shard,
+                            "shard": part.first_shard,
                             "number": part.number,
                             "turn": turn,
                             "block": permuted(own, part.blocks, key),
                         }
                     )
 
-    dealt = shares.mapInPandas(counts, "number int, blocks long, shard long, first_slot long, slots long")
-    drawn = dealt.repartition("number", "shard").mapInPandas(fill, "shard long, number int, turn long, block long")
+    # A multinomial of multinomials is one multinomial, so a source's shards are drawn in parallel.
+    runs = shares.select("number", "blocks", *(F.lit(n).cast("long").alias(c) for c, n in zip(columns[2:5], (0, shards, 0), strict=True)), "slots")
+    for largest in (SHARDS_PER_RUN, 1):
+        runs = runs.mapInPandas(split(largest), ", ".join(f"{c} {'int' if c == 'number' else 'long'}" for c in columns))
+        runs = runs.repartition(tasks, "number", "first_shard")
+    drawn = runs.mapInPandas(fill, "shard long, number int, turn long, block long")
     return drawn.withColumn("place", F.xxhash64("number", "turn", "block"))
 
 
