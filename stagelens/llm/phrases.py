@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,11 @@ RUN = 20_000
 # Phrases and words that a task holds before it hands the largest subtrees on.
 MOST_PHRASES, MOST_WORDS = 400_000, 1_000_000
 # Bits of the filter that tells which phrases are frequent; its size does not depend on the corpus.
-FILTER_BITS = 1 << 26
-# Bits of a hash from which its places in the filter are taken.
-PROBES = (3, 35)
+FILTER_BITS = 1 << 27
+_LOW = np.uint64((1 << 32) - 1)
+# Hashes that a task gathers before it combines them, and bytes of text whose hashes one group adds up.
 HASHES_AT_ONCE = 1 << 22
+BYTES_PER_RANGE = 1 << 24
 SCORE_SCALE = 2_000_000
 
 
@@ -107,17 +108,40 @@ def _chained(hashes: np.ndarray, word: np.ndarray | int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def _reduced(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """Hashes as their range and their lower half."""
+    return ((hashes >> np.uint64(32)) % np.uint64(ranges)) << np.uint64(32) | (hashes & _LOW)
+
+
+def _slots(hashes: np.ndarray) -> Iterator[np.ndarray]:
+    """The bits of the filter that reduced ``hashes`` set."""
+    mixed = _chained(hashes, 0)
+    return ((mixed >> np.uint64(shift)) & np.uint64(FILTER_BITS - 1) for shift in (3, 35))
+
+
 def phrase_filter(hashes: DataFrame) -> np.ndarray:
     """A Bloom filter of the column ``hash``, as one array of fixed size."""
-    slots = F.array(*(F.shiftright("hash", shift).bitwiseAND(FILTER_BITS - 1) for shift in PROBES))
-    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
-    words = hashes.select(F.explode(slots).alias("slot")).groupBy(F.expr("slot div 64").alias("place")).agg(F.bit_or(bit).alias("bits"))
-    found = words.toPandas()
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slots in _slots(batch.column(0).to_numpy().view(np.uint64)):
+                bits = np.uint64(1) << (slots & np.uint64(63))
+                yield pa.RecordBatch.from_pydict({"place": (slots >> np.uint64(6)).view(np.int64), "bits": bits.view(np.int64)})
+
+    found = hashes.mapInArrow(words, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
     held = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
     held[found["place"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).view(np.uint64)
     return held
 
 
+def in_filter(known: np.ndarray, hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """Which of ``hashes``, 0 being none, the filter ``known`` has."""
+    held = hashes != 0
+    for slots in _slots(_reduced(hashes, ranges)):
+        held &= (known[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
+    return held
+
+
 class _Words:
     """Words as numbers, in the order in which a task meets them; 0 stands for a mark."""
 
@@ -140,25 +164,15 @@ class _Words:
             yield np.fromiter(map(self.ids.__getitem__, words), dtype=np.int32, count=len(words))
             first += len(block) + 1
 
-    def phrase_hashes(self, language: str, ids: np.ndarray, length: int) -> np.ndarray:
-        """The hash of the ``length`` words from each place of ``ids`` on, or 0 if there is a mark among them."""
-        count = max(0, len(ids) - length + 1)
-        hashes = np.full(count, xxhash.xxh64_intdigest(language.encode()), dtype=np.uint64)
-        whole = np.ones(count, dtype=bool)
-        for i in range(length):
-            own = ids[i : i + count]
-            hashes = _chained(hashes, self.hashes[own])
-            whole &= own > 0
-        return np.where(whole, np.maximum(hashes, np.uint64(1)), np.uint64(0))
-
-    def frequent(self, language: str, ids: np.ndarray, length: int, known: np.ndarray) -> np.ndarray:
-        """Whether the ``length`` words from each place of ``ids`` on are a phrase that the filter ``known`` has."""
-        hashes = self.phrase_hashes(language, ids, length)
-        held = hashes != 0
-        for shift in PROBES:
-            slots = (hashes >> np.uint64(shift)) & np.uint64(FILTER_BITS - 1)
-            held &= (known[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
-        return held
+    def phrase_hashes(self, language: str, ids: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+        """For each length up to ``longest``, the hash of the words from each place of ``ids`` on, or 0 if a mark is among them."""
+        hashes = np.full(len(ids), xxhash.xxh64_intdigest(language.encode()), dtype=np.uint64)
+        whole = np.ones(len(ids), dtype=bool)
+        for length in range(1, longest + 1):
+            last = ids[length - 1 :]
+            hashes = _chained(hashes[: len(last)], self.hashes[last])
+            whole = whole[: len(last)] & (last > 0)
+            yield np.where(whole, np.maximum(hashes, np.uint64(1)), np.uint64(0))
 
 
 def _by_language(batch: pa.RecordBatch) -> dict[str, list[str]]:
@@ -168,47 +182,58 @@ def _by_language(batch: pa.RecordBatch) -> dict[str, list[str]]:
     return texts
 
 
-def frequent_hashes(texts: DataFrame, length: int, least_count: int, parts: Broadcast[np.ndarray] | None = None) -> DataFrame:
-    """The hashes of all phrases of ``length`` words that occur ``least_count`` times in ``texts`` (lang, text).
+def frequent_hashes(texts: DataFrame, longest: int, least_count: int, ranges: int) -> DataFrame:
+    """The hashes of all phrases of up to ``longest`` words that occur ``least_count`` times in ``texts`` (lang, text).
 
-    Phrases whose hashes are equal count together, so a few rare ones may be
-    among them.  With the filter ``parts`` of frequent phrases that are one
-    word shorter, only phrases that consist of such parts are counted.
+    Nearly all phrases of a corpus are rare, so their hashes travel packed.
+    Each task sorts its hashes into ranges and sends those of a range as one
+    array, which takes a little over four bytes for each.  One group adds up a
+    range, so the number of ``ranges`` has to follow the size of the texts.
+    Phrases whose hashes are equal count together, so a few rare ones may pass.
     """
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(_reduced(np.concatenate(held), ranges), return_counts=True)
+        owners, starts = np.unique(keys >> np.uint64(32), return_index=True)
+        arrays = [np.split(values.astype("<u4"), starts[1:]) for values in (keys & _LOW, np.minimum(counts, least_count))]
+        columns = [pa.array([array.tobytes() for array in own], pa.binary()) for own in arrays]
+        return pa.RecordBatch.from_arrays([pa.array(owners.astype(np.int64)), *columns], ["range", "hashes", "counts"])
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, held, size = _Words(), [], 0
         for batch in batches:
             for language, own in _by_language(batch).items():
                 ids = np.concatenate([np.zeros(0, dtype=np.int32), *words.blocks(own)])
-                hashes = words.phrase_hashes(language, ids, length)
-                if parts:
-                    known = words.frequent(language, ids, length - 1, parts.value)
-                    hashes = hashes[known[: len(hashes)] & known[1 : len(hashes) + 1]]
-                held.append(hashes[hashes != 0])
-                size += len(held[-1])
-            if size > HASHES_AT_ONCE:
-                yield combined(held)
-                held, size = [], 0
+                for first in range(0, len(ids), WORD_BLOCK):
+                    # Blocks overlap, so that each phrase lies whole in the block in which it begins.
+                    for hashes in words.phrase_hashes(language, ids[first : first + WORD_BLOCK + longest - 1], longest):
+                        begun = hashes[:WORD_BLOCK]
+                        held.append(begun[begun != 0])
+                        size += len(held[-1])
+                    if size > HASHES_AT_ONCE:
+                        yield packed(held)
+                        held, size = [], 0
             if len(words.words) > MOST_WORDS:
                 words = _Words()
-        if held:
-            yield combined(held)
+        if size:
+            yield packed(held)
 
-    def combined(held: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "n": counts})
+    def added(key: tuple[pa.Scalar], parts: pa.Table) -> pa.Table:
+        hashes, counts = (np.frombuffer(b"".join(parts[name].to_pylist()), dtype="<u4") for name in ("hashes", "counts"))
+        order = np.argsort(hashes)
+        values, starts = np.unique(hashes[order], return_index=True)
+        frequent = np.add.reduceat(counts[order], starts, dtype=np.int64) >= least_count
+        return pa.table({"hash": values[frequent].astype(np.int64) | (key[0].as_py() << 32)})
 
-    counts = texts.select("lang", "text").mapInArrow(counted, "hash long, n long")
-    # Tasks have already combined their counts, so rows are dealt before they are added up.
-    return counts.repartition("hash").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count).select("hash")
+    parts = texts.select("lang", "text").mapInArrow(hashed, "range long, hashes binary, counts binary")
+    return parts.groupBy("range").applyInArrow(added, "hash long")
 
 
 class _Counting:
-    """One task's tries of phrases, one for each language; ``known`` are filters of frequent words and pairs."""
+    """One task's tries of phrases, one for each language; ``frequent`` tells which hashes are counted."""
 
-    def __init__(self, longest: int, known: Sequence[np.ndarray]) -> None:
-        self.longest, self.known = longest, known
+    def __init__(self, longest: int, frequent: Callable[[np.ndarray], np.ndarray]) -> None:
+        self.longest, self.frequent = longest, frequent
         self.words = _Words()
         self.tries: dict[str, PhraseTrie] = {}
         self.totals: Counter[str] = Counter()
@@ -220,14 +245,9 @@ class _Counting:
         self.totals[language] += int(np.count_nonzero(ids))
         # Blocks overlap, so that each phrase lies whole in the block in which it begins.
         for first in range(0, len(ids), WORD_BLOCK):
-            block = np.append(ids[first : first + WORD_BLOCK + self.longest - 1], np.zeros(self.longest, dtype=np.int32))
-            begins = min(WORD_BLOCK, len(ids) - first)
-            words, pairs = (self.words.frequent(language, block, n, known) for n, known in enumerate(self.known, 1))
-            held = words[:begins]
-            for length in range(1, self.longest + 1):
-                if length > 1:
-                    held = held & pairs[length - 2 : length - 2 + begins]
-                places = np.flatnonzero(held)
+            block = ids[first : first + WORD_BLOCK + self.longest - 1]
+            for length, hashes in enumerate(self.words.phrase_hashes(language, block, self.longest), 1):
+                places = np.flatnonzero(self.frequent(hashes[:WORD_BLOCK]))
                 grams = np.zeros((len(places), self.longest), dtype=np.int32)
                 for i in range(length):
                     grams[:, i] = block[places + i]
@@ -270,23 +290,19 @@ class _Counting:
 def frequent_phrases(texts: DataFrame, least_count: int, longest: int) -> DataFrame:
     """All phrases of up to ``longest`` words that occur ``least_count`` times in ``texts`` (lang, text): lang, phrase, n.
 
-    The empty phrase holds the number of all words of a language.  Most
-    phrases of a corpus are rare, and a frequent phrase has only frequent
-    parts.  So hashes tell first which words and then which pairs of words can
-    be frequent.  Filters of fixed size carry that to all tasks; in a huge
-    corpus they let more through, but never miss any.  What passes is counted
-    exactly: each task counts in tries of bounded size and hands on sorted
-    runs, which are merged by prefix.  A phrase's prefix is all but its last
-    word, so that no prefix is large.
+    The empty phrase holds the number of all words of a language.  Hashes tell
+    first which phrases can be frequent, and a filter of fixed size carries
+    that to all tasks; in a huge corpus it lets more through, but never misses
+    any.  What passes is counted exactly: each task counts in tries of bounded
+    size and hands on sorted runs, which are merged by prefix.  A phrase's
+    prefix is all but its last word, so that no prefix is large.
     """
-    spark = texts.sparkSession
-    known: list[Broadcast[np.ndarray]] = []
-    for length in (1, 2):
-        hashes = frequent_hashes(texts, length, least_count, known[-1] if known else None)
-        known.append(spark.sparkContext.broadcast(phrase_filter(hashes)))
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    ranges = 1 + size // BYTES_PER_RANGE
+    known = texts.sparkSession.sparkContext.broadcast(phrase_filter(frequent_hashes(texts, longest, least_count, ranges)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counting = _Counting(longest, [words.value for words in known])
+        counting = _Counting(longest, lambda hashes: in_filter(known.value, hashes, ranges))
         for batch in batches:
             for language, own in _by_language(batch).items():
                 counting.add(language, own)

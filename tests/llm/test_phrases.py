@@ -57,6 +57,14 @@ def test_phrases_equal_a_count_in_memory(spark, most):
     assert sorted(tuple(row) for row in got.collect()) == by_hand(rows, 30, most)
 
 
+def test_frequent_hashes_are_those_of_frequent_phrases(spark):
+    texts = spark.createDataFrame([("en", "a b")] * 20 + [("en", "a b c")] * 9 + [("fr", "a")] * 29, "lang string, text string")
+    for ranges in (1, 50):
+        # The words a and b and their pair in English, and the word a in French.
+        assert phrases.frequent_hashes(texts.repartition(7), 3, 29, ranges).distinct().count() == 4
+        assert phrases.frequent_hashes(texts.repartition(7), 3, 30, ranges).count() == 0
+
+
 def test_no_rows_and_no_phrases(spark):
     docs = spark.createDataFrame([("en", "one two"), (None, None)], "lang string, text string")
     assert phrases.collocations(docs).collect() == phrases.collocations(docs.limit(0)).collect() == []
@@ -86,8 +94,7 @@ def test_texts_cut_into_blocks_count_alike(monkeypatch):
     for text_block, word_block in ((1 << 20, 1 << 18), (7, 5)):
         monkeypatch.setattr(phrases, "TEXT_BLOCK", text_block)
         monkeypatch.setattr(phrases, "WORD_BLOCK", word_block)
-        everything = np.full(phrases.FILTER_BITS // 64, ~np.uint64(0))
-        counting = phrases._Counting(4, [everything, everything])
+        counting = phrases._Counting(4, lambda hashes: hashes != 0)
         counting.add("en", texts)
         grams, counts = counting.tries["en"].rows()
         got = {" ".join(counting.words.words[i].decode() for i in row if i): n for row, n in zip(grams.tolist(), counts.tolist(), strict=True)}
