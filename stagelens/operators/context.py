@@ -94,3 +94,51 @@ def stage_job_groups(decoded: DataFrame, started_jobs: DataFrame) -> DataFrame:
     # A struct keeps a null group of the last job from being passed over.
     last_job = F.max_by(F.struct("listed_group"), F.when(F.col("listed"), line))["listed_group"]
     return submitted.unionByName(listed).groupBy("event_log", "stage_id").agg(F.coalesce(own, last_job).alias("job_group"))
+
+
+def executors(decoded: DataFrame) -> DataFrame:
+    """Each log's executors with their cores, from their first arrival until the next removal (null if there is none)."""
+    event = F.col("event")
+    seen = decoded.filter(F.col("kind").isin(events.EXECUTOR_ADDED, events.EXECUTOR_REMOVED)).select(
+        "event_log",
+        "line_number",
+        (F.col("kind") == events.EXECUTOR_ADDED).alias("added"),
+        event["Executor ID"].alias("executor_id"),
+        as_long(event["Timestamp"], None).alias("at_ms"),
+        as_long(event["Executor Info"]["Total Cores"]).alias("cores"),
+    )
+    key = ["event_log", "executor_id"]
+    first = seen.filter("added").groupBy(*key).agg(F.min_by(F.struct("at_ms", "cores", "line_number"), "line_number").alias("first"))
+    later = F.when(F.col("line_number") > F.col("first.line_number"), F.col("line_number"))
+    removed = seen.filter("not added").join(first, key).groupBy(*key).agg(F.min_by("at_ms", later).alias("removed_ms"))
+    return first.join(removed, key, "left").select(*key, F.col("first.at_ms").alias("added_ms"), "removed_ms", "first.cores")
+
+
+def completed_stages(decoded: DataFrame) -> DataFrame:
+    """Each completed stage with the time from its first submission to its last completion, and the stages that it reads.
+
+    All completions of a stage count, failed ones included; it needs one that
+    names both times.
+    """
+    info = F.col("event")["Stage Info"]
+    began, ended = (as_long(info[f"{name} Time"], None) for name in ("Submission", "Completion"))
+    parents = F.coalesce(F.from_json(info["Parent IDs"], "array<bigint>"), F.array().cast("array<bigint>"))
+    completions = events.stage_events(
+        _of_kind(decoded, events.STAGE_COMPLETED), keep={"began": began, "ended": ended, "parents": parents}
+    )
+    return (
+        completions.groupBy("event_log", "stage_id")
+        .agg(
+            F.greatest(F.max("ended") - F.min("began"), F.lit(0)).alias("duration_ms"),
+            F.array_distinct(F.flatten(F.collect_set("parents"))).alias("parent_ids"),
+            F.bool_or(F.col("began").isNotNull() & F.col("ended").isNotNull()).alias("timed"),
+        )
+        .filter("timed")
+        .drop("timed")
+    )
+
+
+def job_stages(started_jobs: DataFrame) -> DataFrame:
+    """The job of each listed stage; a stage that several jobs list belongs to the first of them."""
+    listed = started_jobs.select("event_log", "job_id", F.explode("stage_ids").alias("stage_id")).filter("job_id is not null")
+    return listed.groupBy("event_log", "stage_id").agg(F.min("job_id").alias("job_id"))

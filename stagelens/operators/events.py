@@ -20,15 +20,15 @@ STAGE_SUBMITTED = "SparkListenerStageSubmitted"
 STAGE_COMPLETED = "SparkListenerStageCompleted"
 USED_KINDS = (TASK_END, STAGE_SUBMITTED, STAGE_COMPLETED)
 
-# Events about the application itself: its start, settings and jobs (see ``operators.context``).
+# Events about the application itself: its start, settings, jobs and executors (see ``operators.context``).
 LOG_START = "SparkListenerLogStart"
 APP_START = "SparkListenerApplicationStart"
 ENVIRONMENT = "SparkListenerEnvironmentUpdate"
 JOB_START = "SparkListenerJobStart"
 JOB_END = "SparkListenerJobEnd"
-CONTEXT_KINDS = (LOG_START, APP_START, ENVIRONMENT, JOB_START, JOB_END)
-
-CORRUPT_FIELD = "_corrupt_record"
+EXECUTOR_ADDED = "SparkListenerExecutorAdded"
+EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
+CONTEXT_KINDS = (LOG_START, APP_START, ENVIRONMENT, JOB_START, JOB_END, EXECUTOR_ADDED, EXECUTOR_REMOVED)
 
 
 def _text_struct(*names: str) -> T.StructType:
@@ -67,7 +67,9 @@ EVENT_SCHEMA = T.StructType(
         ),
         T.StructField(
             "Stage Info",
-            _text_struct("Stage ID", "Stage Attempt ID", "Stage Name", "Failure Reason"),
+            _text_struct(
+                "Stage ID", "Stage Attempt ID", "Stage Name", "Failure Reason", "Parent IDs", "Submission Time", "Completion Time"
+            ),
         ),
         # Objects and lists of the application's events stay JSON text until a report needs them.
         *_text_struct(
@@ -81,14 +83,14 @@ EVENT_SCHEMA = T.StructType(
             "Submission Time",
             "Completion Time",
             "Properties",
+            "Executor ID",
         ).fields,
-        T.StructField(CORRUPT_FIELD, T.StringType()),
+        T.StructField("Executor Info", _text_struct("Total Cores")),
     ]
 )
 
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowSingleQuotes": "false",
 }
 
@@ -117,7 +119,7 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = (), kinds: tuple[str,
         (line.startswith("{") & line.endswith("}")).alias("enclosed"),
     )
     event = F.get("events", F.lit(0))
-    good = F.col("enclosed") & F.coalesce(F.size("events") == 1, F.lit(False)) & event[CORRUPT_FIELD].isNull()
+    good = F.col("enclosed") & F.coalesce(F.size("events") == 1, F.lit(False))
     kind = F.when(good & event["Event"].isin(*kinds), event["Event"])
     return parsed.select(
         "event_log",
@@ -125,7 +127,7 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = (), kinds: tuple[str,
         *keep,
         (~good).alias("bad"),
         kind.alias("kind"),
-        F.when(kind.isNotNull(), event.dropFields(CORRUPT_FIELD)).alias("event"),
+        F.when(kind.isNotNull(), event).alias("event"),
     )
 
 

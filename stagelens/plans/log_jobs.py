@@ -8,10 +8,12 @@ build the rest lazily from that table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagelens.operators import attempts, events, profile, rules
+from stagelens.operators import attempts, causes, chains, context, events, profile, rules, slots
 from stagelens.operators.rules import Thresholds
 from stagelens.plans.analysis import EventLogAnalysis, read_log_tables, read_parsed
 from stagelens.session import input_output_path, output_path
@@ -66,7 +68,15 @@ def open_logs(
 
 def open_session_logs(spark: SparkSession, tables_dir: str) -> EventLogAnalysis:
     """The analysis of ``session_log_lines``, where each path is one whole readable log."""
-    table = f"{tables_dir}/session_log_lines.parquet"
+    return _open_whole_logs(spark, f"{tables_dir}/session_log_lines.parquet")
+
+
+def open_recurring_logs(spark: SparkSession, tables_dir: str) -> EventLogAnalysis:
+    """The analysis of ``recurring_log_lines``, where each path is the whole readable log of one run."""
+    return _open_whole_logs(spark, f"{tables_dir}/recurring_log_lines.parquet")
+
+
+def _open_whole_logs(spark: SparkSession, table: str) -> EventLogAnalysis:
     lines = _spread(spark, spark.read.parquet(table)).withColumnRenamed("path", "event_log")
     parsed = events.parse_lines(lines, kinds=events.USED_KINDS + events.CONTEXT_KINDS)
     return _staged(spark, EventLogAnalysis(None, lines, parsed=parsed), [table])
@@ -83,7 +93,9 @@ def _staged(spark: SparkSession, analysis: EventLogAnalysis, tables: list[str])
     They lie in a folder named by the fingerprint of ``tables``.  The stage
     attempts are written last, so the folder is complete once they are.
     """
-    folder = output_path(spark, "staged-logs", input_fingerprint(spark, tables))
+    # Events that an earlier version staged with other fields are not read.
+    fields = hashlib.sha256(events.EVENT_SCHEMA.json().encode()).hexdigest()[:8]
+    folder = output_path(spark, "staged-logs", f"{input_fingerprint(spark, tables)}-{fields}")
     parsed, tasks, stages = f"{folder}/events", f"{folder}/tasks", f"{folder}/stage-attempts"
     try:
         spark.read.text(f"{stages}/_SUCCESS").collect()
@@ -329,6 +341,27 @@ def executor_time_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attempts.executor_time_by_host(open_logs(spark, tables_dir).task_ends)
 
 
+def job_critical_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each job's stages with their slack; those without any lengthened the job."""
+    analysis = open_recurring_logs(spark, tables_dir)
+    stages = chains.critical_path(context.completed_stages(analysis.events), context.job_stages(context.jobs(analysis.context)))
+    names = analysis.chosen.select("event_log", "stage_id", "name")
+    return stages.join(names, ["event_log", "stage_id"], "left").select(
+        "event_log", "job_id", "stage_id", "name", "duration_ms", "job_ms", "slack_ms", "critical"
+    )
+
+
+def idle_task_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The core time that each stage used, and what stood idle meanwhile and after its last task had begun."""
+    analysis = open_logs(spark, tables_dir)
+    return slots.idle_task_slots(attempts.task_attempts(analysis.task_ends), context.executors(analysis.context))
+
+
+def slow_task_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether data, spill or garbage collection best explains each stage's slowest task."""
+    return causes.slow_task_causes(open_logs(spark, tables_dir).chosen_tasks)
+
+
 def export_findings_json(spark: SparkSession, tables_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Write findings with evidence as JSON lines and return the rows written."""
     from stagelens.sources.reports import export_findings
