@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagelens.operators import joins, keys, verify
+from stagelens.operators import joins, keys, placement, summaries, verify
 from stagelens.plans import experiment, runs
 from stagelens.plans.log_jobs import open_logs, open_session_logs
 from stagelens.session import input_output_path
@@ -151,6 +151,23 @@ def approx_distinct_join_keys(spark: SparkSession, tables_dir: str) -> DataFrame
     return keys.approx_distinct_keys({"join_facts": fact, "join_dims": dim})
 
 
+def approx_key_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many keys match and how many have no partner, from one stored sketch per table."""
+    fact, dim, _ = read_join_tables(spark, tables_dir)
+    sketches = {}
+    for name, table in (("join_facts", fact), ("join_dims", dim)):
+        path = input_output_path(spark, tables_dir, f"key-sketches/{name}")
+        write_table(summaries.key_sketch(table), path)
+        sketches[name] = read_table(spark, path)
+    return summaries.key_overlap(sketches["join_facts"], sketches["join_dims"])
+
+
+def predict_partition_load(spark: SparkSession, tables_dir: str, partitions: int = joins.DEFAULT_PARTITIONS) -> DataFrame:
+    """What each shuffle partition of the plain and of the salted join would read and yield."""
+    fact, dim, salt_keys = read_join_tables(spark, tables_dir)
+    return placement.predict_partition_load(fact, dim, joins.hot_key_buckets(salt_keys), partitions)
+
+
 # -- experiment registry ---------------------------------------------------------------------
 def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry of experiment runs."""
@@ -188,3 +205,8 @@ def check_experiment_controls(spark: SparkSession, tables_dir: str) -> DataFrame
 def compare_runs_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each mitigated run's figures beside its baseline's, one row per figure."""
     return runs.compare_runs_before_after(read_runs(spark, tables_dir), open_logs(spark, tables_dir))
+
+
+def mitigation_effect_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether adaptive and salted joins differ from the plain join of the same repetition by more than chance."""
+    return runs.mitigation_effect_test(open_session_logs(spark, tables_dir))

@@ -13,12 +13,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagelens.operators import attempts, causes, chains, context, events, profile, rules, slots
+from stagelens.operators import attempts, causes, chains, context, events, profile, rules, slots, summaries, trends
 from stagelens.operators.rules import Thresholds
 from stagelens.plans.analysis import EventLogAnalysis, read_log_tables, read_parsed
 from stagelens.session import input_output_path, output_path
 from stagelens.sources import logs
-from stagelens.sources.tables import read_table, write_table
+from stagelens.sources.tables import read_if_written, read_table, write_partitions, write_table
 
 PARSE_TASKS = "spark.stagelens.parseTasks"
 TASK_COLUMNS = (
@@ -362,6 +362,34 @@ def slow_task_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return causes.slow_task_causes(open_logs(spark, tables_dir).chosen_tasks)
 
 
+def stage_slowdown_onsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The runs at which a recurring application's stage turned slow, or recovered."""
+    analysis = open_recurring_logs(spark, tables_dir)
+    key = ["event_log", "stage_id"]
+    names = analysis.chosen.select(*key, F.col("name").alias("stage_name"))
+    times = analysis.slow_stage_triage().select(*key, "wall_ms").join(names, key).groupBy("event_log", "stage_name")
+    starts = context.app_starts(analysis.context)
+    return trends.slowdown_onsets(starts.join(times.agg(F.sum("wall_ms").alias("wall_ms")), "event_log"))
+
+
+def task_duration_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task-duration percentiles per application and day, from one small stored summary per log.
+
+    Only logs that are new or have grown since the last run are summarized.
+    """
+    analysis = open_logs(spark, tables_dir)
+    store = input_output_path(spark, tables_dir, "duration-summaries")
+    schema = "app_name string, started_at timestamp, lines bigint, tasks bigint, durations binary, event_log string"
+    sizes = analysis.parsed.groupBy("event_log").agg(F.max("line_number").alias("lines"))
+    stored = read_if_written(spark, store, schema)
+    stale = sizes if stored is None else sizes.join(stored.select("event_log", "lines"), ["event_log", "lines"], "left_anti")
+    tasks = analysis.chosen_tasks.join(stale, "event_log", "left_semi")
+    fresh = summaries.duration_summaries(tasks).join(context.app_starts(analysis.context), "event_log").join(sizes, "event_log")
+    write_partitions(fresh.select("app_name", "started_at", "lines", "tasks", "durations", "event_log"), store, ["event_log"])
+    current = spark.read.schema(schema).parquet(store)
+    return summaries.duration_rollup(current.join(sizes, ["event_log", "lines"], "left_semi"))
+
+
 def export_findings_json(spark: SparkSession, tables_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Write findings with evidence as JSON lines and return the rows written."""
     from stagelens.sources.reports import export_findings

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagelens.operators import context, rules
+from stagelens.operators import context, rules, trends
 from stagelens.operators import profile as prof
 from stagelens.plans.analysis import EventLogAnalysis
 
@@ -212,3 +212,37 @@ def compare_runs_before_after(app_runs: DataFrame, analysis: EventLogAnalysis) -
     return out.select(
         "run_id", "baseline_run_id", "mode", "metric", "run_value", "baseline_value", ratio.alias("ratio")
     )
+
+
+EXPERIMENT_GROUP = r"^join-(baseline|aqe|salted)-([0-9]+)$"
+
+
+def mitigation_effect_test(analysis: EventLogAnalysis) -> DataFrame:
+    """Per mitigation and figure, how the job groups ``join-MODE-N`` changed against the baseline, and how likely by chance.
+
+    A mitigated run is paired with the baseline run of the same log and
+    number.  Figures are those of ``compare_runs_before_after``.
+    """
+    names = [name for name, _ in COMPARED_FIGURES]
+    groups = summarize_job_groups(analysis).select("event_log", "stage_id", "job_group", (F.col("wall_ms") / 1000).alias("write_wall_time_seconds"))
+    runs = (
+        groups.join(analysis.profile, ["event_log", "stage_id"], "left")
+        .select(
+            "event_log",
+            F.regexp_extract("job_group", EXPERIMENT_GROUP, 1).alias("mode"),
+            F.regexp_extract("job_group", EXPERIMENT_GROUP, 2).alias("number"),
+            F.array(*(F.col(column).cast("double") for _, column in COMPARED_FIGURES)).alias("figures"),
+        )
+        .filter("mode != ''")
+    )
+    base = runs.filter("mode = 'baseline'").select("event_log", "number", F.col("figures").alias("base"))
+    metrics = F.array(*map(F.lit, names))
+    paired = runs.filter("mode != 'baseline'").join(base, ["event_log", "number"]).select(
+        "mode", F.explode(F.arrays_zip(metrics.alias("metric"), "figures", "base")).alias("pair")
+    )
+    value, against = F.col("pair.figures"), F.col("pair.base")
+    finite = [F.abs(v) < float("inf") for v in (value, against)]
+    differences = paired.select("mode", "pair.metric", F.when(finite[0] & finite[1], value - against).alias("difference"))
+    # Every mode and metric has a row, also without any pair.
+    every = analysis.log_lines.sparkSession.createDataFrame([(m, n) for m in ("aqe", "salted") for n in names], "mode string, metric string")
+    return trends.effect_test(every.join(differences, ["mode", "metric"], "left"), ["mode", "metric"])
