@@ -30,8 +30,8 @@ MOST_PHRASES, MOST_WORDS = 400_000, 1_000_000
 FILTER_BITS = 1 << 27
 _LOW = np.uint64((1 << 32) - 1)
 # Hashes that a task gathers before it combines them, and bytes of text whose hashes one group adds up.
-HASHES_AT_ONCE = 1 << 22
-BYTES_PER_RANGE = 1 << 24
+HASHES_AT_ONCE = 1 << 21
+BYTES_PER_RANGE = 1 << 22
 SCORE_SCALE = 2_000_000
 
 
