@@ -128,9 +128,9 @@ def phrase_filter(hashes: DataFrame) -> np.ndarray:
                 bits = np.uint64(1) << (slots & np.uint64(63))
                 yield pa.RecordBatch.from_pydict({"place": (slots >> np.uint64(6)).view(np.int64), "bits": bits.view(np.int64)})
 
-    found = hashes.mapInArrow(words, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
+    found = hashes.mapInArrow(words, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
     held = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    held[found["place"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    held[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return held
 
 
