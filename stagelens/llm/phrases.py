@@ -25,12 +25,12 @@ BURST = 1 << 17
 # Phrases that subtrees are gathered to before they are handed on as one sorted run.
 RUN = 20_000
 # Phrases and words that a task holds before it hands the largest subtrees on.
-MOST_PHRASES, MOST_WORDS = 400_000, 1_000_000
+MOST_PHRASES, MOST_WORDS = 250_000, 250_000
 # Bits of the filter that tells which phrases are frequent; its size does not depend on the corpus.
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
 _LOW = np.uint64((1 << 32) - 1)
 # Hashes that a task gathers before it combines them, and bytes of text whose hashes one group adds up.
-HASHES_AT_ONCE = 1 << 21
+HASHES_AT_ONCE = 1 << 20
 BYTES_PER_RANGE = 1 << 22
 SCORE_SCALE = 2_000_000
 
