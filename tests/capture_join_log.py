@@ -9,23 +9,18 @@ from pathlib import Path
 
 def main(mode: str, event_dir: str, out_dir: str) -> None:
     sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-    from pyspark.sql import SparkSession
-
     from stagelens.operators import joins
+    from stagelens.session import build_session
     from tests.skewed_tables import skewed_tables
 
-    spark = (
-        SparkSession.builder.master("local[4]")
-        .appName(f"hot-key-join-{mode}")
-        .config("spark.ui.enabled", "false")
-        .config("spark.eventLog.enabled", "true")
-        .config("spark.eventLog.dir", event_dir)
-        .config("spark.eventLog.compress", "false")
-        .config("spark.sql.shuffle.partitions", "32")
-        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
-        .config("spark.sql.adaptive.enabled", "false")
-        .getOrCreate()
-    )
+    # Uncompressed and without adaptive execution, the log shows each shuffle partition as one task.
+    logged = {"spark.eventLog.enabled": "true", "spark.eventLog.dir": event_dir, "spark.eventLog.compress": "false"}
+    plain = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    spark = build_session("local[4]", f"hot-key-join-{mode}", {**logged, **plain})
     fact, dim = skewed_tables(spark)
     if mode == "baseline":
         joined = joins.merge_join(fact, dim, partitions=32)
