@@ -1,10 +1,13 @@
-"""What made the slowest task of a stage slow: data, spill or garbage collection."""
+"""What made the slowest task of a stage slow, and what made tasks fail."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagelens.operators import attempts
+from stagelens.operators.events import task_ends
+
 # What a task's time may follow. On equal fits the first one counts.
 FACTORS = {
     "shuffle_read_records": F.col,
@@ -69,3 +72,28 @@ def slow_task_causes(chosen_tasks: DataFrame) -> DataFrame:
         "best.r2",
         "best.expected_ms",
     )
+
+
+# The first frame of a stack trace, and the line number at its end, which changes with every release.
+FIRST_FRAME = r"(?m)^\s*at (.*\S)"
+FRAME_LINE = r":\d+\)$"
+
+
+def failure_root_causes(events: DataFrame) -> DataFrame:
+    """Failed task attempts grouped by reason, error class and the code that threw, with the time they lost.
+
+    Killed attempts don't count.  ``top_frame`` leaves out the line number.
+    What an event does not tell is null, which forms a group of its own.
+    Counts are summed per stage first, so that a frequent cause stays small.
+    """
+    end = F.col("event")["Task End Reason"]
+    frame = F.nullif(F.regexp_extract(end["Full Stack Trace"], FIRST_FRAME, 1), F.lit(""))
+    cause = {"reason": end["Reason"], "error_class": end["Class Name"], "top_frame": F.regexp_replace(frame, FRAME_LINE, ")")}
+    failed = attempts.task_attempts(task_ends(events, keep=cause)).filter("failed and not killed")
+    stages = failed.groupBy(*cause, "event_log", "stage_id").agg(F.count("*").alias("failures"), F.sum("duration_ms").alias("lost_ms"))
+    return stages.groupBy(*cause).agg(
+        F.sum("failures").alias("failures"),
+        F.count_distinct("event_log").alias("logs"),
+        F.count("*").alias("stages"),
+        F.sum("lost_ms").alias("lost_ms"),
+    )

@@ -19,8 +19,12 @@ def _of_kind(decoded: DataFrame, kind: str) -> DataFrame:
     return decoded.filter(F.col("kind") == kind)
 
 
+def _property(event: Column, name: str) -> Column:
+    return F.from_json(event["Properties"], TEXT_MAP)[name]
+
+
 def _job_group(event: Column) -> Column:
-    return F.from_json(event["Properties"], TEXT_MAP)["spark.jobGroup.id"]
+    return _property(event, "spark.jobGroup.id")
 
 
 def app_starts(decoded: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def log_settings(decoded: DataFrame) -> DataFrame:
 
 
 def jobs(decoded: DataFrame) -> DataFrame:
-    """Each started job with its line, group, stages and submission, and its completion if it ended."""
+    """Each started job with its line, group, query, stages and submission, and its completion if it ended."""
     event = F.col("event")
     job_id = as_long(event["Job ID"], None).alias("job_id")
     started = _of_kind(decoded, events.JOB_START).select(
@@ -70,6 +74,7 @@ def jobs(decoded: DataFrame) -> DataFrame:
         "line_number",
         job_id,
         _job_group(event).alias("job_group"),
+        as_long(_property(event, "spark.sql.execution.id"), None).alias("execution_id"),
         F.from_json(event["Stage IDs"], "array<bigint>").alias("stage_ids"),
         as_long(event["Submission Time"], None).alias("submitted_ms"),
     )

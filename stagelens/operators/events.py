@@ -30,6 +30,9 @@ EXECUTOR_ADDED = "SparkListenerExecutorAdded"
 EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
 CONTEXT_KINDS = (LOG_START, APP_START, ENVIRONMENT, JOB_START, JOB_END, EXECUTOR_ADDED, EXECUTOR_REMOVED)
 
+# The start of a query, with its physical plan (see ``operators.executions``).
+QUERY_START = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart"
+
 
 def _text_struct(*names: str) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
@@ -41,7 +44,7 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("Event", T.StringType()),
         T.StructField("Stage ID", T.StringType()),
         T.StructField("Stage Attempt ID", T.StringType()),
-        T.StructField("Task End Reason", _text_struct("Reason")),
+        T.StructField("Task End Reason", _text_struct("Reason", "Class Name", "Full Stack Trace")),
         T.StructField(
             "Task Info",
             _text_struct(
@@ -84,6 +87,8 @@ EVENT_SCHEMA = T.StructType(
             "Completion Time",
             "Properties",
             "Executor ID",
+            "executionId",
+            "sparkPlanInfo",
         ).fields,
         T.StructField("Executor Info", _text_struct("Total Cores")),
     ]
@@ -263,8 +268,11 @@ def successful_tasks(events: DataFrame) -> DataFrame:
     return task_ends(events).filter("succeeded").drop("succeeded", "failed", "killed", "speculative", "host")
 
 
-def task_ends(events: DataFrame) -> DataFrame:
-    """Every task-end event with valid ids, whatever its outcome, with its host, flags, span and metrics."""
+def task_ends(events: DataFrame, keep: dict[str, Column] = {}) -> DataFrame:
+    """Every task-end event with valid ids, whatever its outcome, with its host, flags, span and metrics.
+
+    ``keep`` adds columns read from the event.
+    """
     event = F.col("event")
     info = event["Task Info"]
     ids = _task_ids(event)
@@ -278,6 +286,7 @@ def task_ends(events: DataFrame) -> DataFrame:
         "speculative": as_flag(info["Speculative"]),
         **_task_span(event),
         **_metric_columns(event),
+        **keep,
     }
     return events.filter((F.col("kind") == TASK_END) & valid).select(
         "event_log", "line_number", *[c.alias(n) for n, c in columns.items()]

@@ -137,6 +137,11 @@ class EventLogAnalysis:
         kinds = (*events.CONTEXT_KINDS, events.STAGE_SUBMITTED)
         return events.decode_events(self.parsed, self.corrupt_logs, kinds)
 
+    @cached_property
+    def query_starts(self) -> DataFrame:
+        """Starts of queries with their plans, if they were parsed."""
+        return events.decode_events(self.parsed, self.corrupt_logs, (events.QUERY_START,))
+
     # -- tasks ----------------------------------------------------------------------------
     @cached_property
     def task_outcomes(self) -> DataFrame:

@@ -10,8 +10,9 @@ whole job.
 from __future__ import annotations
 
 import logging
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,8 @@ from stagelens.operators import attempts, profile, rules
 from stagelens.operators.events import METRICS
 from stagelens.operators.rules import Thresholds
 from stagelens.plans.analysis import EventLogAnalysis
+from stagelens.session import output_path
+from stagelens.sources import logs
 from stagelens.sources.tables import read_table, write_partitions, write_table
 
 log = logging.getLogger(__name__)
@@ -118,6 +121,39 @@ def analyze_one_stage(
     return picked
 
 
+def analyze_logs_by_path(
+    spark: SparkSession, path: str, stage_id: int | None = None, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """The stages of the event logs at ``path``: one log file, one rolling directory, or a folder of logs.
+
+    Returns the columns of :func:`analyze_event_logs`, of one stage id only
+    if ``stage_id`` is given.  Fails when the logs cannot all be read, naming
+    the file, when a rolling directory has no segments, and when there is no
+    log or no such stage.  Spark does not list empty files, so a rolling
+    directory with nothing but an empty status file counts as no log.  A corrupt log gives no rows, and a cut last line is
+    skipped.  Lines and parsed events are stored once under the shared folder.
+    """
+    log_files, log_lines = logs.read_log_folder(spark, path)
+    unreadable = logs.check_log_codecs(log_files).filter("not supported").first()
+    if unreadable:
+        raise ValueError(f"{unreadable.path} is compressed with {unreadable.codec}, which cannot be read.")
+    empty = logs.order_log_segments(log_files).filter("path is null").first()
+    if empty:
+        raise ValueError(f"{empty.event_log} holds no segments.")
+    if log_files.isEmpty():
+        raise ValueError(f"{path} holds no event log.")
+    folder = output_path(spark, "logs-by-path", uuid4().hex)
+    write_table(log_lines, f"{folder}/lines")
+    analysis = EventLogAnalysis(log_files, read_table(spark, f"{folder}/lines"), thresholds).materialized(f"{folder}/events")
+    verdicts = analysis.stage_verdicts().select(*RESULT_COLUMNS)
+    if stage_id is None:
+        return verdicts
+    picked = attempts.select_stage(verdicts, stage_id)
+    if picked.isEmpty():
+        raise ValueError(f"No stage data was found for stage {stage_id} in {path}.")
+    return picked
+
+
 def analyze_log_strict(analysis: EventLogAnalysis, event_log: str) -> DataFrame:
     """The stages of one log with their findings and evidence, or an error that says why it can't be trusted.
 

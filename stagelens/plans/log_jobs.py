@@ -9,11 +9,12 @@ build the rest lazily from that table.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagelens.operators import attempts, causes, chains, context, events, profile, rules, slots, summaries, trends
+from stagelens.operators import attempts, causes, chains, context, events, executions, profile, rules, slots, summaries, trends
 from stagelens.operators.rules import Thresholds
 from stagelens.plans.analysis import EventLogAnalysis, read_log_tables, read_parsed
 from stagelens.session import input_output_path, output_path
@@ -78,7 +79,7 @@ def open_recurring_logs(spark: SparkSession, tables_dir: str) -> EventLogAnalysi
 
 def _open_whole_logs(spark: SparkSession, table: str) -> EventLogAnalysis:
     lines = _spread(spark, spark.read.parquet(table)).withColumnRenamed("path", "event_log")
-    parsed = events.parse_lines(lines, kinds=events.USED_KINDS + events.CONTEXT_KINDS)
+    parsed = events.parse_lines(lines, kinds=(*events.USED_KINDS, *events.CONTEXT_KINDS, events.QUERY_START))
     return _staged(spark, EventLogAnalysis(None, lines, parsed=parsed), [table])
 
 
@@ -362,6 +363,28 @@ def slow_task_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return causes.slow_task_causes(open_logs(spark, tables_dir).chosen_tasks)
 
 
+def failure_root_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed task attempts by reason, error class and the code that threw, with the time they lost."""
+    return causes.failure_root_causes(open_logs(spark, tables_dir).events)
+
+
+def compare_recurring_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stage's elapsed time beside that of the same stage, found by its query plan, one run earlier."""
+    analysis = open_recurring_logs(spark, tables_dir)
+    places = executions.stage_places(analysis.query_starts, context.jobs(analysis.context))
+    times = analysis.slow_stage_triage().select("event_log", "stage_id", "wall_ms")
+    return executions.compare_runs(context.app_starts(analysis.context), places, times)
+
+
+def predict_runtime_by_cores(
+    spark: SparkSession, tables_dir: str, cores: Sequence[int] = (4, 8, 16, 32, 64)
+) -> DataFrame:
+    """How long each run of a recurring application would take with other numbers of cores, and how busy they would be."""
+    analysis = open_recurring_logs(spark, tables_dir)
+    listed = context.job_stages(context.jobs(analysis.context))
+    return chains.runtime_by_cores(context.completed_stages(analysis.events), listed, analysis.chosen_tasks, cores)
+
+
 def stage_slowdown_onsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The runs at which a recurring application's stage turned slow, or recovered."""
     analysis = open_recurring_logs(spark, tables_dir)

@@ -215,14 +215,9 @@ def read_log_folder(spark: SparkSession, roots: list[str] | str) -> tuple[DataFr
             F.col("modificationTime").alias("modified_at"),
         )
     )
-    readable = [
-        row.path
-        for row in check_log_codecs(listing).filter("supported").select("path").collect()
-    ]
-    if not readable:
-        empty = spark.createDataFrame([], "path string, line_number bigint, line string")
-        return listing, empty
-    raw = spark.read.text(readable).select(
+    name = F.col("_metadata.file_name")
+    # A filter on a file's name is applied to the listing, so unreadable files are never opened.
+    raw = spark.read.option("recursiveFileLookup", "true").text(roots).filter(~codec_of(name).isin(*UNSUPPORTED_CODECS)).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),

@@ -5,11 +5,14 @@ import json
 import tempfile
 from pathlib import Path
 
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
 from stagelens.operators.joins import plan_text
+from stagelens.operators.rules import Thresholds
 from stagelens.plans.analysis import EventLogAnalysis
+from stagelens.plans.analyzer import analyze_logs_by_path
 from stagelens.sources import logs
 from stagelens.sources.tables import read_table, write_table
 from tests.test_logs import stage_event, task_end
@@ -76,3 +79,39 @@ def test_line_numbers_survive_files_split_across_tasks(spark):
     assert sorted(by_number) == list(range(1, len(lines) + 1))
     assert all(json.loads(by_number[i + 1])["n"] == i for i in range(len(lines)))
 
+
+
+def test_logs_are_analyzed_by_file_directory_and_folder(spark):
+    root = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    text = "\n".join(lines_of_app()) + "\n"
+    (root / "plain-app").write_text(text)
+    (root / "cut-app").write_text(text + '{"Event')
+    (root / "corrupt-app").write_text("{\n" + text)
+    rolling = root / "eventlog_v2_roll"
+    rolling.mkdir()
+    (rolling / "events_1_roll").write_text(text)
+
+    def found(path, **options):
+        rows = analyze_logs_by_path(spark, str(path), **options).collect()
+        return {(r.event_log.rsplit("/", 1)[-1], r.stage_id, r.task_count, *r.codes) for r in rows}
+
+    whole = {(name, 0, 25, "DATA_SKEW") for name in ("plain-app", "cut-app", "eventlog_v2_roll")}
+    assert found(root) == found(root, stage_id=0) == whole
+    assert found(root / "plain-app") | found(root / "cut-app") | found(rolling) == whole
+    assert found(root / "corrupt-app") == set()
+    assert found(rolling, thresholds=Thresholds(max_to_median=1000)) == {("eventlog_v2_roll", 0, 25)}
+    with pytest.raises(ValueError, match="stage 7"):
+        found(root, stage_id=7)
+
+
+def test_logs_that_cannot_be_read_are_refused(spark):
+    root = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    (root / "old").mkdir()
+    (root / "old" / "app.LZ4").write_bytes(b"\x04\x22\x4d\x18junk")
+    (root / "eventlog_v2_none").mkdir()
+    (root / "eventlog_v2_none" / "appstatus_none").write_text("ended")
+    (root / "eventlog_v2_empty").mkdir()
+    (root / "eventlog_v2_empty" / "appstatus_empty").write_text("")
+    for name, fault in {"old": "app.LZ4", "eventlog_v2_none": "no segments", "eventlog_v2_empty": "no event log"}.items():
+        with pytest.raises(ValueError, match=fault):
+            analyze_logs_by_path(spark, str(root / name))
