@@ -17,7 +17,9 @@ HASH_SEED = 42
 MAX_DISTANCE = 2
 # Hashes whose bits are counted at once; bounds the memory that a very long text takes.
 HASHES_AT_ONCE = 1 << 16
-SEGMENTS = ((0, 32), (32, 64))
+LOWER_HALF = (1 << 32) - 1
+# Fingerprints that share a half and are still compared one by one.
+LARGEST_BUCKET = 16
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -64,27 +66,56 @@ def _single_bits(first: int, last: int) -> Column:
     return F.array(*(F.lit(1 << b if b < 63 else -(1 << 63)) for b in range(first, last)))
 
 
+def _lookups(distinct: DataFrame) -> DataFrame:
+    """The segment values under which each fingerprint looks for others: fingerprint, segment, value, flipped.
+
+    Two bits can differ in three ways.  If none or one of them is in the lower
+    half, a ball of one bit around that half finds the other fingerprint; if
+    both are, the upper halves are equal.  Of two halves one bit apart, only
+    the one that has the bit looks for the other, so just its set bits are flipped.
+    """
+    own = F.col("fingerprint")
+    lower, upper = own.bitwiseAND(F.lit(LOWER_HALF)), F.shiftrightunsigned(own, 32)
+    set_bits = F.filter(_single_bits(0, 32), lambda bit: bit.bitwiseAND(own) != 0)
+    ball = F.transform(set_bits, lambda bit: F.struct(F.lit(0).alias("segment"), lower.bitwiseXOR(bit).alias("value"), F.lit(True).alias("flipped")))
+    exact = F.array(*(F.struct(F.lit(n).alias("segment"), half.alias("value"), F.lit(False).alias("flipped")) for n, half in enumerate((lower, upper))))
+    return distinct.select("fingerprint", F.inline(F.concat(exact, ball)))
+
+
 def near_links(distinct: DataFrame) -> DataFrame:
     """Links (a, b) that join all ``distinct`` fingerprints within two bits of each other.
 
-    The table is indexed by segment: each half of a fingerprint is entered
-    under every value at most one bit away, beside the other half as it is.
-    Two fingerprints at most two bits apart meet under at least one entry,
-    and all that meet there are within two bits.  An entry keeps the flipped
-    bits of its members in one bit mask, so neither a list nor the pairs of a
-    dense group are ever built: each member is linked to the entry's smallest
-    one, after a check of their whole distance.
+    One table for each half of the fingerprints is searched for all values of
+    a small Hamming ball, and the matches are kept if their whole distance is
+    two bits at most.  Where more than ``LARGEST_BUCKET`` fingerprints share a
+    half, those that look there are linked by :func:`dense_links` instead, so
+    the pairs of a dense group are never built.
+    """
+    key = ["segment", "value"]
+    lookups = _lookups(distinct)
+    table = lookups.where("not flipped").select(*key, F.col("fingerprint").alias("a"))
+    crowded = staged(table.groupBy(*key).count().where(F.col("count") > LARGEST_BUCKET).select(*key), "crowded-buckets")
+    distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    matches = lookups.withColumnRenamed("fingerprint", "b").join(crowded, key, "left_anti").join(table, key)
+    near = matches.where((F.col("flipped") | (F.col("a") < F.col("b"))) & (distance <= MAX_DISTANCE)).select("a", "b")
+    return near.union(dense_links(lookups.join(crowded, key, "left_semi").select("fingerprint").distinct()))
+
+
+def dense_links(distinct: DataFrame) -> DataFrame:
+    """The same links as :func:`near_links`, at an even cost however many fingerprints are close together.
+
+    Each fingerprint is entered under itself and all values one bit away, so
+    two that are at most two bits apart meet under at least one entry, and all
+    that meet there are within two bits.  An entry keeps the flipped bits of
+    its members in one bit mask, and each member is linked to the smallest.
     """
     own = distinct.select(F.col("fingerprint").alias("entry"), F.lit(0).cast("long").alias("bit"))
-    near = [
-        distinct.select("fingerprint", F.explode(_single_bits(first, last)).alias("bit")).select(
-            F.col("fingerprint").bitwiseXOR(F.col("bit")).alias("entry"), "bit"
-        )
-        for first, last in SEGMENTS
-    ]
-    entries = own.union(near[0]).union(near[1])
+    near = distinct.select("fingerprint", F.explode(_single_bits(0, 64)).alias("bit")).select(
+        F.col("fingerprint").bitwiseXOR(F.col("bit")).alias("entry"), "bit"
+    )
     met = (
-        entries.groupBy("entry")
+        own.union(near)
+        .groupBy("entry")
         .agg(F.bit_or("bit").alias("flipped"), F.max(F.col("bit") == 0).alias("itself"))
         .where(F.bit_count("flipped") + F.col("itself").cast("int") > 1)
     )
@@ -92,8 +123,7 @@ def near_links(distinct: DataFrame) -> DataFrame:
     members = F.transform(flipped, lambda bit: bit.bitwiseXOR(F.col("entry")))
     members = F.when(F.col("itself"), F.array_append(members, F.col("entry"))).otherwise(members)
     linked = met.select(members.alias("members")).select(F.array_min("members").alias("a"), F.explode("members").alias("b"))
-    distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return linked.where((F.col("a") != F.col("b")) & (distance <= MAX_DISTANCE))
+    return linked.where(F.col("a") != F.col("b"))
 
 
 def _with_groups(rows: DataFrame, *values: str) -> DataFrame:

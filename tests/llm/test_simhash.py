@@ -3,8 +3,10 @@
 import random
 import re
 
+import pytest
 import xxhash
 
+from stagelens.llm import simhash
 from stagelens.llm.components import connected_components
 from stagelens.llm.simhash import fingerprint, near_copy_groups, near_links
 
@@ -41,7 +43,9 @@ def test_fingerprints_match_the_definition():
             assert fingerprint(text, width) == signed(slow_fingerprint(text, width)), text
 
 
-def test_links_join_what_is_two_bits_apart_and_nothing_else(spark):
+@pytest.mark.parametrize("largest_bucket", [0, 2, 32])
+def test_links_join_what_is_two_bits_apart_and_nothing_else(spark, monkeypatch, largest_bucket):
+    monkeypatch.setattr(simhash, "LARGEST_BUCKET", largest_bucket)
     rng = random.Random(7)
     values = set()
     for _ in range(25):
