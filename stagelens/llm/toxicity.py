@@ -55,11 +55,13 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """For each n-gram, the toxic and the clean documents of a batch that have it."""
     for batch in batches:
         texts, labels = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), dtype=bool)
-        seen: dict[bool, list[np.ndarray]] = {True: [], False: []}
+        held: list[np.ndarray] = [np.zeros(0, dtype=np.uint64)] * len(texts)
         for codes, starts, owners in blocks(texts, GRAM):
             for owner, own in zip(owners, np.split(gram_hashes(codes, GRAM), starts[1:]), strict=True):
-                seen[bool(labels[owner])].append(np.unique(own))
-        for toxic, grams in seen.items():
+                own = np.unique(own)
+                held[owner] = np.union1d(held[owner], own) if len(held[owner]) else own
+        for toxic in (True, False):
+            grams = [own for own, label in zip(held, labels, strict=True) if label == toxic]
             if grams:
                 values, counts = np.unique(np.concatenate(grams), return_counts=True)
                 none = np.zeros_like(counts)
