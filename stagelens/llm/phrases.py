@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,6 @@ _TO_MARK = bytes.maketrans(MARKS, _MARK * len(MARKS))
 TEXT_BLOCK, WORD_BLOCK = 1 << 20, 1 << 18
 # A hash table of the trie splits by its next word beyond so many phrases.
 BURST = 1 << 17
-# Phrases that subtrees are gathered to before they are handed on as one sorted run.
-RUN = 20_000
 # Phrases and words that a task holds before it hands the largest subtrees on.
 MOST_PHRASES, MOST_WORDS = 250_000, 250_000
 # Bits of the filter that tells which phrases are frequent; its size does not depend on the corpus.
@@ -32,6 +31,8 @@ _LOW = np.uint64((1 << 32) - 1)
 # Hashes that a task gathers before it combines them, and bytes of text whose hashes one group adds up.
 HASHES_AT_ONCE = 1 << 20
 BYTES_PER_RANGE = 1 << 22
+# Bytes of text whose sorted runs one group merges.
+BYTES_PER_PARTITION = 1 << 24
 SCORE_SCALE = 2_000_000
 
 
@@ -232,8 +233,8 @@ def frequent_hashes(texts: DataFrame, longest: int, least_count: int, ranges: in
 class _Counting:
     """One task's tries of phrases, one for each language; ``frequent`` tells which hashes are counted."""
 
-    def __init__(self, longest: int, frequent: Callable[[np.ndarray], np.ndarray]) -> None:
-        self.longest, self.frequent = longest, frequent
+    def __init__(self, longest: int, partitions: int, frequent: Callable[[np.ndarray], np.ndarray]) -> None:
+        self.longest, self.partitions, self.frequent = longest, partitions, frequent
         self.words = _Words()
         self.tries: dict[str, PhraseTrie] = {}
         self.totals: Counter[str] = Counter()
@@ -254,37 +255,52 @@ class _Counting:
                 if len(grams):
                     trie.add(grams)
 
-    def run(self, language: str, subtrees: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        """The phrases of some subtrees as a sorted run, each with the prefix by which runs are merged."""
-        rows = []
-        for grams, counts in subtrees:
-            for ids, count in zip(grams.tolist(), counts.tolist(), strict=True):
-                words = [self.words.words[i] for i in ids if i]
-                rows.append((b" ".join(words), b" ".join(words[:-1] or words), count))
-        phrases, prefixes, own = zip(*sorted(rows), strict=True)
-        texts = [pa.array(values, pa.binary()).cast(pa.string()) for values in (prefixes, phrases)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([language] * len(own)), *texts, pa.array(own, pa.int64())], ["lang", "prefix", "phrase", "n"]
-        )
+    def runs(self, language: str, subtrees: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        """The phrases of some subtrees as sorted runs, one for each partition of prefixes."""
+        grams, counts = (np.concatenate(own) for own in zip(*subtrees, strict=True))
+        owners = self.partitions_of(language, grams)
+        order = np.argsort(owners, kind="stable")
+        found, starts = np.unique(owners[order], return_index=True)
+        spelled = self.words.words
+        packed = []
+        for places in np.split(order, starts[1:]):
+            phrases = [b" ".join([spelled[i] for i in ids if i]) for ids in grams[places].tolist()]
+            packed.append(pack_run(sorted(zip(phrases, counts[places].tolist(), strict=True))))
+        return pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(found)), "part": found.astype(np.int64), "run": packed})
+
+    def partitions_of(self, language: str, grams: np.ndarray) -> np.ndarray:
+        """The partition of each phrase's prefix, which is all but its last word, or the only one."""
+        hashes = np.full(len(grams), xxhash.xxh64_intdigest(language.encode()), dtype=np.uint64)
+        for i in range(self.longest):
+            inner = grams[:, i + 1] > 0 if i + 1 < self.longest else np.zeros(len(grams), dtype=bool)
+            hashes = np.where(inner | (i == 0), _chained(hashes, self.words.hashes[grams[:, i]]), hashes)
+        return (hashes >> np.uint64(32)) % np.uint64(self.partitions)
 
     def spill(self, most: int) -> Iterator[pa.RecordBatch]:
         """Hand on whole subtrees until each language has at most ``most`` phrases left."""
         for language, trie in self.tries.items():
-            held, size = [], 0
-            for grams, counts in trie.spill(most):
-                held.append((grams, counts))
-                size += len(counts)
-                if size >= RUN:
-                    yield self.run(language, held)
-                    held, size = [], 0
-            if held:
-                yield self.run(language, held)
+            subtrees = list(trie.spill(most))
+            if subtrees:
+                yield self.runs(language, subtrees)
 
     def run_of_totals(self) -> pa.RecordBatch:
         """The number of words of each language, under the empty phrase."""
-        none = [""] * len(self.totals)
-        counts = pa.array(self.totals.values(), pa.int64())
-        return pa.RecordBatch.from_pydict({"lang": pa.array(self.totals, pa.string()), "prefix": none, "phrase": none, "n": counts})
+        packed = [pack_run([(b"", count)]) for count in self.totals.values()]
+        first = np.zeros(len(packed), dtype=np.int64)
+        return pa.RecordBatch.from_pydict({"lang": pa.array(self.totals, pa.string()), "part": first, "run": pa.array(packed, pa.binary())})
+
+
+def pack_run(phrases: list[tuple[bytes, int]]) -> bytes:
+    """Sorted phrases with their counts, compressed; neighbours share most of their words, so few bytes are left."""
+    counts = np.array([count for _, count in phrases], dtype="<i8")
+    return zstandard.compress(len(phrases).to_bytes(8, "little") + counts.tobytes() + b"\n".join(phrase for phrase, _ in phrases))
+
+
+def unpack_run(run: bytes) -> tuple[np.ndarray, list[bytes]]:
+    """The counts and phrases of a packed run."""
+    data = zstandard.decompress(run)
+    ends = 8 + 8 * int.from_bytes(data[:8], "little")
+    return np.frombuffer(data[8:ends], dtype="<i8"), data[ends:].split(b"\n")
 
 
 def frequent_phrases(texts: DataFrame, least_count: int, longest: int) -> DataFrame:
@@ -294,15 +310,16 @@ def frequent_phrases(texts: DataFrame, least_count: int, longest: int) -> DataFr
     first which phrases can be frequent, and a filter of fixed size carries
     that to all tasks; in a huge corpus it lets more through, but never misses
     any.  What passes is counted exactly: each task counts in tries of bounded
-    size and hands on sorted runs, which are merged by prefix.  A phrase's
-    prefix is all but its last word, so that no prefix is large.
+    size and hands on sorted runs, which are merged for each partition of
+    prefixes.  A phrase's prefix is all but its last word, so that no prefix
+    is large, and the number of partitions follows the size of the texts.
     """
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    ranges = 1 + size // BYTES_PER_RANGE
+    ranges, partitions = 1 + size // BYTES_PER_RANGE, 1 + size // BYTES_PER_PARTITION
     known = texts.sparkSession.sparkContext.broadcast(phrase_filter(frequent_hashes(texts, longest, least_count, ranges)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counting = _Counting(longest, lambda hashes: in_filter(known.value, hashes, ranges))
+        counting = _Counting(longest, partitions, lambda hashes: in_filter(known.value, hashes, ranges))
         for batch in batches:
             for language, own in _by_language(batch).items():
                 counting.add(language, own)
@@ -314,9 +331,18 @@ def frequent_phrases(texts: DataFrame, least_count: int, longest: int) -> DataFr
         yield from counting.spill(0)
         yield counting.run_of_totals()
 
-    runs = texts.select("lang", "text").mapInArrow(count, "lang string, prefix string, phrase string, n long")
-    merged = runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
-    return staged(merged.where(F.col("n") >= least_count).select("lang", "phrase", "n"), "phrases")
+    def merge(key: tuple[pa.Scalar, ...], runs: pa.Table) -> pa.Table:
+        merged: Counter[bytes] = Counter()
+        for run in runs["run"]:
+            counts, phrases = unpack_run(run.as_py())
+            for phrase, n in zip(phrases, counts.tolist(), strict=True):
+                merged[phrase] += n
+        kept = {phrase: n for phrase, n in merged.items() if n >= least_count or not phrase}
+        spelled = pa.array(list(kept), pa.binary()).cast(pa.string())
+        return pa.table({"lang": pa.array([key[0].as_py()] * len(kept), pa.string()), "phrase": spelled, "n": pa.array(list(kept.values()), pa.int64())})
+
+    runs = texts.select("lang", "text").mapInArrow(count, "lang string, part long, run binary")
+    return staged(runs.groupBy("lang", "part").applyInArrow(merge, "lang string, phrase string, n long"), "phrases")
 
 
 def _key(phrase: str) -> Column:

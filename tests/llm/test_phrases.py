@@ -94,9 +94,28 @@ def test_texts_cut_into_blocks_count_alike(monkeypatch):
     for text_block, word_block in ((1 << 20, 1 << 18), (7, 5)):
         monkeypatch.setattr(phrases, "TEXT_BLOCK", text_block)
         monkeypatch.setattr(phrases, "WORD_BLOCK", word_block)
-        counting = phrases._Counting(4, lambda hashes: hashes != 0)
+        counting = phrases._Counting(4, 1, lambda hashes: hashes != 0)
         counting.add("en", texts)
         grams, counts = counting.tries["en"].rows()
         got = {" ".join(counting.words.words[i].decode() for i in row if i): n for row, n in zip(grams.tolist(), counts.tolist(), strict=True)}
         want = want or got
         assert got == want and counting.totals["en"] == sum(n for p, n in got.items() if " " not in p)
+
+
+def test_runs_keep_each_prefix_in_one_partition():
+    places = {}
+    for words in ("one two three", "three two one"):
+        # Tasks number the same words differently.
+        counting = phrases._Counting(3, 5, lambda hashes: hashes != 0)
+        counting.add("en", [words, "one two three. one two one. \xe9"])
+        got = Counter()
+        for batch in counting.spill(0):
+            for row in batch.to_pylist():
+                counts, held = phrases.unpack_run(row["run"])
+                assert held == sorted(held)
+                got.update(dict(zip(held, counts.tolist(), strict=True)))
+                for phrase in held:
+                    prefix = phrase.rsplit(b" ", 1)[0]
+                    assert places.setdefault(prefix, row["part"]) == row["part"]
+        assert got[b"one two"] == 2 + (words == "one two three") and got["\xe9".encode()] == 1
+    assert len(set(places.values())) > 1
