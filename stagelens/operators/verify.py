@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,63 @@ def difference_counts(left: DataFrame, right: DataFrame, columns: Sequence[str])
     )
 
 
+# Ranges of row hashes compared at once; each task sends at most one sum for every range.
+HASH_RANGES = 1024
+
+
+def differing_ranges(left: DataFrame, right: DataFrame, columns: Sequence[str], level: int = 0) -> DataFrame:
+    """Ranges of row hashes in which two tables differ: ``range`` and the rows of each side.
+
+    A range is summed up by its number of rows and the sums of the parts
+    of their hashes, which don't depend on the order of rows and tell repeated
+    rows apart.  So only sums are shuffled, however large the tables are.  At
+    ``level`` 1, each of the ``HASH_RANGES`` ranges is split into as many again.
+    """
+    hashes = F.xxhash64(*(F.col(name) for name in columns))
+    sides = [
+        frame.select(hashes.alias("_hash"), F.lit(own).alias("_left"), F.lit(1 - own).alias("_right"))
+        for frame, own in ((left, 1), (right, 0))
+    ]
+    # Rows of a range have part of their hash in common, so another hash of it is summed.
+    check = F.xxhash64("_hash", F.lit(level))
+    sign = F.col("_left") - F.col("_right")
+    # Parts of 21 bits can be summed for trillions of rows.
+    parts = [F.shiftrightunsigned(check, shift).bitwiseAND(F.lit((1 << 21) - 1)) for shift in (0, 21, 42)]
+    sums = sides[0].union(sides[1]).groupBy(_hash_range(F.col("_hash"), level).alias("range")).agg(
+        F.sum("_left").alias("left_rows"),
+        F.sum("_right").alias("right_rows"),
+        F.array(*(F.sum(part * sign) for part in parts)).alias("_sums"),
+    )
+    differs = (F.col("left_rows") != F.col("right_rows")) | F.exists("_sums", lambda total: total != 0)
+    return sums.where(differs).select("range", "left_rows", "right_rows")
+
+
+def _hash_range(hashes: Column, level: int) -> Column:
+    return F.pmod(hashes, F.lit(HASH_RANGES ** (level + 1)))
+
+
+def stored_differences(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of :func:`multiset_diff`, for large tables that are equal or nearly so.
+
+    Both tables are read more than once, so they should be stored ones.  Sums
+    of row hashes tell which ranges differ; these are split once more, and only
+    rows of the small ranges that still differ are shuffled and compared.  If
+    over an eighth of the ranges differ, the tables have too little in common
+    for that, and all rows are compared at once.
+    """
+    cols = list(columns)
+    hashes = F.xxhash64(*(F.col(name) for name in cols))
+    found = [row.range for row in differing_ranges(left, right, cols).select("range").collect()]
+    if len(found) > HASH_RANGES // 8:
+        return multiset_diff(left, right, cols)
+    near = [frame.select(*cols).where(_hash_range(hashes, 0).isin(found)) for frame in (left, right)]
+    if not found:
+        return multiset_diff(*near, cols)
+    # At most an eighth of all small ranges, one number each.
+    small = F.broadcast(differing_ranges(*near, cols, level=1).select(F.col("range").alias("_range")))
+    return multiset_diff(*(frame.join(small, _hash_range(hashes, 1) == F.col("_range"), "left_semi") for frame in near), cols)
+
+
 class MismatchError(RuntimeError):
     """A mitigated result differs from its baseline."""
 

@@ -9,6 +9,7 @@ must write (result tables, reports) write under the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stagelens.operators import joins, keys, placement, summaries, verify
 from stagelens.plans import experiment, runs
@@ -94,6 +95,29 @@ def join_result_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path, RESULT_COLUMNS)
 
 
+def compare_stored_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored results of the plain and the salted join, compared by sums of row hashes.
+
+    One row: the rows of each result, and how many only one of them has.  Only
+    rows in ranges that differ are shuffled, so equal results cost a scan each.
+    """
+    fact, dim, salt_keys = read_join_tables(spark, tables_dir)
+    results = {
+        "plain": joins.merge_join(fact, dim),
+        "salted": joins.salted_join(fact, dim, joins.hot_key_buckets(salt_keys)),
+    }
+    stored = []
+    for name, result in results.items():
+        path = input_output_path(spark, tables_dir, f"stored-{name}-join")
+        write_table(result.select(*RESULT_COLUMNS), path)
+        stored.append(read_table(spark, path))
+    changed = verify.stored_differences(*stored, RESULT_COLUMNS).agg(
+        F.count_if(F.col("side") == "left").alias("plain_only"), F.count_if(F.col("side") == "right").alias("salted_only")
+    )
+    rows = [frame.agg(F.count("*").alias(f"{name}_rows")) for name, frame in zip(results, stored, strict=True)]
+    return rows[0].join(rows[1]).join(changed)
+
+
 def hot_key_join_experiment(
     spark: SparkSession, tables_dir: str, split: joins.SkewSplit = joins.SkewSplit()
 ) -> DataFrame:

@@ -125,6 +125,17 @@ def test_multiset_diff_counts_duplicates(spark):
     assert verify.multiset_diff(left, left, ["x", "y"]).count() == 0
 
 
+@pytest.mark.parametrize("changed", [0, 1, 3000])
+def test_stored_differences_are_those_of_all_rows(spark, changed):
+    rows = [(i, None if i % 7 == 0 else f"v{i % 50}") for i in range(6000)] + [(1, "twice")] * 2
+    other = [(i, "new") if i < changed else (i, value) for i, value in rows[:-1]] + [(1, "twice")] * (2 if changed == 1 else 1)
+    left, right = (spark.createDataFrame(own, "x int, y string").repartition(3) for own in (rows, other[::-1]))
+    ranges = verify.differing_ranges(left, right, ["x", "y"]).count()
+    assert ranges == {0: 0, 1: 3}.get(changed, ranges)
+    got, want = (Counter(map(tuple, f(left, right, ["x", "y"]).collect())) for f in (verify.stored_differences, verify.multiset_diff))
+    assert got == want and bool(want) == bool(changed)
+
+
 def test_compare_strategies_fails_on_mismatch(spark):
     a = spark.createDataFrame([(1,), (1,)], "x int")
     b = spark.createDataFrame([(1,)], "x int")
