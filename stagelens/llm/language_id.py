@@ -21,6 +21,18 @@ SHIFTS = (np.uint64(16), np.uint64(40))
 LANGUAGES_PER_MASK = 64
 
 
+# Scripts with thousands of characters begin here. Few of their n-grams are frequent, but their characters are.
+MANY_CHARACTERS = 0x2E80
+
+
+def _grams(codes: np.ndarray) -> np.ndarray:
+    """The hash of each n-gram, or of its middle character alone in scripts with thousands of characters."""
+    middle = codes[GRAM // 2 : len(codes) - GRAM // 2]
+    grams, alone = gram_hashes(codes, GRAM), middle >= MANY_CHARACTERS
+    grams[alone] = gram_hashes(middle[alone], 1)
+    return grams
+
+
 def _slots(grams: np.ndarray) -> list[np.ndarray]:
     return [(grams >> shift) & np.uint64(SLOTS - 1) for shift in SHIFTS]
 
@@ -63,7 +75,7 @@ class LanguageFilter:
         counts = np.zeros((len(texts), len(self.languages)))
         totals = np.zeros(len(texts))
         for codes, starts, owners in blocks(texts, GRAM):
-            grams = gram_hashes(codes, GRAM)
+            grams = _grams(codes)
             np.add.at(totals, owners, np.diff(np.append(starts, len(grams))))
             first, second = _slots(grams)
             place = 0
@@ -92,7 +104,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.setdefault(language, []).append(text)
         for language, own in texts.items():
             for codes, _, _ in blocks(own, GRAM):
-                grams, counts = np.unique(gram_hashes(codes, GRAM), return_counts=True)
+                grams, counts = np.unique(_grams(codes), return_counts=True)
                 yield pa.RecordBatch.from_pydict(
                     {"lang": pa.array([language] * len(grams)), "gram": grams.view(np.int64), "n": counts}
                 )
@@ -111,7 +123,8 @@ def learn_languages(
     A language is learned from about ``documents_per_language`` documents,
     chosen by a hash of their id, or from all if it has fewer.  It keeps the
     n-grams that make up ``least_share`` of its text, so there are at most
-    ``1 / least_share`` of them, whatever the size of the corpus.
+    ``1 / least_share`` of them, whatever the size of the corpus.  In scripts
+    with thousands of characters, such as Chinese, each character counts alone.
     """
     rows = labelled.select(
         F.col(lang_column).alias("lang"), F.col(text_column).alias("text"), F.xxhash64(id_column).alias("draw")

@@ -57,6 +57,20 @@ def test_odd_rows(spark):
     assert asked.select(language_of(F.col("text"), nothing).alias("f")).where("f.lang != 'und'").count() == 0
 
 
+def test_scripts_with_thousands_of_characters(spark):
+    # Made-up texts: frequent and rare characters of two scripts, in any order.
+    draw = np.random.default_rng(4)
+
+    def text(first):
+        places = 3000 * draw.random(400) ** 3
+        return "".join(chr(first + int(place)) for place in places)
+
+    rows = [(i, text(0x4E00 if i % 2 else 0xAC00), "zh" if i % 2 else "ko") for i in range(400)]
+    docs = spark.createDataFrame([*rows, (400, ENGLISH, "en")], "doc_id long, text string, lang string")
+    names, scores = learn_languages(docs).predict([text(0x4E00), text(0xAC00), ENGLISH])
+    assert names == ["zh", "ko", "en"] and min(scores) > 0.7
+
+
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_held_out_accuracy(spark, data_dir, scale):
     found = languages(spark, str(data_dir / scale))
