@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import Broadcast
@@ -247,26 +248,30 @@ class _Counting:
         # Blocks overlap, so that each phrase lies whole in the block in which it begins.
         for first in range(0, len(ids), WORD_BLOCK):
             block = ids[first : first + WORD_BLOCK + self.longest - 1]
+            found = []
             for length, hashes in enumerate(self.words.phrase_hashes(language, block, self.longest), 1):
                 places = np.flatnonzero(self.frequent(hashes[:WORD_BLOCK]))
                 grams = np.zeros((len(places), self.longest), dtype=np.int32)
                 for i in range(length):
                     grams[:, i] = block[places + i]
-                if len(grams):
-                    trie.add(grams)
+                found.append(grams)
+            # Phrases of all lengths go down the trie together, so that its subtrees get longer arrays.
+            if any(map(len, found)):
+                trie.add(np.concatenate(found))
 
     def runs(self, language: str, subtrees: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         """The phrases of some subtrees as sorted runs, one for each partition of prefixes."""
         grams, counts = (np.concatenate(own) for own in zip(*subtrees, strict=True))
-        owners = self.partitions_of(language, grams)
-        order = np.argsort(owners, kind="stable")
-        found, starts = np.unique(owners[order], return_index=True)
-        spelled = self.words.words
-        packed = []
-        for places in np.split(order, starts[1:]):
-            phrases = [b" ".join([spelled[i] for i in ids if i]) for ids in grams[places].tolist()]
-            packed.append(pack_run(sorted(zip(phrases, counts[places].tolist(), strict=True))))
-        return pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(found)), "part": found.astype(np.int64), "run": packed})
+        words = pa.array(self.words.words, pa.large_binary())
+        spelled = [words.take(pa.array(ids, mask=ids == 0)) for ids in grams.T]
+        phrases = pc.binary_join_element_wise(*spelled, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
+        rows = pa.table({"part": self.partitions_of(language, grams).astype(np.int64), "phrase": phrases, "n": counts})
+        rows = rows.sort_by([("part", "ascending"), ("phrase", "ascending")])
+        found, starts = np.unique(rows["part"].to_numpy(), return_index=True)
+        lists = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), rows["phrase"].combine_chunks())
+        texts = pc.binary_join(lists, pa.scalar(b"\n", pa.large_binary())).to_pylist()
+        packed = [pack_run(*own) for own in zip(texts, np.split(rows["n"].to_numpy(), starts[1:]), strict=True)]
+        return pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(found)), "part": found, "run": packed})
 
     def partitions_of(self, language: str, grams: np.ndarray) -> np.ndarray:
         """The partition of each phrase's prefix, which is all but its last word, or the only one."""
@@ -285,15 +290,14 @@ class _Counting:
 
     def run_of_totals(self) -> pa.RecordBatch:
         """The number of words of each language, under the empty phrase."""
-        packed = [pack_run([(b"", count)]) for count in self.totals.values()]
+        packed = [pack_run(b"", np.array([count])) for count in self.totals.values()]
         first = np.zeros(len(packed), dtype=np.int64)
         return pa.RecordBatch.from_pydict({"lang": pa.array(self.totals, pa.string()), "part": first, "run": pa.array(packed, pa.binary())})
 
 
-def pack_run(phrases: list[tuple[bytes, int]]) -> bytes:
-    """Sorted phrases with their counts, compressed; neighbours share most of their words, so few bytes are left."""
-    counts = np.array([count for _, count in phrases], dtype="<i8")
-    return zstandard.compress(len(phrases).to_bytes(8, "little") + counts.tobytes() + b"\n".join(phrase for phrase, _ in phrases))
+def pack_run(phrases: bytes, counts: np.ndarray) -> bytes:
+    """Sorted phrases, a line each, with their counts, compressed; neighbours share most of their words, so few bytes are left."""
+    return zstandard.compress(len(counts).to_bytes(8, "little") + counts.astype("<i8").tobytes() + phrases)
 
 
 def unpack_run(run: bytes) -> tuple[np.ndarray, list[bytes]]:
