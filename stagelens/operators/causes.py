@@ -89,7 +89,8 @@ def failure_root_causes(events: DataFrame) -> DataFrame:
     end = F.col("event")["Task End Reason"]
     frame = F.nullif(F.regexp_extract(end["Full Stack Trace"], FIRST_FRAME, 1), F.lit(""))
     cause = {"reason": end["Reason"], "error_class": end["Class Name"], "top_frame": F.regexp_replace(frame, FRAME_LINE, ")")}
-    failed = attempts.task_attempts(task_ends(events, keep=cause)).filter("failed and not killed")
+    ends = task_ends(events, keep=cause)
+    failed = attempts.task_attempts(ends, ("failed", "killed", "duration_ms", *cause)).filter("failed and not killed")
     stages = failed.groupBy(*cause, "event_log", "stage_id").agg(F.count("*").alias("failures"), F.sum("duration_ms").alias("lost_ms"))
     return stages.groupBy(*cause).agg(
         F.sum("failures").alias("failures"),
