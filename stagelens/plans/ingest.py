@@ -10,7 +10,7 @@ what was loaded before and decides per file:
 * otherwise changed file: start a new generation and parse it whole;
 * vanished file: its log is recomputed without it.
 
-Parsed lines are stored as narrow rows partitioned by log and run, so no
+Parsed lines are stored as narrow rows partitioned by group of logs and run, so no
 line is decoded twice.  The logs touched in a run are then recomputed from
 their stored rows (current generation, newest copy of each line) and replaced
 in the stored ``tasks`` and ``stage_attempts`` tables.  Each run writes a plan
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from stagelens.operators import events
 from stagelens.plans.analysis import EventLogAnalysis
 from stagelens.sources import logs
-from stagelens.sources.log_store import PARTITION, grouped_by_log, log_key, read_logs_store, replace_logs
+from stagelens.sources.log_store import PARTITION, grouped_by_log, log_group, read_logs_store, replace_logs
 from stagelens.sources.tables import read_if_written, write_partitions, write_table
 
 TASK_COLUMNS = (
@@ -153,9 +153,9 @@ def ingest_event_logs(log_files: DataFrame, log_lines: DataFrame, store: str) ->
         ).withColumn("event_log", logs.log_of(F.col("path")))
         parsed = events.parse_lines(fresh, keep=("path", "gen")).select(
             "path", "gen", "line_number", "bad", "kind", "event",
-            log_key(F.col("event_log")).alias(PARTITION), F.lit(run).cast("bigint").alias("run"),
+            log_group(F.col("event_log")).alias(PARTITION), F.lit(run).cast("bigint").alias("run"),
         )
-        write_partitions(grouped_by_log(parsed, "line_number"), f"{store}/parsed", [PARTITION, "run"])
+        write_partitions(grouped_by_log(parsed), f"{store}/parsed", [PARTITION, "run"])
 
         stored = spark.read.schema(parsed.schema).parquet(f"{store}/parsed")
         # Rows that a stopped run left behind belong to no finished state of their file.
@@ -170,7 +170,7 @@ def ingest_event_logs(log_files: DataFrame, log_lines: DataFrame, store: str) ->
 def _recompute(log_files: DataFrame, current: DataFrame, stored: DataFrame, changed: DataFrame, store: str) -> None:
     """Rebuild the changed logs' tasks and stage attempts from their stored parsed rows."""
     spark = log_files.sparkSession
-    keys = changed.select(log_key(F.col("event_log")).alias(PARTITION))
+    keys = F.broadcast(changed.select(log_group(F.col("event_log")).alias(PARTITION)).distinct())
     # The newest copy of each line; max_by collapses copies before the shuffle.
     rows = (
         stored.join(keys, PARTITION, "left_semi")
@@ -183,9 +183,9 @@ def _recompute(log_files: DataFrame, current: DataFrame, stored: DataFrame, chan
     parsed = logs.number_parsed_lines(rows, catalog, lengths)
     files = log_files.join(catalog.select("path"), "path", "left_semi")
     no_lines = spark.createDataFrame([], "path string, line_number bigint, line string")
-    analysis = EventLogAnalysis(files, no_lines, parsed=parsed)
-    replace_logs(analysis.latest_tasks.select(*TASK_COLUMNS), changed, f"{store}/tasks", "task_id")
-    replace_logs(analysis.universe, changed, f"{store}/stage_attempts", "stage_id")
+    analysis = EventLogAnalysis(files, no_lines, parsed=parsed).stored_under(f"{store}/recomputed")
+    replace_logs(analysis.latest_tasks.select(*TASK_COLUMNS), changed, f"{store}/tasks")
+    replace_logs(analysis.universe, changed, f"{store}/stage_attempts")
 
 
 def read_ingested_tasks(spark: SparkSession, store: str) -> DataFrame:

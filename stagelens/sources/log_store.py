@@ -1,14 +1,15 @@
-"""A durable per-log result store: one Parquet partition per log, replaced whole.
-
-Incremental and streaming jobs recompute only the logs whose input changed
-and swap in those logs' partitions with dynamic partition overwrite; every
-other log's files stay untouched.  Each rewritten partition carries one marker
-row (``_live = false``) besides its results, so a log whose results vanish
-(it turned corrupt, or its files went away) is emptied without deleting
-anything.  Readers keep rows with ``_live = true``.
-
-A rewrite is idempotent: writing the same log twice leaves the same content,
-which is what makes a job that stopped midway safe to run again.
+"""A durable per-log result store: each rewrite adds one version of the logs that it covers.
+
+Incremental and streaming jobs recompute only the logs whose input changed and
+add their rows as a new version, one Parquet partition for all of them, so the
+number of files does not grow with the number of logs.  Readers keep each
+log's rows of its newest version.  Besides its results, a rewritten log gets
+one marker row (``_live = false``), so a log whose results vanish (it turned
+corrupt, or its files went away) is emptied without deleting anything.
+
+Writing the same log again leaves the same content, which is what makes a job
+that stopped midway safe to run again.  Every ``MOST_VERSIONS`` rewrites, the
+live rows are gathered in one version and the older ones emptied.
 """
 
 from __future__ import annotations
@@ -16,42 +17,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagelens.sources.tables import write_partitions
+from stagelens.sources.tables import read_if_written, write_partitions
 
-PARTITION = "log_key"
-ROWS_PER_FILE = 1_000_000
+PARTITION = "log_group"
+GROUPS = 64
+VERSION = "_version"
+MOST_VERSIONS = 50
 
 
-def log_key(event_log: Column) -> Column:
-    """A short, file-system-safe partition value naming a log."""
-    return F.substring(F.sha2(event_log, 256), 1, 20)
+def log_group(event_log: Column) -> Column:
+    """One of ``GROUPS`` partitions for a log's staged lines, so that a few logs are found without reading all."""
+    return F.pmod(F.xxhash64(event_log), F.lit(GROUPS)).cast("int")
 
 
-def grouped_by_log(rows: DataFrame, number: str) -> DataFrame:
-    """``rows`` dealt so that a log's rows meet in one task for each ``ROWS_PER_FILE`` values of ``number``.
-
-    Small logs then get one file each, and a large log is still written by many tasks.
-    """
-    block = F.floor(F.coalesce(F.col(number), F.lit(0)) / ROWS_PER_FILE)
-    return rows.repartition(F.col(PARTITION), block)
+def grouped_by_log(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt by their partition, where Spark splits the large ones over several tasks."""
+    return rows.hint("rebalance", F.col(PARTITION))
 
 
-def replace_logs(results: DataFrame, logs: DataFrame, path: str, number: str) -> None:
+def replace_logs(results: DataFrame, logs: DataFrame, path: str) -> None:
     """Replace the stored rows of every log in ``logs`` (one ``event_log`` column) with ``results``.
 
-    ``results`` may omit logs entirely; those logs end up empty.  ``number`` is
-    the column whose values count up through a log (see :func:`grouped_by_log`).
+    ``results`` may omit logs entirely; those logs end up empty.
     """
-    live = results.withColumn("_live", F.lit(True))
-    markers = logs.select("event_log").distinct()
-    for field in results.schema.fields:
-        if field.name != "event_log":
-            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
-    markers = markers.select(*results.columns).withColumn("_live", F.lit(False))
-    rows = live.unionByName(markers).withColumn(PARTITION, log_key(F.col("event_log")))
-    write_partitions(grouped_by_log(rows, number), path, [PARTITION])
+    stored = read_if_written(results.sparkSession, path)
+    versions = [] if stored is None else sorted(r[0] for r in stored.where("event_log is not null").select(VERSION).distinct().collect())
+    version = max(versions, default=0) + 1
+    _add_version(results, logs, path, version)
+    if len(versions) >= MOST_VERSIONS:
+        stored = results.sparkSession.read.parquet(path)
+        covered = stored.where("event_log is not null").select("event_log")
+        _add_version(read_logs_store(results.sparkSession, path), covered, path, version + 1)
+        # The gathered version is complete, so the older ones can go: a row without a log takes their place.
+        emptied = stored.limit(0).unionByName(
+            results.sparkSession.createDataFrame([(v,) for v in (*versions, version)], f"{VERSION} int"), allowMissingColumns=True
+        )
+        write_partitions(emptied.fillna(False, ["_live"]), path, [VERSION])
+
+
+def _add_version(results: DataFrame, logs: DataFrame, path: str, version: int) -> None:
+    markers = logs.select("event_log").distinct().withColumn("_live", F.lit(False))
+    rows = results.withColumn("_live", F.lit(True)).unionByName(markers, allowMissingColumns=True)
+    write_partitions(rows.withColumn(VERSION, F.lit(version)), path, [VERSION])
 
 
 def read_logs_store(spark: SparkSession, path: str) -> DataFrame:
     """The live rows of a store written by :func:`replace_logs`."""
-    return spark.read.parquet(path).filter(F.col("_live")).drop("_live", PARTITION)
+    stored = spark.read.parquet(path)
+    newest = stored.where("not _live and event_log is not null").groupBy("event_log").agg(F.max(VERSION).alias(VERSION))
+    return stored.where("_live").join(newest, ["event_log", VERSION], "left_semi").drop("_live", VERSION)
