@@ -35,6 +35,21 @@ def grouped_by_log(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", F.col(PARTITION))
 
 
+def newest_lines(rows: DataFrame, version: str) -> DataFrame:
+    """Parsed lines as ``path``, ``line_number``, ``bad``, ``kind`` and ``event``, each line as its newest version.
+
+    Only files with lines of several versions have to be gathered by line; all
+    others pass as they are.  ``max_by`` collapses copies before the shuffle,
+    however many there are.
+    """
+    columns = ("path", "line_number", "bad", "kind", "event")
+    files = rows.groupBy("path").agg((F.min(version) < F.max(version)).alias("rewritten"))
+    again = F.broadcast(files.where("rewritten").select("path"))
+    newest = F.max_by(F.struct("bad", "kind", "event"), version).alias("newest")
+    gathered = rows.join(again, "path", "left_semi").groupBy("path", "line_number").agg(newest)
+    return rows.join(again, "path", "left_anti").select(*columns).unionByName(gathered.select("path", "line_number", "newest.*"))
+
+
 def replace_logs(results: DataFrame, logs: DataFrame, path: str) -> None:
     """Replace the stored rows of every log in ``logs`` (one ``event_log`` column) with ``results``.
 

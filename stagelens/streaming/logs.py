@@ -35,7 +35,7 @@ from stagelens.operators import events
 from stagelens.operators.rules import Thresholds
 from stagelens.plans.analysis import EventLogAnalysis
 from stagelens.sources import logs
-from stagelens.sources.log_store import PARTITION, grouped_by_log, log_group, read_logs_store, replace_logs
+from stagelens.sources.log_store import PARTITION, grouped_by_log, log_group, newest_lines, read_logs_store, replace_logs
 from stagelens.sources.tables import read_if_written, read_table, write_partitions, write_table
 
 LINES_SCHEMA = "path string, line_number bigint, line string"
@@ -88,22 +88,14 @@ class LogStream:
         staged_schema = events.parse_lines(_placed(empty_lines, 0), keep=STAGED_WITH).schema
         staged = spark.read.schema(staged_schema).parquet(self.output("staged_events"))
         lengths = spark.read.parquet(self.output("staged_counts")).join(keys, PARTITION, "left_semi")
-        # A line seen in several epochs (a replay, or a cut line written again in full) counts once,
-        # as its newest copy; max_by collapses copies before the shuffle, however many there are.
-        newest = F.max_by(F.struct("bad", "kind", "event"), "epoch").alias("newest")
-        rows = (
-            staged.join(keys, PARTITION, "left_semi")
-            .join(F.broadcast(touched), "event_log", "left_semi")
-            .groupBy("path", "line_number")
-            .agg(newest)
-            .select("path", "line_number", "newest.*")
-        )
-        parsed = logs.number_parsed_lines(rows, catalog, lengths)
+        # A line seen in several epochs (a replay, or a cut line written again in full) counts once.
+        rows = staged.join(keys, PARTITION, "left_semi").join(F.broadcast(touched), "event_log", "left_semi")
+        parsed = logs.number_parsed_lines(newest_lines(rows, "epoch"), catalog, lengths)
         files = self.log_files.join(catalog.select("path"), "path", "left_semi")
         # Three results are built from these rows, so their newest copies are gathered only once.
         analysis = EventLogAnalysis(files, empty_lines, self.thresholds, parsed).stored_under(self.output("rebuilt"))
         replace_logs(analysis.latest_tasks.select(*TASK_COLUMNS), touched, self.output("tasks"))
-        replace_logs(analysis.audit, touched, self.output("alerts"))
+        replace_logs(analysis.audit.distinct(), touched, self.output("alerts"))
         verdicts = analysis.stage_verdicts().select(
             "event_log", "stage_id", "stage_attempt_id", "status", "task_count", "codes"
         )

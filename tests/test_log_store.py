@@ -4,7 +4,7 @@ import tempfile
 
 from stagelens.operators.attempts import task_attempts
 from stagelens.sources import log_store
-from stagelens.sources.log_store import read_logs_store, replace_logs
+from stagelens.sources.log_store import newest_lines, read_logs_store, replace_logs
 from stagelens.sources.logs import read_event_logs
 from tests.test_logs import FILES_SCHEMA, LINES_SCHEMA, odd_logs
 
@@ -43,3 +43,11 @@ def test_task_attempts_hold_only_the_columns_asked_for(spark):
     attempts = task_attempts(ends, ("finish_ms",))
     assert attempts.columns[-1] == "finish_ms" and "host" not in attempts.columns
     assert [r.finish_ms for r in attempts.collect()] == [20]
+
+
+def test_only_lines_of_rewritten_files_are_gathered(spark):
+    rows = [("a", 1, 1, "x"), ("a", 2, 2, "new"), ("a", 2, 1, "old"), ("b", 1, 1, "y"), ("b", 1, 1, "y")]
+    stored = spark.createDataFrame(rows, "path string, line_number long, epoch long, kind string").selectExpr("*", "false bad", "kind event")
+    newest = newest_lines(stored, "epoch").select("path", "line_number", "event").collect()
+    # The file stored once passes as it is, copies included.
+    assert sorted(map(tuple, newest)) == [("a", 1, "x"), ("a", 2, "new"), ("b", 1, "y"), ("b", 1, "y")]
