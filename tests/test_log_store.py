@@ -1,7 +1,11 @@
 """The store of results per log: newest rows count, and its files don't grow with the number of logs."""
 
 import tempfile
+import time
 
+from pyspark.sql import functions as F
+
+from stagelens.functions.columns import file_name
 from stagelens.operators.attempts import task_attempts
 from stagelens.sources import log_store
 from stagelens.sources.log_store import newest_lines, read_logs_store, replace_logs
@@ -45,6 +49,13 @@ def test_task_attempts_hold_only_the_columns_asked_for(spark):
     assert [r.finish_ms for r in attempts.collect()] == [20]
 
 
+def test_long_paths_are_split_in_linear_time(spark):
+    path = spark.range(1).select(F.concat(F.lit("/"), F.repeat(F.lit("a"), 300_000), F.lit("/events_1_app")).alias("path"))
+    began = time.monotonic()
+    assert path.select(file_name(F.col("path"))).first()[0] == "events_1_app"
+    assert time.monotonic() - began < 10
+
+
 def test_only_lines_of_rewritten_files_are_gathered(spark):
     rows = [("a", 1, 1, "x"), ("a", 2, 2, "new"), ("a", 2, 1, "old"), ("b", 1, 1, "y"), ("b", 1, 1, "y")]
     stored = spark.createDataFrame(rows, "path string, line_number long, epoch long, kind string").selectExpr("*", "false bad", "kind event")
