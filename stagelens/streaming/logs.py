@@ -72,10 +72,9 @@ class LogStream:
         """Stage every line of the batch, listed or not, and rebuild the logs that it touched."""
         if batch.isEmpty():
             return
-        placed = _placed(batch, epoch_id)
-        self._stage(events.parse_lines(placed, keep=STAGED_WITH), "staged_events")
-        lengths = placed.groupBy("event_log", *STAGED_WITH).agg(F.max("line_number").alias("line_number"))
-        self._stage(lengths, "staged_counts")
+        self._stage(events.parse_lines(_placed(batch, epoch_id), keep=STAGED_WITH), "staged_events")
+        lengths = batch.groupBy("path").agg(F.max("line_number").alias("line_number"))
+        self._stage(_placed(lengths, epoch_id), "staged_counts")
         staged = batch.sparkSession.read.parquet(self.output("staged_counts"))
         self.rebuild(staged.where(F.col("epoch") == epoch_id).select("event_log").distinct())
 
