@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagelens.functions.columns import as_flag
 from stagelens.operators import attempts
 from stagelens.operators.events import task_ends
 
@@ -86,10 +87,12 @@ def failure_root_causes(events: DataFrame) -> DataFrame:
     What an event does not tell is null, which forms a group of its own.
     Counts are summed per stage first, so that a frequent cause stays small.
     """
-    end = F.col("event")["Task End Reason"]
+    end, info = F.col("event")["Task End Reason"], F.col("event")["Task Info"]
+    lost = as_flag(info["Failed"]) & ~as_flag(info["Killed"])
     frame = F.nullif(F.regexp_extract(end["Full Stack Trace"], FIRST_FRAME, 1), F.lit(""))
     cause = {"reason": end["Reason"], "error_class": end["Class Name"], "top_frame": F.regexp_replace(frame, FRAME_LINE, ")")}
-    ends = task_ends(events, keep=cause)
+    # Only failures carry their cause through the shuffle.
+    ends = task_ends(events, keep={name: F.when(lost, column) for name, column in cause.items()})
     failed = attempts.task_attempts(ends, ("failed", "killed", "duration_ms", *cause)).filter("failed and not killed")
     stages = failed.groupBy(*cause, "event_log", "stage_id").agg(F.count("*").alias("failures"), F.sum("duration_ms").alias("lost_ms"))
     return stages.groupBy(*cause).agg(

@@ -123,6 +123,14 @@ def test_failures_are_grouped_by_what_threw(spark):
     }
 
 
+def test_only_failures_carry_their_cause(spark, monkeypatch):
+    carried, build = [], causes.attempts.task_attempts
+    monkeypatch.setattr(causes.attempts, "task_attempts", lambda ends, kept: carried.append(ends) or build(ends, kept))
+    logs = {"a": [task(0, 0) | {"Task End Reason": {"Reason": "Success"}}, failed(0, 1, 5, Reason="ExecutorLostFailure")]}
+    causes.failure_root_causes(analysis(spark, logs).events)
+    assert {r.reason for r in carried[0].collect()} == {None, "ExecutorLostFailure"}
+
+
 def test_failures_of_given_logs_add_up(spark, data_dir):
     base = str(data_dir / "sf0.01")
     causes_found = log_jobs.failure_root_causes(spark, base).agg({"failures": "sum"}).first()[0]
