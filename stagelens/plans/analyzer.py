@@ -12,11 +12,12 @@ from __future__ import annotations
 import logging
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagelens.operators import attempts, profile, rules
+from stagelens.operators import attempts, events, profile, rules
 from stagelens.operators.events import METRICS
 from stagelens.operators.rules import Thresholds
 from stagelens.plans.analysis import EventLogAnalysis
@@ -109,16 +110,28 @@ def analyze_one_stage(
     """The analyzer's rows for one stage id (optionally in one log); fails when there are none.
 
     Attempt choice and statuses are those of the full analysis: a stage's
-    attempts depend only on that stage's events, so Catalyst may push the
-    stage filter below the aggregates without changing the answer.  Nothing
-    is written.
+    attempts depend only on that stage's events.  Lines are parsed once and
+    held by the executors meanwhile.  The rows are stored under the shared
+    folder; without any, nothing is written.
     """
-    verdicts = EventLogAnalysis(log_files, log_lines, thresholds).stage_verdicts()
-    picked = attempts.select_stage(verdicts, stage_id, event_log).select(*RESULT_COLUMNS)
-    if picked.isEmpty():
-        where = f" in {event_log}" if event_log else ""
-        raise ValueError(f"No stage data was found for stage {stage_id}{where}.")
-    return picked
+    spark = log_files.sparkSession
+    analysis = EventLogAnalysis(log_files, log_lines, thresholds)
+    if event_log is not None:
+        analysis = analysis.only(event_log)
+    parsed = events.of_stage(analysis.parsed, stage_id).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Held as a whole first; steps that start together would each parse the lines.
+        parsed.count()
+        verdicts = EventLogAnalysis(log_files, log_lines, thresholds, parsed).stage_verdicts()
+        picked = attempts.select_stage(verdicts, stage_id, event_log).select(*RESULT_COLUMNS)
+        if picked.isEmpty():
+            where = f" in {event_log}" if event_log else ""
+            raise ValueError(f"No stage data was found for stage {stage_id}{where}.")
+        path = output_path(spark, "one-stage", uuid4().hex)
+        write_table(picked, path)
+    finally:
+        parsed.unpersist()
+    return read_table(spark, path)
 
 
 def analyze_logs_by_path(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stagelens.plans import join_jobs, log_jobs
 from stagelens.plans.analysis import EventLogAnalysis, read_log_tables
 from stagelens.plans.analyzer import analyze_one_stage, export_fleet_tasks
+from tests.test_logs import FILES_SCHEMA, LINES_SCHEMA, odd_logs
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,20 @@ def test_empty_selection_fails(spark, data_dir):
     assert sorted(map(tuple, picked)) == sorted(map(tuple, whole))
 
 
+def test_one_stage_is_found_by_parsing_each_line_once(spark):
+    files, lines = odd_logs()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(line):
+        read.add(1)
+        return line
+
+    log_lines = spark.createDataFrame(lines, LINES_SCHEMA)
+    watched = log_lines.withColumn("line", F.udf(counted, "string").asNondeterministic()("line"))
+    assert analyze_one_stage(spark.createDataFrame(files, FILES_SCHEMA), watched, 0).count() > 0
+    assert 0 < read.value <= len(lines)
+
+
 def test_run_summaries_and_comparison(spark, data_dir):
     base = str(data_dir / "odd")
     runs = spark.read.parquet(f"{base}/app_runs.parquet")
