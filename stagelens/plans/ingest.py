@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from stagelens.operators import events
 from stagelens.plans.analysis import EventLogAnalysis
 from stagelens.sources import logs
-from stagelens.sources.log_store import PARTITION, grouped_by_log, log_group, read_logs_store, replace_logs
+from stagelens.sources.log_store import PARTITION, grouped_by_log, log_group, newest_lines, read_logs_store, replace_logs
 from stagelens.sources.tables import read_if_written, write_partitions, write_table
 
 TASK_COLUMNS = (
@@ -67,7 +67,7 @@ def prefix_hashes(log_lines: DataFrame, limits: DataFrame) -> DataFrame:
     Reads the text but decodes no JSON; equal hashes mean the earlier lines are
     unchanged, so a longer file was only appended to.
     """
-    rows = log_lines.join(limits, "path").filter(F.col("line_number") < F.col("upto"))
+    rows = log_lines.join(F.broadcast(limits), "path").filter(F.col("line_number") < F.col("upto"))
     return rows.groupBy("path").agg(
         F.sum(F.xxhash64("line_number", "line") % F.lit(1 << 40)).alias("prefix_hash")
     )
@@ -148,7 +148,7 @@ def ingest_event_logs(log_files: DataFrame, log_lines: DataFrame, store: str) ->
         generations = generations.unionByName(kept)
     if not changed.isEmpty():
         todo = plan.filter(F.col("parse_from").isNotNull())
-        fresh = log_lines.join(todo.select("path", "gen", "parse_from"), "path").filter(
+        fresh = log_lines.join(F.broadcast(todo.select("path", "gen", "parse_from")), "path").filter(
             F.col("line_number") >= F.col("parse_from")
         ).withColumn("event_log", logs.log_of(F.col("path")))
         parsed = events.parse_lines(fresh, keep=("path", "gen")).select(
@@ -171,13 +171,7 @@ def _recompute(log_files: DataFrame, current: DataFrame, stored: DataFrame, chan
     """Rebuild the changed logs' tasks and stage attempts from their stored parsed rows."""
     spark = log_files.sparkSession
     keys = F.broadcast(changed.select(log_group(F.col("event_log")).alias(PARTITION)).distinct())
-    # The newest copy of each line; max_by collapses copies before the shuffle.
-    rows = (
-        stored.join(keys, PARTITION, "left_semi")
-        .groupBy("path", "line_number")
-        .agg(F.max_by(F.struct("bad", "kind", "event"), "run").alias("newest"))
-        .select("path", "line_number", "newest.*")
-    )
+    rows = newest_lines(stored.join(keys, PARTITION, "left_semi"), "run")
     catalog = logs.file_catalog(log_files).join(changed, "event_log", "left_semi")
     lengths = current.select("path", F.col("lines").alias("line_number"))
     parsed = logs.number_parsed_lines(rows, catalog, lengths)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stagelens.functions.columns import file_name
 from stagelens.operators.attempts import task_attempts
+from stagelens.plans.ingest import prefix_hashes
 from stagelens.sources import log_store
 from stagelens.sources.log_store import newest_lines, read_logs_store, replace_logs
 from stagelens.sources.logs import read_event_logs
@@ -62,3 +63,10 @@ def test_only_lines_of_rewritten_files_are_gathered(spark):
     newest = newest_lines(stored, "epoch").select("path", "line_number", "event").collect()
     # The file stored once passes as it is, copies included.
     assert sorted(map(tuple, newest)) == [("a", 1, "x"), ("a", 2, "new"), ("b", 1, "y"), ("b", 1, "y")]
+
+
+def test_log_text_is_not_shuffled_to_be_hashed(spark):
+    _, lines = odd_logs()
+    limits = spark.createDataFrame([(lines[0][0], 3)], "path string, upto long")
+    plan = prefix_hashes(spark.createDataFrame(lines, LINES_SCHEMA), limits)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
